@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 SECONDS_PER_DAY = 86400
 
 
@@ -28,17 +28,17 @@ def is_valid_datetime(c) -> Column:
 def parse_datetime(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; anything else → null.
 
-    The exact form is checked with a regular expression and the calendar with
-    ``try_make_timestamp_ntz`` (so 2017-02-30 is null), independent of locale
-    and time zone.
+    One regular expression checks the exact form; the fields then sit at fixed
+    positions and ``try_make_timestamp_ntz`` checks the calendar (so 2017-02-30
+    is null), independent of locale and time zone.
     """
     c = _col(c)
 
-    def part(i: int, kind: str = "int") -> Column:
-        return F.regexp_extract(c, DATETIME_TEXT, i).cast(kind)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
-                                  part(6, "decimal(8,6)"))
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
+                                  part(15, 2), part(18, 2))
     return F.when(c.rlike(DATETIME_TEXT), ts).cast("timestamp_ntz")
 
 
@@ -49,8 +49,7 @@ def seconds_between(start, end) -> Column:
 
 def whole_days(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down (-1 h gives -1)."""
-    s = seconds_between(start, end)
-    return ((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("bigint")
+    return F.floor(seconds_between(start, end) / F.lit(SECONDS_PER_DAY)).cast("bigint")
 
 
 def fractional_days(start, end) -> Column:
@@ -93,13 +92,6 @@ def cut(c, edges: Sequence[float], labels: Sequence[str]) -> tuple[Column, Colum
     return no, label_map[no]
 
 
-def bins_frame(spark, edges_labels: Sequence[str], bin_col: str = "bin_no",
-               label_col: str = "bin_label"):
-    """A tiny dimension table of all bins, for listing empty bins too."""
-    rows = [(i, lab) for i, lab in enumerate(edges_labels, start=1)]
-    return spark.createDataFrame(rows, f"{bin_col} int, {label_col} string")
-
-
 def haversine_km(lat1, lng1, lat2, lng2, radius_km: float = 6371.0) -> Column:
     """Great-circle distance on a sphere of radius ``radius_km``."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
