@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,25 +11,29 @@ from pyspark.sql import functions as F
 
 
 def fit_best_kmeans(df: DataFrame, vec_col: str, k: int = 5, starts: int = 10,
-                    seed: int = 42, max_iter: int = 300, tol: float = 1e-9):
+                    seed: int = 42, max_iter: int = 300, tol: float = 1e-9,
+                    parallel_starts: int = 4):
     """Fit ``starts`` k-means models (k-means|| init, different seeds); keep the lowest cost.
 
     Each fit is distributed by MLlib (per-iteration partial sums, centres on
-    the driver). A tight tolerance and many iterations let Lloyd's iterations
-    converge, so every centre is the mean of its rows.
+    the driver). The starts are independent, so they are submitted as
+    concurrent Spark jobs from a few driver threads and share the cluster. A
+    tight tolerance and many iterations let Lloyd's iterations converge, so
+    every centre is the mean of its rows.
     """
     data = df.select(array_to_vector(F.col(vec_col)).alias("features")).persist()
-    best = None
+
+    def fit(s: int):
+        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol,
+                       initMode="k-means||", featuresCol="features").fit(data)
+        return model.summary.trainingCost, s, model
+
     try:
-        for s in range(starts):
-            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol,
-                           initMode="k-means||", featuresCol="features").fit(data)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
+        with ThreadPoolExecutor(max_workers=min(starts, parallel_starts)) as pool:
+            fits = list(pool.map(fit, range(starts)))
     finally:
         data.unpersist()
-    return best[1]
+    return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
 def assign_clusters(df: DataFrame, id_col: str, vec_col: str, centres) -> DataFrame:

@@ -9,12 +9,16 @@ No row pairs are enumerated. The steps are:
 2. Pivots are drawn by hash order (one per ``cell_size`` vectors, so dense
    regions get more pivots) and each vector joins the cell of its nearest
    pivot (Voronoi partitioning; pivots are broadcast).
-3. Inside each cell a first k-NN pass gives every member an upper bound of its
-   k-distance, and the cell bound θ is the largest of them.
-4. A vector s of another cell can only be among the k nearest of a member r of
-   cell c if the hyperplane bound (d(s, p_c) - d(s, p_own(s))) / 2 ≤ θ_c; only
-   such s are copied into cell c. The second per-cell pass is then exact.
-5. k-distance, reach distance, local reachability density and the factor
+3. Inside each cell a first k-NN pass gives every member r candidate
+   neighbours and an upper bound u(r) of its k-distance.
+4. Every point of another cell c lies beyond the bisector hyperplane between
+   r's pivot and p_c, at distance h(r, c) = (d(r, p_c)² − d(r, p_own)²) /
+   (2·d(p_own, p_c)) or more. Only when h(r, c) < u(r) can cell c hold a
+   closer point, so only then does r visit cell c (the query travels, the
+   data stays). Most vectors lie well inside their cell and visit nothing.
+5. Candidates from home and visited cells are merged per vector with a
+   window ordered by distance (weights summed up to k), which is exact.
+6. k-distance, reach distance, local reachability density and the factor
    are joins and aggregates over the (vector, neighbour) rows.
 
 Definitions: reach(a, b) = max(k_dist(b), d(a, b)); lrd(a) = 1 / (mean reach
@@ -28,7 +32,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lens.sources.sinks import write_parquet
@@ -46,44 +50,54 @@ def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pivot_gaps(pivots: np.ndarray) -> np.ndarray:
+    """Distances between pivots (P × P), used by the bisector bound."""
+    g = _pivot_distances(pivots, pivots)
+    np.fill_diagonal(g, np.inf)
+    return g
+
+
 def _knn(members: pd.DataFrame, cands: pd.DataFrame, k: int):
-    """For each member: (vid, nb_vid, dist, weight) rows of its k nearest (weighted)."""
+    """For each member: (vid, nb_vid, dist, weight) rows of its k nearest (weighted).
+
+    A vector of weight w has w - 1 copies of itself at distance 0; the other
+    candidates are taken nearest first until the weights add up to k (the last
+    one partly). Vectorised per chunk of members.
+    """
     mx = np.array(members["z"].tolist(), dtype=float)
     cx = np.array(cands["z"].tolist(), dtype=float)
-    m_vid = members["vid"].to_numpy()
-    m_w = members["w"].to_numpy()
-    c_vid = cands["vid"].to_numpy()
-    c_w = cands["w"].to_numpy()
-    out_v, out_nb, out_d, out_w = [], [], [], []
+    m_vid = members["vid"].to_numpy().astype(np.int64)
+    m_w = members["w"].to_numpy().astype(np.int64)
+    c_vid = cands["vid"].to_numpy().astype(np.int64)
+    c_w = cands["w"].to_numpy().astype(np.int64)
+    c_sq = (cx * cx).sum(1)
+    parts = []
     for s in range(0, len(mx), MEMBER_CHUNK):
-        a = mx[s:s + MEMBER_CHUNK]
-        d2 = (a * a).sum(1)[:, None] - 2 * a @ cx.T + (cx * cx).sum(1)[None, :]
-        d = np.sqrt(np.maximum(d2, 0.0))
-        for r in range(len(a)):
-            vid, w = m_vid[s + r], int(m_w[s + r])
-            row = d[r].copy()
-            row[c_vid == vid] = np.inf
-            need = k
-            if w > 1:
-                take = min(w - 1, need)
-                out_v.append(vid), out_nb.append(vid), out_d.append(0.0), out_w.append(take)
-                need -= take
-            if need <= 0:
-                continue
-            m = min(need, len(row))
-            idx = np.argpartition(row, m - 1)[:m] if m < len(row) else np.arange(len(row))
-            idx = idx[np.argsort(row[idx], kind="stable")]
-            for j in idx:
-                if need <= 0 or not np.isfinite(row[j]):
-                    break
-                take = min(int(c_w[j]), need)
-                out_v.append(vid), out_nb.append(c_vid[j]), out_d.append(row[j])
-                out_w.append(take)
-                need -= take
-    return pd.DataFrame({"vid": np.array(out_v, dtype=np.int64),
-                         "nb": np.array(out_nb, dtype=np.int64),
-                         "dist": np.array(out_d, dtype=float),
-                         "wt": np.array(out_w, dtype=np.int64)})
+        a, vid, w = mx[s:s + MEMBER_CHUNK], m_vid[s:s + MEMBER_CHUNK], m_w[s:s + MEMBER_CHUNK]
+        d = np.sqrt(np.maximum((a * a).sum(1)[:, None] - 2 * a @ cx.T + c_sq[None, :], 0.0))
+        d[vid[:, None] == c_vid[None, :]] = np.inf
+        own = np.minimum(w - 1, k)
+        m = min(k, d.shape[1])
+        idx = np.argpartition(d, m - 1, axis=1)[:, :m] if m < d.shape[1] else \
+            np.tile(np.arange(d.shape[1]), (len(a), 1))
+        rows = np.arange(len(a))[:, None]
+        order = np.argsort(d[rows, idx], axis=1, kind="stable")
+        idx = idx[rows, order]
+        dist = d[rows, idx]
+        wt = np.where(np.isfinite(dist), c_w[idx], 0)
+        need = (k - own)[:, None]
+        before = np.cumsum(wt, axis=1) - wt
+        take = np.clip(need - before, 0, wt)
+        keep = take > 0
+        parts.append(pd.DataFrame({"vid": np.repeat(vid, keep.sum(1)), "nb": c_vid[idx][keep],
+                                   "dist": dist[keep], "wt": take[keep]}))
+        self_rows = own > 0
+        parts.append(pd.DataFrame({"vid": vid[self_rows], "nb": vid[self_rows],
+                                   "dist": np.zeros(self_rows.sum()), "wt": own[self_rows]}))
+    if not parts:
+        return pd.DataFrame({"vid": np.array([], np.int64), "nb": np.array([], np.int64),
+                             "dist": np.array([], float), "wt": np.array([], np.int64)})
+    return pd.concat(parts, ignore_index=True)
 
 
 NEIGHBOUR_SCHEMA = "vid long, nb long, dist double, wt long"
@@ -117,44 +131,58 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
             yield pdf
 
     schema_cells = "z array<double>, w long, vid long, cell int"
-    cells = vectors.select("z", "w", "vid").mapInPandas(assign, schema_cells)
-
-    def local_bound(pdf: pd.DataFrame) -> pd.DataFrame:
-        nb = _knn(pdf, pdf, k)
-        if pdf["w"].sum() - 1 < k or nb.empty:
-            theta = np.inf
-        else:
-            theta = float(nb.groupby("vid")["dist"].max().max())
-        return pd.DataFrame({"cell": [int(pdf["cell"].iloc[0])], "theta": [theta]})
-
-    thetas = cells.groupBy("cell").applyInPandas(local_bound, "cell int, theta double").collect()
-    theta = np.full(len(pivots), np.inf)
-    for r in thetas:
-        theta[r["cell"]] = r["theta"]
-    bc_theta = spark.sparkContext.broadcast(theta)
-
-    def replicate(batches):
-        piv, th = bc_piv.value, bc_theta.value
+    write_parquet(vectors.select("z", "w", "vid").mapInPandas(assign, schema_cells),
+                  f"{work_dir}/cells")
+    cells = spark.read.parquet(f"{work_dir}/cells")
+
+    def home(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _knn(pdf, pdf, k)
+
+    home_path, visit_path = f"{work_dir}/home", f"{work_dir}/visits"
+    write_parquet(cells.groupBy("cell").applyInPandas(home, NEIGHBOUR_SCHEMA), home_path)
+    home_nb = spark.read.parquet(home_path)
+    bound = home_nb.groupBy("vid").agg(F.max("dist").alias("u"), F.sum("wt").alias("got"))
+    gaps = _pivot_gaps(pivots)
+    bc_gap = spark.sparkContext.broadcast(gaps)
+
+    def visits(batches):
+        piv, gap = bc_piv.value, bc_gap.value
         for pdf in batches:
             x = np.array(pdf["z"].tolist(), dtype=float)
-            d = _pivot_distances(x, piv)
             own = pdf["cell"].to_numpy()
-            own_d = d[np.arange(len(x)), own]
-            lb = (d - own_d[:, None]) / 2.0
-            ok = lb <= th[None, :]
-            ok[np.arange(len(x)), own] = False
-            rows, targets = np.nonzero(ok)
-            members = pdf.assign(member=True)
-            copies = pdf.iloc[rows].assign(cell=targets.astype(np.int32), member=False)
-            yield pd.concat([members, copies], ignore_index=True)
-
-    spread = cells.mapInPandas(replicate, schema_cells + ", member boolean")
-
-    def exact(pdf: pd.DataFrame) -> pd.DataFrame:
-        members = pdf[pdf["member"]]
-        return _knn(members, pdf, k)
-
-    write_parquet(spread.groupBy("cell").applyInPandas(exact, NEIGHBOUR_SCHEMA), nb_path)
+            u = np.where(pdf["got"].to_numpy() < k, np.inf, pdf["u"].to_numpy())
+            d = _pivot_distances(x, piv)
+            rows = np.arange(len(x))
+            own_d = d[rows, own]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                h = (d * d - (own_d * own_d)[:, None]) / (2.0 * gap[own])
+            go = h < u[:, None]
+            go[rows, own] = False
+            r, target = np.nonzero(go)
+            yield pd.DataFrame({"z": pdf["z"].iloc[r].to_numpy(), "w": pdf["w"].iloc[r].to_numpy(),
+                                "vid": pdf["vid"].iloc[r].to_numpy(),
+                                "cell": target.astype(np.int32)})
+
+    with_bound = cells.join(bound, "vid", "left").fillna({"got": 0})
+    travellers = with_bound.select("z", "w", "vid", "cell", "u", "got").mapInPandas(
+        visits, schema_cells)
+    tagged = cells.withColumn("member", F.lit(True)).unionByName(
+        travellers.withColumn("member", F.lit(False)))
+
+    def visit(pdf: pd.DataFrame) -> pd.DataFrame:
+        members, queries = pdf[pdf["member"]], pdf[~pdf["member"]]
+        if queries.empty or members.empty:
+            return pd.DataFrame({"vid": [], "nb": [], "dist": [], "wt": []}).astype(
+                {"vid": np.int64, "nb": np.int64, "dist": float, "wt": np.int64})
+        return _knn(queries.assign(w=1), members, k)
+
+    write_parquet(tagged.groupBy("cell").applyInPandas(visit, NEIGHBOUR_SCHEMA), visit_path)
+    candidates = home_nb.unionByName(spark.read.parquet(visit_path))
+    order = Window.partitionBy("vid").orderBy("dist", "nb")
+    before = F.sum("wt").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    take = F.least(F.col("wt"), F.greatest(F.lit(k) - F.coalesce(before, F.lit(0)), F.lit(0)))
+    merged = candidates.withColumn("wt", take).filter(F.col("wt") > 0)
+    write_parquet(merged, nb_path)
     nbs = spark.read.parquet(nb_path)
     kdist = nbs.groupBy("vid").agg(F.max("dist").alias("kdist"))
     reach = nbs.join(kdist.withColumnRenamed("vid", "nb").withColumnRenamed("kdist", "nb_kdist"),
