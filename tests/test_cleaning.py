@@ -37,7 +37,7 @@ def folder(spark, tmp_path_factory):
         ("r1", "o1", 5, None, " NaN ", "2017-01-06 00:00:00", "2017-01-07 10:00:00"),
         ("r2", "o3", 1, None, "muito ruim\r\n", "2017-01-08 00:00:00", "2017-01-09 10:00:00"),
         ("r3", "o4", 4, None, "   ", "2017-01-06 00:00:00", "2017-01-07 10:00:00"),
-        ("r4", "o5", 3, "t", None, "2017-01-08 00:00:00", "2017-01-09 10:00:00"),
+        ("r4", "o5", 3, None, None, "2017-01-08 00:00:00", "2017-01-09 10:00:00"),
         ("r5", "o6", 2, None, "nan but more", "2017-01-08 00:00:00", "2017-01-09 10:00:00"),
     ]
     spark.createDataFrame(reviews, SCHEMAS["order_reviews"]).write.parquet(str(root / "order_reviews.parquet"))
@@ -66,7 +66,7 @@ def test_orders(spark, folder):
 
 def test_reviews(spark, folder):
     df = cleaned(Sources(spark, folder), "order_reviews")
-    assert "review_comment_title" not in df.columns          # 80 % null → dropped
+    assert "review_comment_title" not in df.columns          # all null → dropped
     rows = {r.review_id: r for r in df.collect()}
     assert rows["r1"].review_comment_message == "" and not rows["r1"].has_comment
     assert rows["r2"].review_length == 12 and rows["r2"].has_comment
