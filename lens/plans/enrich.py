@@ -3,9 +3,10 @@
 One row per distinct item line, left-joined to its order, seller, product and
 the category translation, with revenue and delivery measures.
 
-Plan shape: items are hash-partitioned on ``order_id`` once and de-duplicated
-inside that partitioning, orders are de-duplicated on ``order_id``; the
-line ⟕ order join then reuses both partitionings (two exchanges, not three).
+Plan shape: items and orders are each hash-partitioned on ``order_id`` once
+and de-duplicated inside that partitioning (hash aggregate over the needed
+columns); the line ⟕ order join then reuses both partitionings (two
+exchanges, not three).
 Sellers and products grow with the data, so their joins are left to the
 optimizer (adaptive execution turns them into broadcast joins when the
 measured shuffle side is small and splits the hot-seller partition when it is
@@ -34,13 +35,18 @@ LINE_COLUMNS = (
     "product_volume_cm3", "delivery_days", "delay_days", "is_delayed", "is_early")
 
 
-def distinct_items(src: Sources) -> DataFrame:
+ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price",
+                "freight_value")
+
+
+def distinct_items(src: Sources, columns: tuple[str, ...] = ITEM_COLUMNS) -> DataFrame:
     """Distinct item lines, hash-partitioned on order_id."""
-    return src.table("order_items", cluster_on=("order_id",))
+    return src.table("order_items", cluster_on=("order_id",), columns=columns)
 
 
-def distinct_orders(src: Sources) -> DataFrame:
-    return src.table("shop_orders")
+def distinct_orders(src: Sources, columns: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
+    """Distinct orders, hash-partitioned on order_id (so line ⟕ order needs no more shuffles)."""
+    return src.table("shop_orders", cluster_on=("order_id",), columns=columns)
 
 
 def category_lookup(src: Sources) -> DataFrame:

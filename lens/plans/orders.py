@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lens.functions.columns import year_month
 from lens.operators.ranking import one_row_join
-from lens.plans.enrich import category_lookup, distinct_items
+from lens.plans.enrich import category_lookup, distinct_items, distinct_orders
 from lens.sources.tables import Sources
 
 UNKNOWN = "Unknown"
@@ -85,4 +85,5 @@ def payment_month_table(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def payment_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
-    return payment_month_table(src.order_payments, src.shop_orders)
+    return payment_month_table(src.order_payments,
+                               distinct_orders(src, ("order_purchase_timestamp",)))

@@ -15,7 +15,7 @@ from lens.functions.columns import cut, token_count, whole_days
 from lens.operators.quantiles import exact_quantiles
 from lens.operators.ranking import one_row_join, top_k
 from lens.plans.cleaning import normalise_comment
-from lens.plans.enrich import distinct_items, order_lines
+from lens.plans.enrich import distinct_items, distinct_orders, order_lines
 from lens.sources.tables import Sources
 
 DELAY_BUCKETS = ((0, 2, 5, 10, float("inf")), ("0–2d", "3–5d", "6–10d", ">10d"))
@@ -29,8 +29,8 @@ FEATURE_COLUMNS = ("review_id", "order_id", "review_score", "message", "review_l
 def review_feature_table(src: Sources) -> DataFrame:
     reviews = src.order_reviews.select("review_id", "order_id", "review_score",
                                        "review_comment_message")
-    orders = src.shop_orders.select("order_id", "order_delivered_customer_date",
-                                    "order_estimated_delivery_date")
+    orders = distinct_orders(src, ("order_id", "order_delivered_customer_date",
+                                   "order_estimated_delivery_date"))
     value = distinct_items(src).groupBy("order_id").agg(
         F.sum("price").cast("decimal(22,2)").alias("order_value"))
     joined = reviews.join(orders, "order_id", "left").join(value, "order_id", "left")

@@ -5,10 +5,9 @@ folder, with the column spellings of the original exports. Dates arrive as
 text; the job view parses them (invalid text becomes null) and removes exact
 repeated rows.
 
-Repeated rows are removed on the table's row key: the sources guarantee that
-rows sharing that key are full copies, so de-duplicating on the key gives the
-same rows as a full-row ``distinct`` while leaving the result hash-partitioned
-on the key, which the next join on that key reuses without another shuffle.
+The sources guarantee that rows sharing a table's row key are full copies.
+So repeated rows can be removed after keeping only the needed columns plus
+the key, and tables whose key never repeats need no de-duplication at all.
 """
 
 from __future__ import annotations
@@ -106,36 +105,41 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 UNIQUE_TABLES = frozenset({"products", "category_names", "sellers", "customers"})
 
 
-def distinct_rows(df: DataFrame, name: str, cluster_on: tuple[str, ...] = ()) -> DataFrame:
+def distinct_rows(df: DataFrame, name: str, cluster_on: tuple[str, ...] = (),
+                  columns: tuple[str, ...] = ()) -> DataFrame:
     """Remove exact repeated rows of source table ``name``.
 
+    ``columns`` keeps only those columns (plus the row key): rows sharing the
+    key are copies, so de-duplicating the narrower rows gives the same rows and
+    the scan reads only what is needed. The de-duplication is a hash aggregate
+    over whole rows (partial per task, so repeats inside a task never shuffle).
     ``cluster_on`` (a prefix of the row key) hash-partitions the rows on those
-    columns first; the de-duplication is then done inside that partitioning and
-    a following join or aggregate on ``cluster_on`` needs no further shuffle.
+    columns first; a following join or aggregate on ``cluster_on`` then needs
+    no further shuffle.
     """
+    keys = ROW_KEYS.get(name, ())
+    if columns:
+        df = df.select(*dict.fromkeys([*keys, *columns]))
     if name in UNIQUE_TABLES:
         return df
-    keys = ROW_KEYS.get(name)
-    if not keys:
-        return df.distinct()
     if cluster_on:
         df = df.repartition(*cluster_on)
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def parse_dates(df: DataFrame, name: str) -> DataFrame:
     """Replace the table's date text columns by parsed timestamps (bad text → null)."""
-    cols = DATE_COLUMNS.get(name, ())
+    cols = [c for c in DATE_COLUMNS.get(name, ()) if c in df.columns]
     if not cols:
         return df
     return df.withColumns({c: parse_datetime(c) for c in cols})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               cluster_on: tuple[str, ...] = ()) -> DataFrame:
+               cluster_on: tuple[str, ...] = (), columns: tuple[str, ...] = ()) -> DataFrame:
     """The job view of a source: distinct rows, dates parsed."""
     raw = read_raw(spark, data_dir, name)
-    return parse_dates(distinct_rows(raw, name, cluster_on), name)
+    return parse_dates(distinct_rows(raw, name, cluster_on, columns), name)
 
 
 class Sources:
@@ -148,8 +152,9 @@ class Sources:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
-    def table(self, name: str, cluster_on: tuple[str, ...] = ()) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, cluster_on)
+    def table(self, name: str, cluster_on: tuple[str, ...] = (),
+              columns: tuple[str, ...] = ()) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, cluster_on, columns)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
