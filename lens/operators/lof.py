@@ -35,7 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lens.sources.sinks import write_parquet
+from lens.sources.sinks import spread, write_parquet
 
 MEMBER_CHUNK = 256
 PIVOT_CHUNK = 4096
@@ -115,7 +115,7 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
     vectors = (df.groupBy(F.col(vec_col).alias("z")).agg(F.count(F.lit(1)).alias("w"))
                .withColumn("vid", F.monotonically_increasing_id()))
     write_parquet(vectors, vec_path)
-    vectors = spark.read.parquet(vec_path)
+    vectors = spread(spark.read.parquet(vec_path))
     n_vec = vectors.count()
     n_piv = max(1, math.ceil(n_vec / cell_size))
     pivots = np.array(

@@ -4,9 +4,8 @@ One row per distinct item line, left-joined to its order, seller, product and
 the category translation, with revenue and delivery measures.
 
 Plan shape: items and orders are each hash-partitioned on ``order_id`` once
-and de-duplicated inside that partitioning (hash aggregate over the needed
-columns); the line ⟕ order join then reuses both partitionings (two
-exchanges, not three).
+and de-duplicated inside that partitioning; the line ⟕ order join then
+reuses both partitionings and sort orders (two exchanges, not three).
 Sellers and products grow with the data, so their joins are left to the
 optimizer (adaptive execution turns them into broadcast joins when the
 measured shuffle side is small and splits the hot-seller partition when it is

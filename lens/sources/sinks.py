@@ -22,7 +22,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 def stage(spark: SparkSession, df: DataFrame, job: str, data_dir: str, part: str = "",
           partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to the job's folder under the shared checkpoint folder and read it back."""
+    """Write ``df`` to the job's folder under the shared checkpoint folder and read it back.
+
+    A small staged table reads back as very few file splits; it is then spread
+    over the cluster's default parallelism so that model fitting and Python
+    scoring on it use every core. Large tables already have more splits.
+    """
     path = work_path(spark, job, data_dir, part)
     write_parquet(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition to the default parallelism when ``df`` has fewer partitions."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

@@ -6,8 +6,9 @@ text; the job view parses them (invalid text becomes null) and removes exact
 repeated rows.
 
 The sources guarantee that rows sharing a table's row key are full copies.
-So repeated rows can be removed after keeping only the needed columns plus
-the key, and tables whose key never repeats need no de-duplication at all.
+So repeated rows are removed by keeping one row per key (after keeping only
+the needed columns plus the key), and tables whose key never repeats need no
+de-duplication at all.
 """
 
 from __future__ import annotations
@@ -109,22 +110,25 @@ def distinct_rows(df: DataFrame, name: str, cluster_on: tuple[str, ...] = (),
                   columns: tuple[str, ...] = ()) -> DataFrame:
     """Remove exact repeated rows of source table ``name``.
 
-    ``columns`` keeps only those columns (plus the row key): rows sharing the
-    key are copies, so de-duplicating the narrower rows gives the same rows and
-    the scan reads only what is needed. The de-duplication is a hash aggregate
-    over whole rows (partial per task, so repeats inside a task never shuffle).
-    ``cluster_on`` (a prefix of the row key) hash-partitions the rows on those
-    columns first; a following join or aggregate on ``cluster_on`` then needs
-    no further shuffle.
+    Rows sharing the table's row key are copies, so one row is kept per key
+    (``columns`` narrows the rows first, so the scan reads only what is
+    needed). Keying on the row key compares two short columns instead of whole
+    rows. ``cluster_on`` (a prefix of the row key) hash-partitions the rows on
+    those columns first: the de-duplication then runs inside that
+    partitioning, and its output, clustered and sorted on ``cluster_on``,
+    feeds a following join or aggregate on ``cluster_on`` without another
+    shuffle or sort. Tables without a row key are de-duplicated on all columns.
     """
     keys = ROW_KEYS.get(name, ())
     if columns:
         df = df.select(*dict.fromkeys([*keys, *columns]))
     if name in UNIQUE_TABLES:
         return df
+    if not keys:
+        return df.distinct()
     if cluster_on:
         df = df.repartition(*cluster_on)
-    return df.distinct()
+    return df.dropDuplicates(list(keys))
 
 
 def parse_dates(df: DataFrame, name: str) -> DataFrame:
