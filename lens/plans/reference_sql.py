@@ -3,7 +3,7 @@
 Each ``sql/<job>.sql`` file computes what the job of that name returns, over
 the raw tables registered under their own names (DuckDB dialect). Shared
 pieces live in ``sql/parts`` and are written as ``{orders}``, ``{items}``,
-``{order_lines}``, ``{zip_centroids}``; three macros spell the date rules:
+``{order_lines}``, ``{zip_centroids}`` and so on; three macros spell the date rules:
 ``{ts:col}`` parses date text (null when not a real ``yyyy-MM-dd HH:mm:ss``),
 ``{days:a,b}`` is whole 24-hour periods from a to b rounded down, and
 ``{bad:col}`` is 1 for a non-null text that does not parse.
@@ -15,7 +15,8 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-PARTS = ("orders", "items", "order_lines", "zip_centroids")
+PARTS = ("orders", "items", "order_lines", "zip_centroids", "item_summary", "payment_summary",
+         "review_base", "box")
 DATE_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 
 

@@ -93,13 +93,33 @@ ROW_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, ext: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{ext}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own Hadoop file system (local, HDFS, S3...)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table exactly as stored, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A source table exactly as stored, read with its declared schema.
+
+    Tables are Parquet (``<name>.parquet``, a file or a folder); exports kept
+    as CSV with a header line (``<name>.csv``, a file or a folder, UTF-8 with or
+    without a byte-order mark) are read with the same schema, dates as text.
+    """
+    parquet = table_path(data_dir, name)
+    if _exists(spark, parquet):
+        return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+    csv = table_path(data_dir, name, "csv")
+    if _exists(spark, csv):
+        return (spark.read.schema(SCHEMAS[name]).option("header", True)
+                .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE")
+                .csv(csv))
+    raise FileNotFoundError(f"no {name}.parquet or {name}.csv under {data_dir}")
 
 
 #: Tables whose first column never repeats: they hold no repeated rows at all.

@@ -54,3 +54,17 @@ def test_haversine_matches_a_known_distance(spark):
     assert 355 < km < 362
     same = df.select(haversine_km("a", "b", "a", "b")).first()[0]
     assert same == 0.0
+
+
+def test_csv_exports_read_like_parquet(spark, tiny, tmp_path):
+    """Tables exported as CSV (with a byte-order mark on one file) give the same rows."""
+    import pandas as pd
+
+    from lens.plans.sales import monthly_performance
+    for name in ("order_items", "shop_orders", "sellers", "products", "category_names"):
+        pdf = pd.read_parquet(f"{tiny}/{name}.parquet")
+        encoding = "utf-8-sig" if name == "category_names" else "utf-8"
+        pdf.to_csv(tmp_path / f"{name}.csv", index=False, encoding=encoding)
+    got = sorted(map(tuple, monthly_performance(spark, str(tmp_path)).collect()))
+    want = sorted(map(tuple, monthly_performance(spark, tiny).collect()))
+    assert got == want
