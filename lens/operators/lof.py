@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 
 from lens.sources.sinks import spread, write_parquet
 
-MEMBER_CHUNK = 256
+#: Distance matrix entries one task holds at a time (members × candidates).
+BLOCK_ENTRIES = 1 << 22
 PIVOT_CHUNK = 4096
 
 
@@ -72,8 +73,9 @@ def _knn(members: pd.DataFrame, cands: pd.DataFrame, k: int):
     c_w = cands["w"].to_numpy().astype(np.int64)
     c_sq = (cx * cx).sum(1)
     parts = []
-    for s in range(0, len(mx), MEMBER_CHUNK):
-        a, vid, w = mx[s:s + MEMBER_CHUNK], m_vid[s:s + MEMBER_CHUNK], m_w[s:s + MEMBER_CHUNK]
+    chunk = max(1, BLOCK_ENTRIES // max(len(cx), 1))
+    for s in range(0, len(mx), chunk):
+        a, vid, w = mx[s:s + chunk], m_vid[s:s + chunk], m_w[s:s + chunk]
         d = np.sqrt(np.maximum((a * a).sum(1)[:, None] - 2 * a @ cx.T + c_sq[None, :], 0.0))
         d[vid[:, None] == c_vid[None, :]] = np.inf
         own = np.minimum(w - 1, k)
@@ -104,11 +106,13 @@ NEIGHBOUR_SCHEMA = "vid long, nb long, dist double, wt long"
 
 
 def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int = 20,
-                cell_size: int = 2048, seed: int = 42) -> DataFrame:
+                cell_size: int | None = None, seed: int = 42) -> DataFrame:
     """LOF factor per row of ``df`` (columns ``id_col``, ``lof_factor``).
 
     ``work_dir`` is a folder under the shared checkpoint folder where the
-    weighted vectors and the neighbour table are staged.
+    weighted vectors and the neighbour table are staged. ``cell_size`` (vectors
+    per pivot) defaults to max(2048, √n): assigning n vectors to n / cell
+    pivots and searching each cell then both cost about n·√n distances.
     """
     spark: SparkSession = df.sparkSession
     vec_path, nb_path = f"{work_dir}/vectors", f"{work_dir}/neighbours"
@@ -117,6 +121,8 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
     write_parquet(vectors, vec_path)
     vectors = spread(spark.read.parquet(vec_path))
     n_vec = vectors.count()
+    if cell_size is None:
+        cell_size = max(2048, math.isqrt(n_vec))
     n_piv = max(1, math.ceil(n_vec / cell_size))
     pivots = np.array(
         [r["z"] for r in vectors.orderBy(F.xxhash64("vid", F.lit(seed)), "vid")
