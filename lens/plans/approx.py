@@ -1,7 +1,7 @@
 """Approximate distinct counts and quantiles for dashboards over the whole data.
 
-Both are single-pass sketches with mergeable partial states (HyperLogLog++
-registers, Greenwald-Khanna summaries), so the work is partial per task and
+Both are single-pass sketches with mergeable partial states (HyperLogLog
+sketches, Greenwald-Khanna summaries), so the work is partial per task and
 no exact per-value state is ever gathered.
 """
 
@@ -14,20 +14,24 @@ from lens.operators.ranking import one_row_join
 from lens.plans.enrich import order_lines
 from lens.sources.tables import Sources
 
-#: Relative standard deviation of the distinct-count sketches (2 % error is 4 sd).
-COUNT_RSD = 0.005
+#: log2 of the HyperLogLog sketch size: relative standard error about 0.4 %,
+#: so the 2 % bound is about five standard errors.
+SKETCH_LG_K = 16
 #: Rank accuracy of the quantile sketches: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
+def distinct_estimate(col: str) -> F.Column:
+    """HyperLogLog estimate of the distinct non-null values of ``col`` (0 when none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)), F.lit(0))
+
+
 def entity_counts(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    from_items = items.agg(
-        F.approx_count_distinct("order_id", COUNT_RSD).alias("orders"),
-        F.approx_count_distinct("seller_id", COUNT_RSD).alias("sellers"),
-        F.approx_count_distinct("product_id", COUNT_RSD).alias("products"))
-    from_orders = orders.agg(F.approx_count_distinct("customer_id", COUNT_RSD).alias("customers"))
-    from_people = customers.agg(
-        F.approx_count_distinct("customer_unique_id", COUNT_RSD).alias("persons"))
+    from_items = items.agg(distinct_estimate("order_id").alias("orders"),
+                           distinct_estimate("seller_id").alias("sellers"),
+                           distinct_estimate("product_id").alias("products"))
+    from_orders = orders.agg(distinct_estimate("customer_id").alias("customers"))
+    from_people = customers.agg(distinct_estimate("customer_unique_id").alias("persons"))
     row = one_row_join(one_row_join(from_items, from_orders), from_people)
     return row.select("orders", "customers", "persons", "sellers", "products")
 
