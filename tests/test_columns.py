@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lens.functions.columns import (cut, fractional_days, has_text, haversine_km, parse_datetime,
                                     strip_accents, token_count, whole_days)
 
