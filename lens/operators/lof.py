@@ -16,8 +16,10 @@ No row pairs are enumerated. The steps are:
    (2·d(p_own, p_c)) or more. Only when h(r, c) < u(r) can cell c hold a
    closer point, so only then does r visit cell c (the query travels, the
    data stays). Most vectors lie well inside their cell and visit nothing.
-5. Candidates from home and visited cells are merged per vector with a
-   window ordered by distance (weights summed up to k), which is exact.
+5. Visitors of a busy cell are split into buckets of about one cell's size,
+   so no group grows beyond two cells' worth of vectors. Candidates from home
+   and visited cells are merged per vector with a window ordered by distance
+   (weights summed up to k), which is exact.
 6. k-distance, reach distance, local reachability density and the factor
    are joins and aggregates over the (vector, neighbour) rows.
 
@@ -170,10 +172,24 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
                                 "cell": target.astype(np.int32)})
 
     with_bound = cells.join(bound, "vid", "left").fillna({"got": 0})
-    travellers = with_bound.select("z", "w", "vid", "cell", "u", "got").mapInPandas(
-        visits, schema_cells)
-    tagged = cells.withColumn("member", F.lit(True)).unionByName(
-        travellers.withColumn("member", F.lit(False)))
+    write_parquet(with_bound.select("z", "w", "vid", "cell", "u", "got").mapInPandas(
+        visits, schema_cells), f"{work_dir}/travellers")
+    travellers = spark.read.parquet(f"{work_dir}/travellers")
+    # A cell visited by many vectors gets its visitors split into buckets of
+    # about one cell's size; its members are copied to each bucket. The bucket
+    # table has at most one row per pivot.
+    per_cell = travellers.groupBy("cell").agg(F.count(F.lit(1)).alias("visitors")).collect()
+    buckets = spark.createDataFrame(
+        [(r["cell"], max(1, math.ceil(r["visitors"] / cell_size))) for r in per_cell],
+        "cell int, buckets int")
+    members = (cells.join(F.broadcast(buckets), "cell", "left")
+               .withColumn("bucket", F.explode(F.sequence(
+                   F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)))
+               .drop("buckets").withColumn("member", F.lit(True)))
+    visitors = (travellers.join(F.broadcast(buckets), "cell")
+                .withColumn("bucket", F.pmod(F.xxhash64("vid"), F.col("buckets")).cast("int"))
+                .drop("buckets").withColumn("member", F.lit(False)))
+    tagged = members.unionByName(visitors)
 
     def visit(pdf: pd.DataFrame) -> pd.DataFrame:
         members, queries = pdf[pdf["member"]], pdf[~pdf["member"]]
@@ -182,7 +198,8 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
                 {"vid": np.int64, "nb": np.int64, "dist": float, "wt": np.int64})
         return _knn(queries.assign(w=1), members, k)
 
-    write_parquet(tagged.groupBy("cell").applyInPandas(visit, NEIGHBOUR_SCHEMA), visit_path)
+    write_parquet(tagged.groupBy("cell", "bucket").applyInPandas(visit, NEIGHBOUR_SCHEMA),
+                  visit_path)
     candidates = home_nb.unionByName(spark.read.parquet(visit_path))
     order = Window.partitionBy("vid").orderBy("dist", "nb")
     before = F.sum("wt").over(order.rowsBetween(Window.unboundedPreceding, -1))
