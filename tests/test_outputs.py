@@ -77,3 +77,15 @@ def test_review_models_are_saved_and_load(spark, tiny):
     assert vocab == [r["term"] for r in text.vocabulary().orderBy("term_index").collect()]
     text.sentiment()
     PipelineModel.load(text.path("sentiment_model"))
+
+
+def test_topic_terms_come_from_the_vocabulary(spark, tiny):
+    text = ReviewText(spark, tiny)
+    terms = text.topic_terms(5).collect()
+    vocab = {r["term"] for r in text.vocabulary().collect()}
+    assert {r["topic"] for r in terms} == set(range(7))
+    assert all(r["term"] in vocab for r in terms)
+    for t in range(7):
+        weights = [r["weight"] for r in sorted((x for x in terms if x["topic"] == t),
+                                               key=lambda x: x["term_rank"])]
+        assert weights == sorted(weights, reverse=True) and len(weights) == min(5, len(vocab))
