@@ -53,11 +53,41 @@ def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pivot_gaps(pivots: np.ndarray) -> np.ndarray:
-    """Distances between pivots (P × P), used by the bisector bound."""
-    g = _pivot_distances(pivots, pivots)
-    np.fill_diagonal(g, np.inf)
-    return g
+def _row_chunks(n_rows: int, n_pivots: int):
+    """Row slices whose distance block to all pivots stays within BLOCK_ENTRIES."""
+    step = max(1, BLOCK_ENTRIES // max(n_pivots, 1))
+    for s in range(0, n_rows, step):
+        yield slice(s, min(n_rows, s + step))
+
+
+def _nearest_pivot(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    out = np.empty(len(x), dtype=np.int32)
+    for rows in _row_chunks(len(x), len(pivots)):
+        out[rows] = np.argmin(_pivot_distances(x[rows], pivots), axis=1)
+    return out
+
+
+def _visit_targets(x: np.ndarray, own: np.ndarray, u: np.ndarray, pivots: np.ndarray):
+    """(row, cell) pairs where the bisector bound lets cell hold a nearer point than u."""
+    rows_out, cells_out = [], []
+    for c0 in np.unique(own):
+        idx = np.flatnonzero(own == c0)
+        gap = _pivot_distances(pivots[c0:c0 + 1], pivots)[0]
+        gap[c0] = np.inf
+        for part in _row_chunks(len(idx), len(pivots)):
+            r = idx[part]
+            d = _pivot_distances(x[r], pivots)
+            own_d = d[:, c0]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                h = (d * d - (own_d * own_d)[:, None]) / (2.0 * gap[None, :])
+            go = h < u[r][:, None]
+            go[:, c0] = False
+            a, b = np.nonzero(go)
+            rows_out.append(r[a])
+            cells_out.append(b)
+    if not rows_out:
+        return np.array([], dtype=np.int64), np.array([], dtype=np.int32)
+    return np.concatenate(rows_out), np.concatenate(cells_out).astype(np.int32)
 
 
 def _knn(members: pd.DataFrame, cands: pd.DataFrame, k: int):
@@ -135,8 +165,7 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
         piv = bc_piv.value
         for pdf in batches:
             x = np.array(pdf["z"].tolist(), dtype=float)
-            pdf = pdf.assign(cell=np.argmin(_pivot_distances(x, piv), axis=1).astype(np.int32))
-            yield pdf
+            yield pdf.assign(cell=_nearest_pivot(x, piv))
 
     schema_cells = "z array<double>, w long, vid long, cell int"
     write_parquet(vectors.select("z", "w", "vid").mapInPandas(assign, schema_cells),
@@ -150,26 +179,15 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
     write_parquet(cells.groupBy("cell").applyInPandas(home, NEIGHBOUR_SCHEMA), home_path)
     home_nb = spark.read.parquet(home_path)
     bound = home_nb.groupBy("vid").agg(F.max("dist").alias("u"), F.sum("wt").alias("got"))
-    gaps = _pivot_gaps(pivots)
-    bc_gap = spark.sparkContext.broadcast(gaps)
-
     def visits(batches):
-        piv, gap = bc_piv.value, bc_gap.value
+        piv = bc_piv.value
         for pdf in batches:
             x = np.array(pdf["z"].tolist(), dtype=float)
             own = pdf["cell"].to_numpy()
             u = np.where(pdf["got"].to_numpy() < k, np.inf, pdf["u"].to_numpy())
-            d = _pivot_distances(x, piv)
-            rows = np.arange(len(x))
-            own_d = d[rows, own]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                h = (d * d - (own_d * own_d)[:, None]) / (2.0 * gap[own])
-            go = h < u[:, None]
-            go[rows, own] = False
-            r, target = np.nonzero(go)
+            r, target = _visit_targets(x, own, u, piv)
             yield pd.DataFrame({"z": pdf["z"].iloc[r].to_numpy(), "w": pdf["w"].iloc[r].to_numpy(),
-                                "vid": pdf["vid"].iloc[r].to_numpy(),
-                                "cell": target.astype(np.int32)})
+                                "vid": pdf["vid"].iloc[r].to_numpy(), "cell": target})
 
     with_bound = cells.join(bound, "vid", "left").fillna({"got": 0})
     write_parquet(with_bound.select("z", "w", "vid", "cell", "u", "got").mapInPandas(
