@@ -206,57 +206,37 @@ def incremental_enrich_lines(spark: SparkSession, data_dir: str, source_dir: str
 
 # --- order store -------------------------------------------------------------------------
 
+ORDER_COLUMNS = tuple(f.name for f in SCHEMAS["shop_orders"].fields)
+
+
 def order_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
                        checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Upsert each batch of order rows into a store keyed by order_id.
 
-    The store is kept as versions ``version=<batch id>``; version k is version
-    k-1 without the batch's keys, plus the batch's rows (dates parsed), so a
-    known id is replaced and a new id inserted. A replayed batch recomputes the
-    same version from the same predecessor, so it changes nothing.
+    Each batch writes only its own rows (dates parsed) into the folder of its
+    batch id, so a batch costs what it holds, not what the store holds, and a
+    replayed batch rewrites the same folder with the same rows. The store is
+    read as the row of the latest batch per order_id: a known id is replaced,
+    a new id inserted.
     """
     orders = read_batches(spark, source_dir, "shop_orders", files_per_batch)
-    schema = parse_dates(spark.createDataFrame([], SCHEMAS["shop_orders"]),
-                         "shop_orders").schema
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        incoming = parse_dates(batch.dropDuplicates(["order_id"]), "shop_orders")
-        previous = _latest_version(spark, store_dir, below=batch_id)
-        if previous is None:
-            merged = incoming
-        else:
-            old = spark.read.schema(schema).parquet(f"{store_dir}/version={previous}")
-            merged = old.join(incoming.select("order_id"), "order_id", "left_anti") \
-                .unionByName(incoming)
-        merged.write.mode("overwrite").parquet(f"{store_dir}/version={batch_id}")
+        rows = parse_dates(batch.dropDuplicates(["order_id"]), "shop_orders")
+        rows.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
 
     _run_stream(orders, sink, checkpoint_dir)
-    latest = _latest_version(spark, store_dir)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store_dir}/version={latest}")
+    return read_order_store(spark, store_dir)
 
 
-def _latest_version(spark: SparkSession, store_dir: str, below: int | None = None):
-    """Largest committed version (a folder with a _SUCCESS marker), optionally below a bound.
-
-    Listed through the Hadoop file system of the path, so it works on any store.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(store_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name.split("=", 1)[1])
-            if below is None or v < below:
-                versions.append(v)
-    return max(versions) if versions else None
+def read_order_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current store: per order_id, the row written by the latest batch."""
+    schema = parse_dates(spark.createDataFrame([], SCHEMAS["shop_orders"]), "shop_orders").schema
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    parts = _read_parts(spark, store_dir, ddl + ", batch_id bigint")
+    latest = parts.groupBy("order_id").agg(
+        F.max_by(F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"]), "batch_id").alias("r"))
+    return latest.select("order_id", "r.*")
 
 
 def refresh_order_store(spark: SparkSession, source_dir: str) -> DataFrame:
