@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +51,12 @@ def read_batches(spark: SparkSession, source_dir: str, table: str,
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The batch folders under ``path``; an empty table when no batch was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # no batch written yet
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -241,4 +245,5 @@ def read_order_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def refresh_order_store(spark: SparkSession, source_dir: str) -> DataFrame:
     out = work_path(spark, "refresh_order_store", source_dir)
-    return order_store_stream(spark, source_dir, f"{out}/store", f"{out}/checkpoint")
+    return order_store_stream(spark, source_dir, f"{out}/store_batches",
+                              f"{out}/store_batches_checkpoint")
