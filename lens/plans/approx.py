@@ -37,6 +37,7 @@ def entity_counts(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
 
 
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct orders, customers, persons, sellers, products."""
     src = Sources(spark, data_dir)
     return entity_counts(src.raw("order_items"), src.raw("shop_orders"), src.raw("customers"))
 
@@ -51,4 +52,5 @@ def category_price_quartiles(lines: DataFrame) -> DataFrame:
 
 
 def approx_category_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price quartiles per English category."""
     return category_price_quartiles(order_lines(Sources(spark, data_dir)))

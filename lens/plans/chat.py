@@ -36,6 +36,7 @@ def relevance_table(messages: DataFrame) -> DataFrame:
 
 
 def chat_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each user chat message passes the data-keyword gate."""
     return relevance_table(Sources(spark, data_dir).chat_messages)
 
 
@@ -50,6 +51,7 @@ def pending_questions(messages: DataFrame) -> DataFrame:
 
 
 def chat_last_user_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, the last user message before the final turn."""
     return pending_questions(Sources(spark, data_dir).chat_messages)
 
 
@@ -114,6 +116,7 @@ def answer_table(messages: DataFrame, wide: DataFrame) -> DataFrame:
 
 
 def chat_question_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each pending question from the wide order table, gated by relevance."""
     src = Sources(spark, data_dir)
     return answer_table(src.chat_messages, wide_order_lines(src))
 

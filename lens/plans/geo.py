@@ -50,6 +50,7 @@ def zip_centroid_table(geo: DataFrame) -> DataFrame:
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One representative in-country point per zip prefix."""
     return zip_centroid_table(Sources(spark, data_dir).raw("geolocations"))
 
 
@@ -76,6 +77,7 @@ def customer_state_table(lines: DataFrame, customers: DataFrame, geo: DataFrame)
 
 
 def customer_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state through zip points, zip fan-out kept."""
     src = Sources(spark, data_dir)
     return customer_state_table(order_lines(src), src.customers, src.raw("geolocations"))
 
@@ -94,6 +96,7 @@ def customer_state_dedup_table(lines: DataFrame, customers: DataFrame,
 
 
 def customer_state_rollup_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state through one point per zip."""
     src = Sources(spark, data_dir)
     return customer_state_dedup_table(order_lines(src), src.customers, src.raw("geolocations"))
 
@@ -106,6 +109,7 @@ def customer_state_top(lines: DataFrame, customers: DataFrame, geo: DataFrame,
 
 
 def customer_state_top15(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 customer states with the most customers (fan-out kept)."""
     src = Sources(spark, data_dir)
     return customer_state_top(order_lines(src), src.customers, src.raw("geolocations"))
 
@@ -120,6 +124,7 @@ def seller_state_top(lines: DataFrame, k: int = 15) -> DataFrame:
 
 
 def seller_state_top15(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 seller states with the most selling sellers."""
     return seller_state_top(order_lines(Sources(spark, data_dir)))
 
 
@@ -134,6 +139,7 @@ def seller_geo_table(sellers: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def seller_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers per state through zip points, with mean coordinates."""
     src = Sources(spark, data_dir)
     return seller_geo_table(src.sellers, src.raw("geolocations"))
 
@@ -151,5 +157,6 @@ def coverage_row(lines: DataFrame, customers: DataFrame, geo: DataFrame,
 
 
 def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer states reached by sold lines and seller states, in one row."""
     src = Sources(spark, data_dir)
     return coverage_row(order_lines(src), src.customers, src.raw("geolocations"), src.sellers)

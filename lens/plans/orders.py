@@ -32,6 +32,7 @@ def payment_summary_table(payments: DataFrame) -> DataFrame:
 
 
 def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: first payment type, total paid, most instalments, payment count."""
     return payment_summary_table(Sources(spark, data_dir).order_payments)
 
 
@@ -57,6 +58,7 @@ def item_summary_table(lines: DataFrame) -> DataFrame:
 
 
 def order_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: value, mean freight and weight, categories, lines and category list."""
     return item_summary_table(categorised_items(Sources(spark, data_dir)))
 
 
@@ -70,6 +72,7 @@ def payment_type_table(payments: DataFrame) -> DataFrame:
 
 
 def payment_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per payment type with their share."""
     return payment_type_table(Sources(spark, data_dir).order_payments)
 
 
@@ -84,6 +87,7 @@ def payment_month_table(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def payment_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment value and distinct orders per purchase month and payment type."""
     src = Sources(spark, data_dir)
     return payment_month_table(src.order_payments,
                                distinct_orders(src, ("order_purchase_timestamp",)))

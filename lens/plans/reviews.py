@@ -60,6 +60,7 @@ def review_feature_table(src: Sources) -> DataFrame:
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review: text measures, delivery delay, buckets, value quartile, five-star flag."""
     return review_feature_table(Sources(spark, data_dir))
 
 
@@ -73,6 +74,7 @@ def score_distribution(reviews: DataFrame) -> DataFrame:
 
 
 def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per score with share and the overall mean score."""
     return score_distribution(Sources(spark, data_dir).order_reviews)
 
 
@@ -101,12 +103,14 @@ def box_stats(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
 
 
 def review_length_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of comment length per score over reviews with a comment."""
     reviews = Sources(spark, data_dir).order_reviews.select(
         "review_score", F.length(normalise_comment("review_comment_message")).alias("len"))
     return box_stats(reviews.filter(F.col("len") > 0), "review_score", "len")
 
 
 def review_length_box_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of comment length per score over all reviews."""
     feats = review_feature_table(Sources(spark, data_dir))
     return box_stats(feats, "review_score", "review_length_chars")
 
@@ -125,6 +129,7 @@ def score_by_bucket(features: DataFrame) -> DataFrame:
 
 
 def review_score_by_delay_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and count per delivery-delay bucket, all buckets listed."""
     return score_by_bucket(review_feature_table(Sources(spark, data_dir)))
 
 
@@ -134,6 +139,7 @@ def delay_score_counts(features: DataFrame) -> DataFrame:
 
 
 def delay_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per (score, delay days) pair."""
     return delay_score_counts(review_feature_table(Sources(spark, data_dir)))
 
 
@@ -160,6 +166,7 @@ def delivery_vs_review_table(reviews: DataFrame, lines: DataFrame, k: int = 25)
 
 
 def category_delivery_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery days and review score of the 25 slowest categories."""
     src = Sources(spark, data_dir)
     return delivery_vs_review_table(src.order_reviews, order_lines(src))
 
