@@ -1,4 +1,4 @@
-"""Top-k and constant-key helpers."""
+"""Top-k and one-row aggregate helpers."""
 
 from __future__ import annotations
 
@@ -29,13 +29,11 @@ def top_k(df: DataFrame, k: int, order_by: Sequence[Column], rank_col: str = "ra
     return ranked.select(rank_col, *df.columns)
 
 
-def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row of ``left``.
+def with_scalars(left: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``left``.
 
-    The one-row side is broadcast and joined on a constant key, so the plan is a
-    broadcast hash join (no cartesian product, no single-partition window).
+    Each value becomes a scalar subquery: Spark evaluates the aggregate once
+    (merging subqueries over the same plan) and uses the result as a constant,
+    so there is no join, no broadcast of rows and no window over all rows.
     """
-    key = "__one"
-    joined = left.withColumn(key, F.lit(1)).join(
-        F.broadcast(right.withColumn(key, F.lit(1))), key)
-    return joined.drop(key)
+    return left.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lens.operators.ranking import one_row_join
+from lens.operators.ranking import with_scalars
 
 
 def zscore_vectors(df: DataFrame, id_cols: Sequence[str], features: Sequence[str],
                    out_col: str = "z") -> DataFrame:
     """``(x - mean) / sd`` per feature with the population deviation; sd 0 gives 0.
 
-    The means and deviations are one global aggregate (partial per task), joined
-    back as a broadcast one-row table; no window over all rows.
+    The means and deviations are one global aggregate (partial per task) used
+    as scalar subqueries; no join and no window over all rows.
     """
     x = df.select(*id_cols, *[F.col(f).cast("double").alias(f) for f in features])
     stats = x.agg(*[F.avg(f).alias(f"mu_{i}") for i, f in enumerate(features)],
                   *[F.stddev_pop(f).alias(f"sd_{i}") for i, f in enumerate(features)])
-    joined = one_row_join(x, stats)
+    joined = with_scalars(x, stats)
     zs = []
     for i, f in enumerate(features):
         sd = F.col(f"sd_{i}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.operators.ranking import one_row_join
+from lens.operators.ranking import with_scalars
 from lens.plans.enrich import order_lines
 from lens.sources.tables import Sources
 
@@ -32,7 +32,7 @@ def entity_counts(items: DataFrame, orders: DataFrame, customers: DataFrame) ->
                            distinct_estimate("product_id").alias("products"))
     from_orders = orders.agg(distinct_estimate("customer_id").alias("customers"))
     from_people = customers.agg(distinct_estimate("customer_unique_id").alias("persons"))
-    row = one_row_join(one_row_join(from_items, from_orders), from_people)
+    row = with_scalars(with_scalars(from_items, from_orders), from_people)
     return row.select("orders", "customers", "persons", "sellers", "products")
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.operators.ranking import one_row_join
+from lens.operators.ranking import with_scalars
 from lens.plans.enrich import wide_order_lines
 from lens.session import work_path
 from lens.sources.tables import Sources
@@ -97,7 +97,7 @@ def answer_table(messages: DataFrame, wide: DataFrame) -> DataFrame:
 
     Questions that fail the relevance gate get the refusal text. Relevant ones
     are answered with the measures their words ask for (all measures come from
-    one aggregate over the wide table, joined as a one-row table).
+    one aggregate over the wide table, attached as scalar subqueries).
     """
     questions = pending_questions(messages).withColumn("relevant", is_relevant("text"))
     table = answer_measures()
@@ -106,7 +106,7 @@ def answer_table(messages: DataFrame, wide: DataFrame) -> DataFrame:
     parts = [F.when(low.contains(word), F.format_string(f"{label}: %.2f", F.col(f"m{i}")))
              for i, (word, label, _) in enumerate(table)]
     found = F.filter(F.array(*parts), lambda p: p.isNotNull())
-    answered = one_row_join(questions, measures)
+    answered = with_scalars(questions, measures)
     answer = (F.when(~F.col("relevant"), F.lit(REFUSAL))
               .when(F.size(found) == 0, F.format_string("orders: %.0f, total revenue: %.2f",
                                                         F.col("m2"), F.col("m0")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.operators.ranking import one_row_join, top_k
+from lens.operators.ranking import with_scalars, top_k
 from lens.plans.enrich import order_lines
 from lens.sources.tables import Sources
 
@@ -153,7 +153,7 @@ def coverage_row(lines: DataFrame, customers: DataFrame, geo: DataFrame,
     reached = zips.join(states, "zip").agg(
         F.count_distinct("state").alias("customer_states"))
     seller_states = sellers.agg(F.count_distinct("seller_state").alias("seller_states"))
-    return one_row_join(reached, seller_states)
+    return with_scalars(reached, seller_states)
 
 
 def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

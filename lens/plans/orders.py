@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lens.functions.columns import year_month
-from lens.operators.ranking import one_row_join
+from lens.operators.ranking import with_scalars
 from lens.plans.enrich import category_lookup, distinct_items, distinct_orders
 from lens.sources.tables import Sources
 
@@ -66,7 +66,7 @@ def payment_type_table(payments: DataFrame) -> DataFrame:
     """Payments per type with their share of all distinct payment rows."""
     per_type = payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("payments"))
     total = per_type.agg(F.sum("payments").alias("all_payments"))
-    return (one_row_join(per_type, total)
+    return (with_scalars(per_type, total)
             .withColumn("share_pct", 100.0 * F.col("payments") / F.col("all_payments"))
             .drop("all_payments"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lens.functions.columns import cut, token_count, whole_days
 from lens.operators.quantiles import exact_quantiles
-from lens.operators.ranking import one_row_join, top_k
+from lens.operators.ranking import with_scalars, top_k
 from lens.plans.cleaning import normalise_comment
 from lens.plans.enrich import distinct_items, distinct_orders, order_lines
 from lens.sources.tables import Sources
@@ -68,7 +68,7 @@ def score_distribution(reviews: DataFrame) -> DataFrame:
     per_score = reviews.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"))
     overall = reviews.agg(F.count(F.lit(1)).alias("all_reviews"),
                           F.avg(F.col("review_score").cast("double")).alias("mean_score"))
-    return one_row_join(per_score, overall).select(
+    return with_scalars(per_score, overall).select(
         "review_score", "reviews",
         (100.0 * F.col("reviews") / F.col("all_reviews")).alias("share_pct"), "mean_score")
 
