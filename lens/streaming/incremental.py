@@ -1,7 +1,8 @@
 """Incremental and streaming jobs over arriving batches of source rows.
 
 Batches arrive as Parquet files in a source folder and are read with
-Structured Streaming's file source (one or more files per micro-batch).
+Structured Streaming's file source; each run processes everything that has
+arrived since the last one (``files_per_batch`` caps the files per micro-batch).
 Common design:
 
 * Repeated rows are removed with a streaming ``dropDuplicates`` on the row
@@ -67,7 +68,7 @@ LINE_DELTA = "month string, revenue decimal(23,2), items bigint, orders bigint"
 
 def monthly_revenue_stream(spark: SparkSession, source_dir: str, orders: DataFrame,
                            out_dir: str, checkpoint_dir: str,
-                           files_per_batch: int | None = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Keep monthly revenue, distinct orders and distinct lines current.
 
     Two streaming queries share the item source: distinct lines give the
@@ -124,7 +125,7 @@ REVIEW_DELTA = "review_date date, reviews bigint, score_sum bigint, low_scores b
 
 
 def review_scores_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                         checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+                         checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Daily review counts, mean score and low scores, kept current from review batches."""
     reviews = read_batches(spark, source_dir, "order_reviews", files_per_batch)
     distinct = reviews.dropDuplicates(list(ROW_KEYS["order_reviews"]))
@@ -184,7 +185,7 @@ def enrich_batch(batch: DataFrame, src: Sources) -> DataFrame:
 
 
 def enrich_lines_stream(spark: SparkSession, source_dir: str, src: Sources, table_dir: str,
-                        checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+                        checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge each batch's new distinct lines into the enriched table, keyed by line.
 
     Lines are immutable copies, so merging by key means inserting the keys not
@@ -214,7 +215,7 @@ ORDER_COLUMNS = tuple(f.name for f in SCHEMAS["shop_orders"].fields)
 
 
 def order_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
-                       checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+                       checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert each batch of order rows into a store keyed by order_id.
 
     Each batch writes only its own rows (dates parsed) into the folder of its

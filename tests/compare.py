@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -13,8 +15,6 @@ import pandas as pd
 def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    import glob
-    import os
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[:-len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
