@@ -3,16 +3,22 @@
 Cleaned tables are written by the cleaning job; the enriched order lines are
 written once and every sales, geography and customer report reads that
 written copy instead of re-running the line joins; each report is written
-next to it. The result lists the written tables with their row counts.
+next to it. The payment, delivery and review-text sections then rebuild and
+write their reports. The result lists the written tables with their row counts.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lens.plans import customers, geo, orders, reviews, sales
 from lens.plans.cleaning import clean_all, overall_row
+from lens.plans.delivery_anomaly import DeliveryAnomalies
 from lens.plans.enrich import order_lines, wide_order_lines
+from lens.plans.payment_anomaly import PaymentAnomalies
+from lens.plans.review_text import ReviewText
 from lens.session import work_path
 from lens.sources.sinks import stage
 from lens.sources.tables import Sources
@@ -69,4 +75,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for name, df in reports.items():
         keep(f"reports/{name}", df)
+    # The anomaly sections build their feature tables, detectors and reports
+    # from the sources themselves and write them under their own folders; they
+    # are independent, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        runs = list(pool.map(lambda section: section(spark, data_dir).run_all().collect(),
+                             (PaymentAnomalies, DeliveryAnomalies, ReviewText)))
+    for rows in runs:
+        written.extend((row["report"], row["path"], row["rows"]) for row in rows)
     return spark.createDataFrame(written, "table_name string, path string, rows bigint")
