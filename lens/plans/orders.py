@@ -91,3 +91,18 @@ def payment_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return payment_month_table(src.order_payments,
                                distinct_orders(src, ("order_purchase_timestamp",)))
+
+
+def installments_table(payments: DataFrame) -> DataFrame:
+    """Payments, distinct orders, total and mean value per payment type and instalment count."""
+    return payments.groupBy("payment_type",
+                            F.col("payment_installments").alias("installments")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").cast("decimal(22,2)").alias("total_value"),
+        F.avg(F.col("payment_value").cast("double")).alias("avg_value"))
+
+
+def payment_installments_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, orders and value per payment type and instalment count."""
+    return installments_table(Sources(spark, data_dir).order_payments)

@@ -13,6 +13,7 @@ REPORTS = [sales.monthly_performance, sales.kpi_summary, sales.category_price_st
            sales.correlation_matrix, sales.daily_trends, geo.customer_state_rollup,
            geo.customer_state_rollup_dedup, geo.geo_coverage, geo.seller_geo_rollup,
            customers.loyalty_histogram, orders.order_item_summary, orders.payment_type_counts,
+           orders.payment_installments_profile,
            reviews.review_score_distribution, reviews.review_length_box,
            reviews.category_delivery_vs_review, sellers.seller_delivery_scorecard]
 
