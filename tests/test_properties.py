@@ -31,8 +31,8 @@ texts = st.one_of(
     st.text(max_size=25))
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(texts, min_size=200, max_size=200))
+@settings(max_examples=10, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=200))
 def test_parse_matches_strict_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(parse_datetime("s")).collect()]
@@ -42,8 +42,8 @@ def test_parse_matches_strict_python(spark, values):
 stamps = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2030, 1, 1))
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.tuples(stamps, stamps), min_size=200, max_size=200))
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(stamps, stamps), min_size=1, max_size=200))
 def test_whole_days_is_the_floor_of_exact_days(spark, pairs):
     pairs = [(a.replace(microsecond=0), b.replace(microsecond=0)) for a, b in pairs]
     df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
