@@ -19,3 +19,21 @@ def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark, monkeypatch):
 def test_exact_quantiles_of_an_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.5]) == {"x": {0.5: None}}
+
+
+def test_grouped_exact_quantile_matches_numpy(spark):
+    from lens.operators.quantiles import grouped_exact_quantile
+    rng = np.random.default_rng(5)
+    rows = []
+    for g, n in (("a", 3000), ("b", 1), ("c", 2), ("d", 700)):
+        vals = np.round(rng.gamma(2.0, 50.0, size=n), 2)
+        if g == "a":
+            vals[:1200] = 19.99          # a hot tied value in a large group
+        rows += [(g, float(v)) for v in vals]
+    rows.append(("d", None))
+    df = spark.createDataFrame(rows, "g string, x double")
+    for q in (0.5, 0.25, 0.95):
+        got = {r["g"]: r["quantile"] for r in grouped_exact_quantile(df, "g", "x", q, 200).collect()}
+        for g in "abcd":
+            vals = [v for k, v in rows if k == g and v is not None]
+            assert abs(got[g] - np.quantile(vals, q)) < 1e-9, (g, q)
