@@ -136,7 +136,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         letters = np.concatenate([n for _, n in parts])
         some = letters > 0
         if not some.any():
-            return pd.DataFrame({"lang": [], "centroids": [], "bits": [], "cosines": []})
+            return pd.DataFrame({"lang": [], "centroids": [], "bits": [], "cosines": []}, dtype=object)
         vectors = vectors[some]
         centres = _cluster(vectors, CENTROIDS)
         return pd.DataFrame({"lang": [rows["lang"].iloc[0]],

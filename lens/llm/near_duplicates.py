@@ -113,7 +113,8 @@ def _sketches(batches):
             if size >= SLICE_SHINGLES:
                 yield _sketch(ids, sets)
                 sets, ids, size = [], [], 0
-        yield _sketch(ids, sets)
+        if ids:
+            yield _sketch(ids, sets)
 
 
 def _sketch(ids: list, sets: list[np.ndarray]) -> pd.DataFrame:
