@@ -126,63 +126,70 @@ def _sketch(ids: list, sets: list[np.ndarray]) -> pd.DataFrame:
         "buckets": [next(buckets) if len(s) else None for s in sets]})
 
 
-def _confirmed(batches):
-    """The pairs whose full sets are similar enough."""
+def _compared(batches):
+    """Compare each pivot's full set with another's: whether they are linked, and how they differ.
+
+    ``keys`` starts the list of shingles that only one of the two sets has, those
+    new to the pivot first. Two sets with long such lists are only similar if the
+    lists are, and then the starts share a shingle; ``n_index`` of the keys are
+    enough for the set with the shorter list (the prefix filter of set joins).
+    """
     known = lru_cache(maxsize=64)(shingle_set)
+    allowed = (100 - MIN_PERCENT) / (100 + MIN_PERCENT)  # differing shingles of a linked pair, by the sum of sizes
     for batch in batches:
-        linked = []
-        for one, other in zip(batch["text_a"], batch["text_b"]):
-            a, b = known(one), known(other)
-            small, large = sorted((len(a), len(b)))
-            shared = 0
-            if 100 * small >= MIN_PERCENT * large:
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(shared > 0 and 100 * shared >= MIN_PERCENT * (len(a) + len(b) - shared))
-        yield batch.loc[linked, ["a", "b"]]
-
-
-def _pairs(members: DataFrame, pivots: int) -> DataFrame:
-    """Up to ``pivots`` members of each bucket, those of rare components first."""
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    ranked = members.join(sizes, ["bucket", "component"]) if pivots > 1 else members.withColumn("n", F.lit(1))
-    return ranked.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots)).alias("part")) \
-        .agg(F.min_by("node", F.struct("n", "node")).alias("pivot")).select("bucket", "pivot")
-
-
-def linked_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, component) of the nodes with a link; ``nodes`` has (node, buckets), one per distinct set.
-
-    In each round every bucket compares all members with a few of them, the
-    pivots, which then leave the bucket. A bucket is done when its remaining
-    members are in one component. So each pair that shares a bucket is compared
-    or known to be connected, without making all pairs of large groups of copies.
+        rows = []
+        for pivot, node, text_a, text_b in batch[["pivot", "node", "text_a", "text_b"]].itertuples(index=False):
+            a, b = known(text_a), known(text_b)
+            new, gone = np.setdiff1d(b, a, assume_unique=True), np.setdiff1d(a, b, assume_unique=True)
+            differing, shared = len(new) + len(gone), len(b) - len(new)
+            linked = 100 * shared >= MIN_PERCENT * (len(a) + len(new))
+            # Shingles that may differ between b and a linked set, which is at most 100 / MIN_PERCENT times as large.
+            spare = allowed * len(b) * (1 + 100 / MIN_PERCENT)
+            overlap = differing - spare / 2
+            if linked:  # then only sets that are not linked with the pivot are looked for
+                overlap = max(overlap, (differing + allowed * (len(a) - len(b))) / 2)
+            keys = np.concatenate((new, gone))[:int(spare) + 2].view(np.int64)
+            rows.append((pivot, node, linked, len(b), differing, min(len(keys), int(differing - overlap) + 2), keys))
+        yield pd.DataFrame(rows, columns=["pivot", "node", "linked", "size", "differing", "n_index", "keys"])
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return pairs.join(texts.select(F.col("doc_id").alias("node"), F.col("text").alias("text_b")), "node") \
+        .join(texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("text_a")), "pivot")
+
+
+def confirmed_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar sets; ``nodes`` has (node, buckets), one per distinct set.
+
+    Every bucket compares its members with one of them, the pivot: the one with
+    most company in all its buckets. Two members that are both linked with the
+    pivot are connected. Any other two can only be linked if they differ from the
+    pivot in the same shingles, so they meet again on those. This finds every
+    linked pair that shares a bucket without making all pairs of a large group.
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
-        .where("least <> most").select("bucket")
-    members = staged(members.join(shared, "bucket").withColumn("component", F.col("node")), "bucket-members")
-    texts = staged(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-                   "candidate-texts")
-    links, pivots = None, 1
-    found = members.select("node", "component").limit(0)
-    while not members.isEmpty():
-        chosen = staged(_pairs(members, pivots), "pivots")
-        own = members.select(F.col("node").alias("pivot"), F.col("component").alias("own")).distinct()
-        pairs = members.join(chosen.join(own, "pivot"), "bucket").where(F.col("component") != F.col("own")) \
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        new = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b") \
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
-            .mapInPandas(_confirmed, "a long, b long")
-        links = staged(new if links is None else links.union(new), "confirmed-links")
-        found = components(links)
-        rest = members.drop("component") \
-            .join(chosen.withColumnRenamed("pivot", "node"), ["bucket", "node"], "left_anti") \
-            .join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        rest = staged(rest, "bucket-members")
-        open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
-            .where("least <> most").select("bucket")
-        members, pivots = staged(rest.join(open_buckets, "bucket"), "bucket-members"), pivots * 4
-    return found
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = staged(members.join(sizes, "bucket"), "bucket-members")
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    pivots = members.join(company, "node").groupBy("bucket") \
+        .agg(F.min_by("node", F.struct(-F.col("company"), "node")).alias("pivot"))
+    pairs = members.join(pivots, "bucket").where("node <> pivot").select("pivot", "node").distinct()
+    texts = staged(docs.join(company.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "candidate-texts")
+    compared = "pivot long, node long, linked boolean, size int, differing int, n_index int, keys array<long>"
+    first = staged(_with_texts(pairs, texts).mapInPandas(_compared, compared), "pivot-comparisons")
+
+    keys = first.select("pivot", "node", "linked", "size", "differing", "n_index",
+                        F.posexplode("keys").alias("place", "key"))
+    one, other = keys.where("place < n_index").alias("one"), keys.alias("other")
+    met = one.join(other, ["pivot", "key"]).where(
+        "one.node <> other.node and one.differing <= other.differing and not (one.linked and other.linked)"
+        f" and {100 + MIN_PERCENT} * (other.differing - one.differing)"
+        f" <= {100 - MIN_PERCENT} * (one.size + other.size)")
+    second = met.select(F.least("one.node", "other.node").alias("pivot"),
+                        F.greatest("one.node", "other.node").alias("node")).distinct()
+    again = _with_texts(second, texts).mapInPandas(_compared, compared)
+    return first.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b")) \
+        .union(again.where("linked").select("pivot", "node"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -199,7 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _sketches, "doc_id long, n_shingles long, set_key binary, buckets array<long>"), "sketches")
     nodes = sketches.where("set_key is not null and doc_id is not null").groupBy("set_key") \
         .agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets"))
-    found = linked_components(docs, nodes)
+    found = components(confirmed_links(docs, nodes))
     groups = nodes.select("set_key", "node").join(found, "node", "left") \
         .select("set_key", F.coalesce("component", "node").alias("component"))
     return sketches.drop("buckets").join(groups, "set_key", "left") \
