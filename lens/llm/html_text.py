@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from lens.llm.common import read_table
 
-TOKEN = re.compile(r"""(?xs) <!--.*?(?:-->|\Z) | <[!?][^>]*> |
-    <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)> | [^<]+ | <""")
+TOKEN = re.compile(r"""(?xs) <!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z) |
+    <(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)> | [^<]+ | <""")
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 #: Elements without content.
@@ -45,6 +46,8 @@ IMPLIED_ENDS = {tag: (set(ends.split()), set(scope.split())) for tag, (ends, sco
 ENDS_PARAGRAPH = BLOCKS - {"body", "html"}
 HIDDEN_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 PRE_SPACE = "\x00"
+#: Tables in more tables than this are laid out as plain blocks.
+DEEPEST_TABLE = 20
 
 
 class Node:
@@ -67,6 +70,12 @@ def parse(page: str) -> Node:
     """The tree of a page; any text is accepted."""
     root = Node("html")
     stack, at = [root], 0
+    opened: Counter[str] = Counter()  # tags on the stack, so that deep pages are only searched for what is there
+
+    def end_from(depth: int) -> None:
+        opened.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
+
     while match := TOKEN.match(page, at):
         at = match.end()
         closing, tag, attributes = match.groups()
@@ -76,9 +85,9 @@ def parse(page: str) -> Node:
             continue
         tag = tag.lower()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    end_from(depth)
                     break
                 if stack[depth].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break  # an end tag in a cell ends nothing outside it
@@ -86,9 +95,9 @@ def parse(page: str) -> Node:
         ends, scope = IMPLIED_ENDS.get(tag, ((), ()))
         if tag in ENDS_PARAGRAPH:
             ends, scope = {*ends, "p"}, {*scope, "td", "th", "table", "li" if tag != "li" else "ul"}
-        for depth in range(len(stack) - 1, 0, -1) if ends else ():
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[end] for end in ends) else ():
             if stack[depth].tag in ends:
-                del stack[depth:]
+                end_from(depth)
             elif stack[depth].tag in scope:
                 break
         if tag == "html":
@@ -101,6 +110,7 @@ def parse(page: str) -> Node:
             at = end.end() if end else len(page)
         elif tag not in VOID:
             stack.append(node)
+            opened[tag] += 1
     return root
 
 
@@ -155,8 +165,8 @@ def _wrapped(text: str) -> Node:
     return node
 
 
-def _table(table: Node) -> list[str]:
-    cells = [[_layout(cell) for cell in row] for row in _rows(table)]
+def _table(table: Node, depth: int) -> list[str]:
+    cells = [[_layout(cell, depth) for cell in row] for row in _rows(table)]
     widths: list[int] = []
     for row in cells:
         for column, cell in enumerate(row if len(row) > 1 else ()):
@@ -172,8 +182,8 @@ def _table(table: Node) -> list[str]:
     return lines
 
 
-def _layout(top: Node) -> list[str]:
-    """The lines of a node's content. Goes through the tree without recursion, except into lists and tables."""
+def _layout(top: Node, depth: int = 0) -> list[str]:
+    """The lines of a node's content, which lies in ``depth`` tables."""
     out = _Lines()
     work = [iter([*top.children])]
     ends: list[Node | None] = [None]
@@ -200,10 +210,10 @@ def _layout(top: Node) -> list[str]:
             continue
         elif node.tag == "br":
             out.end_line()
-        elif node.tag == "table" and len(work) < 200:
+        elif node.tag == "table" and depth < DEEPEST_TABLE:
             out.end_line()
             out.gap = True
-            out.block(_table(node))
+            out.block(_table(node, depth + 1))
             out.gap = True
         else:
             if node.tag in BLOCKS:
