@@ -174,17 +174,23 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     pivots = members.join(company, "node").groupBy("bucket") \
         .agg(F.min_by("node", F.struct(-F.col("company"), "node")).alias("pivot"))
     pairs = members.join(pivots, "bucket").where("node <> pivot").select("pivot", "node").distinct()
-    texts = staged(docs.join(company.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "candidate-texts")
+    # The ids grow with the data, so they are never broadcast.
+    candidates = company.select(F.col("node").alias("doc_id")).hint("merge")
+    texts = staged(docs.join(candidates, "doc_id", "left_semi"), "candidate-texts")
     compared = "pivot long, node long, linked boolean, size int, differing int, n_index int, keys array<long>"
     first = staged(_with_texts(pairs, texts).mapInPandas(_compared, compared), "pivot-comparisons")
 
     keys = first.select("pivot", "node", "linked", "size", "differing", "n_index",
                         F.posexplode("keys").alias("place", "key"))
+    # Twice the shingles that two linked sets must have in common among those that differ from the pivot,
+    # and twice those that are left from the first common one on (the positional filter of set joins).
+    needed = (F.col("one.differing") + F.col("other.differing")
+              - (100 - MIN_PERCENT) / (100 + MIN_PERCENT) * (F.col("one.size") + F.col("other.size")))
+    left = 2 * F.least(F.col("one.differing") - F.col("one.place"), F.col("other.differing") - F.col("other.place"))
     one, other = keys.where("place < n_index").alias("one"), keys.alias("other")
     met = one.join(other, ["pivot", "key"]).where(
-        "one.node <> other.node and one.differing <= other.differing and not (one.linked and other.linked)"
-        f" and {100 + MIN_PERCENT} * (other.differing - one.differing)"
-        f" <= {100 - MIN_PERCENT} * (one.size + other.size)")
+        "one.node <> other.node and one.differing <= other.differing and not (one.linked and other.linked)") \
+        .where(left + 1e-6 >= needed)
     second = met.select(F.least("one.node", "other.node").alias("pivot"),
                         F.greatest("one.node", "other.node").alias("node")).distinct()
     again = _with_texts(second, texts).mapInPandas(_compared, compared)
