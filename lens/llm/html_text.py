@@ -28,7 +28,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements whose content is text up to their end tag.
 RAW = set("script style textarea title".split())
 #: Elements that are never shown.
-UNSHOWN = set("head script style template noscript iframe object audio video canvas svg datalist".split())
+UNSHOWN = set("head title script style template noscript iframe object audio video canvas svg datalist".split())
 #: Elements that stand on lines of their own.
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table ul""".split())

@@ -16,6 +16,7 @@ import re
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,8 @@ from lens.llm.common import read_table
 
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-#: Encoded words that a task remembers.
-REMEMBERED = 1 << 19
+#: Encoded words, and pairs of pieces, that a task remembers.
+REMEMBERED = 1 << 18
 
 
 def _fields(data: bytes):
@@ -73,7 +74,7 @@ class PieceTransducer:
             raise ValueError("only unigram and BPE models without rewriting rules are supported")
         self.mark_first = bool(normaliser.get(3, 1))
         self.squeeze = bool(normaliser.get(4, 1))
-        self.texts: list[str] = []
+        self.written: list[bytes] = []  # what each id decodes to
         self.arcs: dict[str, tuple[int, float]] = {}
         self.bytes: dict[int, int] = {}
         self.unknown = 0
@@ -81,7 +82,7 @@ class PieceTransducer:
             fields = dict(_fields(piece))
             text, kind = fields.get(1, b"").decode(), fields.get(3, 1)
             score = float(np.frombuffer(fields.get(2, bytes(4)), "<f4")[0])
-            self.texts.append(text if kind in (1, 4) else "")
+            self.written.append(text.replace(SPACE, " ").encode() if kind in (1, 4) else b"")
             if kind == 6:
                 self.bytes[int(text[3:5], 16)] = number
             elif kind in (1, 4):
@@ -89,11 +90,15 @@ class PieceTransducer:
             elif kind == 2:
                 self.unknown = number
         self.longest = max(map(len, self.arcs), default=1)
-        #: Length of the longest piece by its first two characters.
-        self.reach: dict[str, int] = {}
+        # Reads all pieces in a word at once.
+        self.automaton = ahocorasick.Automaton()
         for text in self.arcs:
-            self.reach[text[:2]] = max(len(text), self.reach.get(text[:2], 1))
-        self.byte_of = {number: byte for byte, number in self.bytes.items()}
+            self.automaton.add_word(text, text)
+        self.automaton.make_automaton()
+        characters = "".join(text for text in self.arcs if len(text) == 1)
+        self.stray = re.compile(f"([^{re.escape(characters)}])" if characters else "(?s)(.)")
+        for byte, number in self.bytes.items():
+            self.written[number] = bytes((byte,))
         lowest = min((score for _, score in self.arcs.values()), default=0.0)
         self.fallback_weight = 10.0 - lowest
         # Where no piece holds a mark after another character, words are independent.
@@ -101,7 +106,7 @@ class PieceTransducer:
             self.words = re.compile(r"(?s).+")
         else:
             self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.apart = lru_cache(maxsize=1 << 20)(self._apart)
+        self.apart = lru_cache(maxsize=REMEMBERED)(self._apart)
         self.known: dict[str, tuple[int, ...]] = {}
 
     def normalise(self, text: str) -> str:
@@ -153,52 +158,39 @@ class PieceTransducer:
     def _free_path(self, word: str) -> list[str]:
         """Pieces whose neighbours all stay apart, which is a path of weight 0.
 
-        Tries long pieces first. Only one such path leads to any position, so a
-        position that was left without reaching the end is never tried again.
+        Only one such path leads to any position, so its last piece is all that
+        is kept. A character without a piece never merges and parts the word.
         """
-        arcs, apart, reach, size = self.arcs, self.apart, self.reach, len(word)
-        pieces: list[str] = []
-        start, end, dead = 0, reach.get(word[:2], 1), set()
-        while start < size:
-            end = min(end, size)
-            before = pieces[-1] if pieces else ""
-            while end > start:
-                if end not in dead:
-                    piece = word[start:end]
-                    if piece in arcs:
-                        if not before or before not in arcs or apart(before, piece):
-                            break
-                    elif end == start + 1:
-                        break  # a character without a piece never merges
-                end -= 1
-            if end > start:
-                pieces.append(word[start:end])
-                start, end = end, end + reach.get(word[end:end + 2], 1)
-            else:
-                dead.add(start)
-                end = start - 1
-                start -= len(pieces.pop())
-        return pieces
+        if self.stray.search(word):
+            return [piece for k, part in enumerate(self.stray.split(word)) if part
+                    for piece in ([part] if k % 2 else self._free_path(part))]
+        apart, last = self.apart, [None] * len(word)
+        for end, piece in self.automaton.iter(word):
+            if last[end] is None:
+                start = end - len(piece)
+                if start < 0 or (before := last[start]) is not None and apart(before, piece):
+                    last[end] = piece
+        pieces, at = [], len(word) - 1
+        while at >= 0:
+            pieces.append(last[at])
+            at -= len(last[at])
+        return pieces[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         known = self.known
         words = self.words.findall(self.normalise(text))
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._path(word)
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+        new = {word: self._path(word) for word in set(words).difference(known)}
+        if len(known) < REMEMBERED:
+            known.update(new)
+            ids = map(known.__getitem__, words)
+        else:  # what came first holds the frequent words
+            ids = (known.get(word) or new[word] for word in words)
+        return np.fromiter(chain.from_iterable(ids), np.int32)
 
     def decode(self, ids) -> str:
         """The text of ids; bytes that are no valid UTF-8 become replacement characters."""
-        texts, byte_of = self.texts, self.byte_of
-        if byte_of and not byte_of.keys().isdisjoint(ids):
-            text = b"".join(bytes((byte_of[i],)) if i in byte_of else texts[i].encode() for i in ids) \
-                .decode("utf-8", "replace")
-        else:
-            text = "".join(map(texts.__getitem__, ids))
-        text = text.replace(SPACE, " ")
+        text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.mark_first and text.startswith(" ") else text
 
 
