@@ -77,7 +77,7 @@ def fit_forest(df: DataFrame, id_col: str, vec_col: str, n_trees: int = 100,
     n = df.count()
     psi = min(sample_size, n)
     rate = min(1.0, 3.0 * sample_size / max(n, 1))
-    scale = 1 << 30
+    scale = 1 << 62
     cut = int(rate * scale)
     trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
     if rate < 1.0:

@@ -61,12 +61,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and full folder, the same from every current directory."""
+    if "://" not in path:
+        path = os.path.abspath(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def work_path(spark: SparkSession, job: str, data_dir: str, part: str = "") -> str:
     """Deterministic output folder for ``job`` run over ``data_dir``.
 
     Re-running a job overwrites the same folder, so outputs never pile up and a
     rerun replaces the previous result.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     path = f"{checkpoint_root(spark)}/lens/{job}/{tag}"
     return f"{path}/{part}" if part else path
