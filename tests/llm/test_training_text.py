@@ -145,7 +145,7 @@ def test_quality_measures_equal_brute_force(spark):
 
 
 def test_lines_shared_by_many_documents_are_boilerplate(spark):
-    shared = prose(7, 30)
+    shared = prose(1000, 30)  # a seed of its own: document 7 would repeat these words
     rows = [(i, f"{shared}\n{prose(i, 12)}", "site") for i in range(30)] + [(99, prose(99), "site")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert [r.doc_id for r in line_quality.judge_quality(docs, 20).where("kept").collect()] == [99]
