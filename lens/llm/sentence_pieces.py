@@ -18,9 +18,8 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from lens.llm.common import read_table
 
@@ -28,6 +27,8 @@ SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 #: Encoded words, and pairs of pieces, that a task remembers.
 REMEMBERED = 1 << 18
+#: Characters after which a task passes on the documents encoded so far.
+SLICE_CHARACTERS = 1 << 21
 
 
 def _fields(data: bytes):
@@ -89,12 +90,16 @@ class PieceTransducer:
                 self.arcs[text] = (number, score)
             elif kind == 2:
                 self.unknown = number
+        self.number = {text: number for text, (number, _) in self.arcs.items()}
         self.longest = max(map(len, self.arcs), default=1)
-        # Reads all pieces in a word at once.
-        self.automaton = ahocorasick.Automaton()
+        # The longest piece that starts each start of a piece, and a tree that finds these starts in a word.
+        self.starts: dict[str, str] = {}
+        self.tree = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for text in self.arcs:
-            self.automaton.add_word(text, text)
-        self.automaton.make_automaton()
+            self.tree.add_word(text)
+            for end in range(1, len(text) + 1):
+                if (start := text[:end]) not in self.starts:
+                    self.starts[start] = start if start in self.arcs else self.starts.get(start[:-1], "")
         characters = "".join(text for text in self.arcs if len(text) == 1)
         self.stray = re.compile(f"([^{re.escape(characters)}])" if characters else "(?s)(.)")
         for byte, number in self.bytes.items():
@@ -129,10 +134,14 @@ class PieceTransducer:
 
     def _path(self, word: str) -> tuple[int, ...]:
         """The ids on the path of least weight through a normalised word."""
-        ids: list[int] = []
-        for piece in self._free_path(word) if self.kind == "bpe" else self._light_path(word):
-            if piece in self.arcs:
-                ids.append(self.arcs[piece][0])
+        pieces = self._free_path(word) if self.kind == "bpe" else self._light_path(word)
+        try:
+            return tuple(map(self.number.__getitem__, pieces))
+        except KeyError:  # a character without a piece
+            ids: list[int] = []
+        for piece in pieces:
+            if piece in self.number:
+                ids.append(self.number[piece])
             elif self.bytes:
                 ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
             else:
@@ -158,23 +167,31 @@ class PieceTransducer:
     def _free_path(self, word: str) -> list[str]:
         """Pieces whose neighbours all stay apart, which is a path of weight 0.
 
-        Only one such path leads to any position, so its last piece is all that
-        is kept. A character without a piece never merges and parts the word.
+        The search goes depth first, longest arc first. Only one such path leads
+        to any position, so a position that leads nowhere is never tried again.
+        A character without a piece never merges and parts the word.
         """
         if self.stray.search(word):
             return [piece for k, part in enumerate(self.stray.split(word)) if part
                     for piece in ([part] if k % 2 else self._free_path(part))]
-        apart, last = self.apart, [None] * len(word)
-        for end, piece in self.automaton.iter(word):
-            if last[end] is None:
-                start = end - len(piece)
-                if start < 0 or (before := last[start]) is not None and apart(before, piece):
-                    last[end] = piece
-        pieces, at = [], len(word) - 1
-        while at >= 0:
-            pieces.append(last[at])
-            at -= len(last[at])
-        return pieces[::-1]
+        starts, apart, find = self.starts, self.apart, self.tree.longest_prefix
+        pieces, dead, at, before = [], set(), 0, ""
+        piece = starts[word[:find(word)]]
+        while True:
+            while piece and (dead and at + len(piece) in dead or before and not apart(before, piece)):
+                piece = starts.get(piece[:-1])
+            if piece:
+                pieces.append(piece)
+                at += len(piece)
+                if at == len(word):
+                    return pieces
+                before, rest = piece, word[at:]
+                piece = starts[rest[:find(rest)]]
+            else:
+                dead.add(at)
+                piece = pieces.pop()
+                at -= len(piece)
+                before, piece = pieces[-1] if pieces else "", starts.get(piece[:-1])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
@@ -206,33 +223,32 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """The ids of a text column as array<int>; null texts stay null, empty ones have no ids."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        machine = transducer(model)
-        return pd.Series([None if t is None else machine.encode(t) for t in texts], dtype=object)
-
-    return encode(text)
-
-
-def decoded(ids: Column, model: bytes) -> Column:
-    """The text of an array<int> column; null stays null."""
+def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
+    """doc_id, ids, their number, and the text decoded from them, for each row of ``docs``.
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    Null texts have null ids and a null decoded text, and count as 0 ids. Both
+    directions run in one pass over the rows, which leaves each task in small
+    slices, so that long texts do not pile up as ids.
+    """
+    def encode(batches):
         machine = transducer(model)
-        return pd.Series([None if i is None else machine.decode(i.tolist()) for i in ids], dtype=object)
-
-    return decode(ids)
-
-
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, ids, their number, and the text decoded from them, for each row of ``docs``."""
-    return docs.select("doc_id", encoded(F.col("text"), model).alias("ids")) \
-        .select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
-                decoded(F.col("ids"), model).alias("decoded"))
+        for batch in batches:
+            ids, decoded, size = [], [], 0
+            for row, text in enumerate(batch.column(1), 1):
+                text = text.as_py()
+                ids.append(None if text is None else machine.encode(text))
+                decoded.append(None if text is None else machine.decode(ids[-1].tolist()))
+                size += len(text or "")
+                if size >= SLICE_CHARACTERS or row == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).slice(row - len(ids), len(ids)), pa.array(ids, pa.list_(pa.int32())),
+                        pa.array([0 if i is None else len(i) for i in ids], pa.int32()),
+                        pa.array(decoded, pa.string())], ["doc_id", "ids", "n_ids", "decoded"])
+                    ids, decoded, size = [], [], 0
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {id_type}, ids array<int>, n_ids int, decoded string")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
