@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Values the driver may receive per bracket, which sets the sketch accuracy.
@@ -125,44 +125,13 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
     return exact_quantiles(df, [column], [q])[column][q]
 
 
-def grouped_exact_quantile(df: DataFrame, group: str, value: str, q: float,
-                           accuracy: int = MIN_ACCURACY) -> DataFrame:
+def grouped_exact_quantile(df: DataFrame, group: str, value: str, q: float) -> DataFrame:
     """Exact linear-interpolation ``q``-quantile of ``value`` per ``group`` (columns group, quantile).
 
-    Same two passes as ``exact_quantiles``, all in Spark: per group a sketch
-    brackets the target rank; only values inside the bracket are kept,
-    collapsed to (value, count) so repeated values are one row, and ranked by a
-    running count per group. The ranked rows per group stay about
-    4·n/accuracy distinct values, however large or skewed the group.
+    For values that repeat, such as prices: rows are first counted per group and
+    value, and the quantile is taken over those counts. Groups without values
+    are left out.
     """
-    x = df.select(group, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    delta = 2.0 / accuracy
-    bounds = x.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, q - delta), min(1.0, q + delta)], accuracy).alias("b"))
-    bounds = bounds.select(group, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    # Widen each bracket by one distinct value on both sides: the sketch ranks
-    # from p·n while interpolation needs the order statistics around q·(n-1).
-    widened = x.join(bounds, group).groupBy(group).agg(
-        F.first("n").alias("n"), F.first("lo").alias("lo0"), F.first("hi").alias("hi0"),
-        F.max(F.when(F.col("v") < F.col("lo"), F.col("v"))).alias("prev"),
-        F.min(F.when(F.col("v") > F.col("hi"), F.col("v"))).alias("next"))
-    bounds = widened.select(group, "n", F.coalesce("prev", "lo0").alias("lo"),
-                            F.coalesce("next", "hi0").alias("hi"))
-    joined = x.join(bounds, group)
-    below = joined.groupBy(group).agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (joined.filter(F.col("v").between(F.col("lo"), F.col("hi")))
-              .groupBy(group, "v").agg(F.count(F.lit(1)).alias("c")))
-    running = Window.partitionBy(group).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.withColumn("cum", F.sum("c").over(running))
-              .join(below, group).join(bounds.select(group, "n"), group)
-              .withColumn("first", F.col("below") + F.col("cum") - F.col("c"))
-              .withColumn("last", F.col("below") + F.col("cum") - 1)
-              .withColumn("pos", F.lit(q) * (F.col("n") - 1)))
-    k_lo, k_hi = F.floor("pos"), F.ceil("pos")
-    picked = ranked.groupBy(group).agg(
-        F.first("pos").alias("pos"),
-        F.min(F.when((F.col("first") <= k_lo) & (k_lo <= F.col("last")), F.col("v"))).alias("v_lo"),
-        F.min(F.when((F.col("first") <= k_hi) & (k_hi <= F.col("last")), F.col("v"))).alias("v_hi"))
-    return picked.select(group, (F.col("v_lo") + (F.col("pos") - F.floor("pos"))
-                                 * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
+    counted = df.filter(F.col(value).isNotNull()).groupBy(
+        group, F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(group).agg(F.percentile("v", q, F.col("n")).alias("quantile"))

@@ -32,8 +32,9 @@ def top_k(df: DataFrame, k: int, order_by: Sequence[Column], rank_col: str = "ra
 def with_scalars(left: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``left``.
 
-    Each value becomes a scalar subquery: Spark evaluates the aggregate once
-    (merging subqueries over the same plan) and uses the result as a constant,
-    so there is no join, no broadcast of rows and no window over all rows.
+    The row becomes one scalar subquery: Spark evaluates the aggregate once and
+    uses the result as a constant, so there is no join, no broadcast of rows and
+    no window over all rows.
     """
-    return left.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    row = one_row.select(F.struct(*one_row.columns)).scalar()
+    return left.select("*", row.alias("scalar_row")).select("*", "scalar_row.*").drop("scalar_row")

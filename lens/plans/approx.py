@@ -53,4 +53,5 @@ def category_price_quartiles(lines: DataFrame) -> DataFrame:
 
 def approx_category_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price quartiles per English category."""
-    return category_price_quartiles(order_lines(Sources(spark, data_dir)))
+    return category_price_quartiles(order_lines(Sources(spark, data_dir), (
+        "price", "product_category_name_english")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lens.operators.ranking import with_scalars
-from lens.plans.enrich import wide_order_lines
+from lens.plans.enrich import order_lines
 from lens.session import work_path
 from lens.sources.tables import Sources
 
@@ -118,5 +118,7 @@ def answer_table(messages: DataFrame, wide: DataFrame) -> DataFrame:
 def chat_question_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each pending question from the wide order table, gated by relevance."""
     src = Sources(spark, data_dir)
-    return answer_table(src.chat_messages, wide_order_lines(src))
+    people = src.customers.select("customer_id", "customer_unique_id", "customer_city")
+    lines = order_lines(src, ("order_id", "customer_id", "product_id", "revenue", "delivery_days"))
+    return answer_table(src.chat_messages, lines.join(people, "customer_id", "left"))
 

@@ -1,7 +1,8 @@
 """Enriched order lines: the fact table every sales report reads.
 
 One row per distinct item line, left-joined to its order, seller, product and
-the category translation, with revenue and delivery measures.
+the category translation, with revenue and delivery measures. A report names the
+columns it reads, and only the tables behind them are joined.
 
 Plan shape: items and orders are each hash-partitioned on ``order_id`` once
 and de-duplicated inside that partitioning; the line ⟕ order join then
@@ -53,30 +54,45 @@ def category_lookup(src: Sources) -> DataFrame:
     return F.broadcast(src.category_names)
 
 
-def order_lines(src: Sources) -> DataFrame:
-    """The enriched order-line table as a lazy plan (see module docstring)."""
-    items = distinct_items(src).select(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    orders = distinct_orders(src).select(*ORDER_COLUMNS)
-    sellers = src.sellers.select("seller_id", "seller_state")
-    products = src.products.select(
-        "product_id", "product_category_name", "product_weight_g",
-        (F.col("product_length_cm") * F.col("product_height_cm")
-         * F.col("product_width_cm")).alias("product_volume_cm3"))
-    lines = (items.join(orders, "order_id", "left")
-             .join(sellers, "seller_id", "left")
-             .join(products, "product_id", "left")
-             .join(category_lookup(src), "product_category_name", "left"))
+#: Columns of the enriched lines by the table that brings them; the others come with the items.
+FROM_ORDERS = frozenset({
+    "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+    "order_estimated_delivery_date", "delivery_days", "delay_days", "is_delayed", "is_early"})
+FROM_SELLERS = frozenset({"seller_state", "seller_city"})
+FROM_PRODUCTS = frozenset({"product_category_name", "product_category_name_english",
+                           "product_weight_g", "product_volume_cm3"})
+
+
+def order_lines(src: Sources, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
+    """The enriched order-line table as a lazy plan (see module docstring).
+
+    ``columns`` may be any of LINE_COLUMNS and ``seller_city``. Only the tables
+    that bring them are joined: every join keeps each line once, so leaving
+    one out changes no row.
+    """
+    needed = set(columns)
+    lines = distinct_items(src).select(*ITEM_COLUMNS)
+    if needed & FROM_ORDERS:
+        lines = lines.join(distinct_orders(src).select(*ORDER_COLUMNS), "order_id", "left")
+    if needed & FROM_SELLERS:
+        lines = lines.join(src.sellers.select("seller_id", *FROM_SELLERS), "seller_id", "left")
+    if needed & FROM_PRODUCTS:
+        lines = lines.join(src.products.select(
+            "product_id", "product_category_name", "product_weight_g",
+            (F.col("product_length_cm") * F.col("product_height_cm")
+             * F.col("product_width_cm")).alias("product_volume_cm3")), "product_id", "left")
+    if "product_category_name_english" in needed:
+        lines = lines.join(category_lookup(src), "product_category_name", "left")
     delay = whole_days("order_estimated_delivery_date", "order_delivered_customer_date")
-    lines = lines.withColumns({
+    derived = {
         "revenue": F.col("price") + F.col("freight_value"),
         "delivery_days": whole_days("order_purchase_timestamp",
                                     "order_delivered_customer_date"),
         "delay_days": delay,
         "is_delayed": F.coalesce(delay > 0, F.lit(False)),
         "is_early": F.coalesce(delay < 0, F.lit(False)),
-    })
-    return lines.select(*LINE_COLUMNS)
+    }
+    return lines.select(*[derived.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +109,13 @@ WIDE_COLUMNS = (
 
 def wide_order_lines(src: Sources, lines: DataFrame | None = None) -> DataFrame:
     """Order lines with customer and seller-city fields added (the wide order table)."""
-    lines = order_lines(src) if lines is None else lines
+    if lines is None:
+        lines = order_lines(src, (*LINE_COLUMNS, "seller_city"))
+    else:
+        lines = lines.join(src.sellers.select("seller_id", "seller_city"), "seller_id", "left")
     customers = src.customers.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state")
-    seller_city = src.sellers.select("seller_id", "seller_city")
     wide = (lines.join(customers, "customer_id", "left")
-            .join(seller_city, "seller_id", "left")
             .withColumn("purchase_month", year_month("order_purchase_timestamp")))
     return wide.select(*WIDE_COLUMNS)
 

@@ -54,9 +54,13 @@ def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_centroid_table(Sources(spark, data_dir).raw("geolocations"))
 
 
+#: What the customer reports read of an order line.
+ZIP_LINE_COLUMNS = ("order_id", "customer_id", "revenue")
+
+
 def _line_zips(lines: DataFrame, customers: DataFrame) -> DataFrame:
     cust = customers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip"))
-    return (lines.select("order_id", "customer_id", "revenue")
+    return (lines.select(*ZIP_LINE_COLUMNS)
             .join(cust, "customer_id", "left"))
 
 
@@ -79,7 +83,7 @@ def customer_state_table(lines: DataFrame, customers: DataFrame, geo: DataFrame)
 def customer_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer state through zip points, zip fan-out kept."""
     src = Sources(spark, data_dir)
-    return customer_state_table(order_lines(src), src.customers, src.raw("geolocations"))
+    return customer_state_table(order_lines(src, ZIP_LINE_COLUMNS), src.customers, src.raw("geolocations"))
 
 
 def customer_state_dedup_table(lines: DataFrame, customers: DataFrame,
@@ -98,7 +102,7 @@ def customer_state_dedup_table(lines: DataFrame, customers: DataFrame,
 def customer_state_rollup_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer state through one point per zip."""
     src = Sources(spark, data_dir)
-    return customer_state_dedup_table(order_lines(src), src.customers, src.raw("geolocations"))
+    return customer_state_dedup_table(order_lines(src, ZIP_LINE_COLUMNS), src.customers, src.raw("geolocations"))
 
 
 def customer_state_top(lines: DataFrame, customers: DataFrame, geo: DataFrame,
@@ -111,7 +115,7 @@ def customer_state_top(lines: DataFrame, customers: DataFrame, geo: DataFrame,
 def customer_state_top15(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 customer states with the most customers (fan-out kept)."""
     src = Sources(spark, data_dir)
-    return customer_state_top(order_lines(src), src.customers, src.raw("geolocations"))
+    return customer_state_top(order_lines(src, ZIP_LINE_COLUMNS), src.customers, src.raw("geolocations"))
 
 
 def seller_state_top(lines: DataFrame, k: int = 15) -> DataFrame:
@@ -125,7 +129,8 @@ def seller_state_top(lines: DataFrame, k: int = 15) -> DataFrame:
 
 def seller_state_top15(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 seller states with the most selling sellers."""
-    return seller_state_top(order_lines(Sources(spark, data_dir)))
+    return seller_state_top(order_lines(Sources(spark, data_dir), (
+        "order_id", "seller_id", "seller_state", "revenue")))
 
 
 def seller_geo_table(sellers: DataFrame, geo: DataFrame) -> DataFrame:
@@ -159,4 +164,4 @@ def coverage_row(lines: DataFrame, customers: DataFrame, geo: DataFrame,
 def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer states reached by sold lines and seller states, in one row."""
     src = Sources(spark, data_dir)
-    return coverage_row(order_lines(src), src.customers, src.raw("geolocations"), src.sellers)
+    return coverage_row(order_lines(src, ZIP_LINE_COLUMNS), src.customers, src.raw("geolocations"), src.sellers)

@@ -168,5 +168,8 @@ def delivery_vs_review_table(reviews: DataFrame, lines: DataFrame, k: int = 25)
 def category_delivery_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery days and review score of the 25 slowest categories."""
     src = Sources(spark, data_dir)
-    return delivery_vs_review_table(src.order_reviews, order_lines(src))
+    lines = order_lines(src, (
+        "order_id", "order_item_id", "order_purchase_timestamp", "order_delivered_customer_date",
+        "delivery_days", "product_category_name_english"))
+    return delivery_vs_review_table(src.order_reviews, lines)
 

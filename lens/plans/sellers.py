@@ -33,4 +33,6 @@ def seller_scorecard(lines: DataFrame, reviews: DataFrame) -> DataFrame:
 def seller_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: lines, orders, revenue, delivery days, late share, review score."""
     src = Sources(spark, data_dir)
-    return seller_scorecard(order_lines(src), src.order_reviews)
+    lines = order_lines(src, ("order_id", "seller_id", "revenue", "order_delivered_customer_date",
+                              "delivery_days", "is_delayed"))
+    return seller_scorecard(lines, src.order_reviews)

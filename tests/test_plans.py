@@ -2,6 +2,8 @@
 
 import contextlib
 import io
+import os
+import re
 
 import pytest
 
@@ -38,3 +40,27 @@ def test_enriched_lines_read_only_needed_columns(spark, tiny):
     items_schema = [line for line in text.splitlines()
                     if "ReadSchema" in line and "order_item_id" in line]
     assert items_schema and all("shipping_limit_date" not in line for line in items_schema)
+
+
+ITEMS, ORDERS, PRODUCTS = {"order_items"}, {"shop_orders"}, {"products", "category_names"}
+
+
+@pytest.mark.parametrize("job, tables", [
+    (sales.monthly_performance, ITEMS | ORDERS),
+    (sales.daily_trends, ITEMS | ORDERS),
+    (sales.correlation_matrix, ITEMS | ORDERS),
+    (sales.top_categories_revenue, ITEMS | PRODUCTS),
+    (sales.category_price_stats, ITEMS | PRODUCTS),
+    (sales.sellers_per_category, ITEMS | PRODUCTS),
+    (sales.delivery_performance_by_category, ITEMS | ORDERS | PRODUCTS),
+    (geo.seller_state_top15, ITEMS | {"sellers"}),
+    (geo.customer_state_rollup, ITEMS | ORDERS | {"customers", "geolocations"}),
+    (sellers.seller_delivery_scorecard, ITEMS | ORDERS | {"order_reviews"}),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_reports_read_only_the_tables_they_need(spark, tiny, job, tables):
+    assert {os.path.basename(f).split(".")[0] for f in job(spark, tiny).inputFiles()} == tables
+
+
+def test_one_row_aggregates_are_one_subquery_each(spark, tiny):
+    text = plan_text(sales.kpi_summary(spark, tiny))
+    assert len(set(re.findall(r"Subquery:\d+ Hosting operator id = \d+ Hosting Expression = (Subquery \S+)", text))) == 3

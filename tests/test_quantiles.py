@@ -33,7 +33,7 @@ def test_grouped_exact_quantile_matches_numpy(spark):
     rows.append(("d", None))
     df = spark.createDataFrame(rows, "g string, x double")
     for q in (0.5, 0.25, 0.95):
-        got = {r["g"]: r["quantile"] for r in grouped_exact_quantile(df, "g", "x", q, 200).collect()}
+        got = {r["g"]: r["quantile"] for r in grouped_exact_quantile(df, "g", "x", q).collect()}
         for g in "abcd":
             vals = [v for k, v in rows if k == g and v is not None]
             assert abs(got[g] - np.quantile(vals, q)) < 1e-9, (g, q)
