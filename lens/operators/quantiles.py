@@ -7,7 +7,7 @@ distinct doubles. Here:
 1. one aggregate computes ``n`` and, per target probability ``q``, two
    ``percentile_approx`` values whose ranks bracket the exact rank q·(n-1)
    (the sketch's rank error is at most n/accuracy, and the brackets are
-   placed 2/accuracy away);
+   placed 2/accuracy and two ranks away, so they always hold it);
 2. one aggregate counts the values below each lower bracket and counts each
    distinct value inside the brackets. Only those (value, count) pairs reach
    the driver: about 4·n/accuracy of them, and the accuracy grows with n so
@@ -15,8 +15,7 @@ distinct doubles. Here:
 
 The exact order statistics at floor and ceil of q·(n-1) are read from the
 sorted bracket and interpolated linearly (the usual definition, the same as
-``percentile`` and NumPy's default). If a bracket misses its rank (which the
-sketch guarantee rules out) the column falls back to the exact aggregate.
+``percentile`` and NumPy's default).
 """
 
 from __future__ import annotations
@@ -56,11 +55,11 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     if not live:
         return result
     acc = _accuracy(max(counts[cols[i]] for i in live))
-    delta = 2.0 / acc
-    lo_p = [max(0.0, q - delta) for q in probs]
-    hi_p = [min(1.0, q + delta) for q in probs]
     aggs = []
     for i in live:
+        n = counts[cols[i]]
+        lo_p = [max(0.0, math.floor(q * (n - 1)) / n - 2 / acc) for q in probs]
+        hi_p = [min(1.0, (math.ceil(q * (n - 1)) + 2) / n + 2 / acc) for q in probs]
         aggs.append(F.percentile_approx(f"c{i}", lo_p, acc).alias(f"lo{i}"))
         aggs.append(F.percentile_approx(f"c{i}", hi_p, acc).alias(f"hi{i}"))
     bounds = x.agg(*aggs).first()
@@ -87,7 +86,6 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             below_counts[key] = r["count"]
         else:
             buckets.setdefault(key, []).append((r["v"], r["count"]))
-    fallback = []
     for i in live:
         n = counts[cols[i]]
         for j, q in enumerate(probs):
@@ -97,28 +95,18 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             values = sorted(buckets.get((i, j), []))
             v_lo = _at_rank(values, start, k_lo)
             v_hi = _at_rank(values, start, k_hi)
-            if v_lo is None or v_hi is None:
-                fallback.append((i, j))
-                continue
             result[cols[i]][q] = v_lo + (pos - k_lo) * (v_hi - v_lo)
-    if fallback:
-        exact = x.agg(*[F.percentile(f"c{i}", probs[j]).alias(f"e{i}_{j}")
-                        for i, j in fallback]).first()
-        for i, j in fallback:
-            result[cols[i]][probs[j]] = exact[f"e{i}_{j}"]
     return result
 
 
-def _at_rank(values: list[tuple[float, int]], start: int, rank: int) -> float | None:
+def _at_rank(values: list[tuple[float, int]], start: int, rank: int) -> float:
     """Value at 0-based ``rank`` given sorted (value, count) pairs starting at rank ``start``."""
-    if rank < start:
-        return None
     seen = start
     for v, cnt in values:
         seen += cnt
-        if rank < seen:
+        if start <= rank < seen:
             return v
-    return None
+    raise ValueError(f"rank {rank} lies outside its bracket; did the rows change between the passes?")
 
 
 def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 import lens.operators.quantiles as Q
 from lens.operators.quantiles import exact_quantiles
@@ -16,6 +17,14 @@ def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark, monkeypatch):
         assert abs(got[q] - np.quantile(vals, q)) < 1e-12
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 130])
+def test_exact_quantiles_of_few_values(spark, n):
+    df = spark.range(n).selectExpr("cast(id * id as double) x")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.93, 0.99, 1.0]
+    got = exact_quantiles(df, ["x"], probs)["x"]
+    assert [got[q] for q in probs] == pytest.approx(np.quantile(np.arange(n) ** 2.0, probs))
+
+
 def test_exact_quantiles_of_an_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.5]) == {"x": {0.5: None}}
