@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lens.llm import language, mixing, near_duplicates, secrets, sentence_pieces
 from lens.llm.common import lasting_path, read_table, staged
 
+#: Documents whose word sequences agree to this many hundredths count as copies in training text.
+COPY_PERCENT = 80
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognised language."""
@@ -20,7 +23,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.keep_one_per_group(docs)
+    return near_duplicates.keep_one_per_group(docs, COPY_PERCENT)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def groups(rows):
+def groups(rows, percent=85):
     """Brute force: size of each set and the smallest document reachable."""
     sets = {}
     for i, text in rows:
@@ -49,7 +49,7 @@ def groups(rows):
     for i in sorted(sets):
         for j in sorted(sets):
             shared = len(sets[i] & sets[j])
-            if j < i and shared and 100 * shared >= 85 * len(sets[i] | sets[j]) and label[i] != label[j]:
+            if j < i and shared and 100 * shared >= percent * len(sets[i] | sets[j]) and label[i] != label[j]:
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = {k: new if v == old else v for k, v in label.items()}
     return {i: (len(sets[i]), label[i]) for i in sets}
@@ -69,6 +69,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_copies_from_80_percent_on_are_dropped_from_training_text(spark):
+    rows = []
+    for family in range(40):
+        base = prose(300 + family, 104).split()
+        # Two words far apart change ten of 100 shingles: 90 of 110 are shared, 81.8 %.
+        copy = [f"edit{k}" if k in (30, 70) else w for k, w in enumerate(base)]
+        rows += [(2 * family, " ".join(base)), (2 * family + 1, " ".join(copy))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows, 80)
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 80
+    kept = corpus_pipeline.one_per_group(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 80, 2))
+
+
+def test_bands_miss_one_linked_pair_in_two_million():
+    assert near_duplicates.band_count(85) == 25
+    for percent in (80, 85, 95):
+        assert (1 - (percent / 100) ** 5) ** near_duplicates.band_count(percent) <= 5e-7
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(odd_docs).collect()}
     assert [got[i].component_id for i in (0, 1, 2, 3)] == [0, 0, 0, 0]
