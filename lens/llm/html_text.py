@@ -29,6 +29,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 RAW = set("script style textarea title".split())
 #: Elements that are never shown.
 UNSHOWN = set("head title script style template noscript iframe object audio video canvas svg datalist".split())
+#: Elements that may lie in the head; any other tag, and any text, ends it.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Elements that stand on lines of their own.
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table ul""".split())
@@ -76,12 +78,19 @@ def parse(page: str) -> Node:
         opened.subtract(node.tag for node in stack[depth:])
         del stack[depth:]
 
+    def end_head() -> None:
+        while stack[-1].tag == "head":
+            end_from(len(stack) - 1)
+
     while match := TOKEN.match(page, at):
         at = match.end()
         closing, tag, attributes = match.groups()
         if tag is None:
             if not match[0].startswith(("<!", "<?")):
-                stack[-1].children.append(html.unescape(match[0]))
+                text = html.unescape(match[0])
+                if text.strip(" \t\n\r\f"):
+                    end_head()
+                stack[-1].children.append(text)
             continue
         tag = tag.lower()
         if closing:
@@ -92,6 +101,8 @@ def parse(page: str) -> Node:
                 if stack[depth].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                     break  # an end tag in a cell ends nothing outside it
             continue
+        if tag not in IN_HEAD:
+            end_head()
         ends, scope = IMPLIED_ENDS.get(tag, ((), ()))
         if tag in ENDS_PARAGRAPH:
             ends, scope = {*ends, "p"}, {*scope, "td", "th", "table", "li" if tag != "li" else "ul"}

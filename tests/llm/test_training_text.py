@@ -207,6 +207,12 @@ def test_html_layout():
     assert html_text.render("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_html_head_ends_without_its_end_tag():
+    for start in ("<p>", "<h1>", "<div>", "<custom-tag>", "", "<body>", "</head>"):
+        assert html_text.render(f"<html><head>\n<title>t</title>\n<meta charset=utf-8>{start}text<p>more").split() == ["text", "more"]
+    assert html_text.render("<head><head><style>a</style><script>b</script><noscript><p>c</noscript><link><p>d") == "d"
+
+
 def test_language_held_out_accuracy(spark, sf001, odd_docs, no_docs):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     got = language.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")
