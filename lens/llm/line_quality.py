@@ -1,8 +1,8 @@
 """Quality rules, with boilerplate found by how many documents of a host share a line.
 
 Lines are compared by the hash of their normalised text. A line that more
-distinct documents of one host contain than the limit is boilerplate; documents
-that keep too little without such lines are rejected. Plain rules on words,
+distinct documents of one host contain than the limit is boilerplate and removed;
+documents that keep too little without such lines are rejected. Plain rules on words,
 symbols and repetition apply as well. Everything is DataFrame expressions.
 """
 
@@ -51,10 +51,25 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, 0).otherwise(let(let(codes, windows), covered))
 
 
+def has_word(line: Column) -> Column:
+    """Whether a line has anything but white space."""
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """A text without the lines at ``places``, counted from 0."""
+    def joined(lines: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-1)), F.array_sort(places), F.array(F.size(lines)))
+        return let(edges, lambda ends: F.array_join(F.flatten(F.transform(ends, lambda end, k: F.slice(
+            lines, end + 2, F.coalesce(F.get(ends, k + 1) - end - 1, F.lit(0))))), "\n"))
+
+    return let(F.split(text, "\n"), joined)
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Word, symbol and repetition measures of each row, and its lines as (hash, characters).
 
-    A null text counts as empty. Lines without a word are left out; spaces and
+    A null text counts as empty. Lines without a word have no hash; spaces and
     case don't tell lines apart in their hashes, but do in ``n_dup_lines``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -63,10 +78,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, WORD_GAP, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.xxhash64(text).alias("content"),
-        let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), lambda lines: F.struct(
-            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        let(F.split(text, "\n"), lambda lines: F.struct(
+            let(F.filter(lines, has_word), lambda full: F.size(full) - F.size(F.array_distinct(full)))
+            .cast("long").alias("n_dup_lines"),
             F.transform(lines, lambda line: F.struct(
-                F.xxhash64(F.lower(F.trim(F.regexp_replace(line, WORD_GAP, " ")))).alias("line"),
+                F.when(has_word(line), F.xxhash64(F.lower(F.trim(F.regexp_replace(line, WORD_GAP, " "))))).alias("line"),
                 F.length(line).alias("chars"))).alias("lines"))).alias("l"))
     return words.select("doc_id", "host", "content", "w.n_words", "word_chars", "n_symbols",
                         "l.n_dup_lines", "w.n_repeat_words", "l.lines")
@@ -76,34 +92,38 @@ def judge_quality(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE)
     """Judge each row of ``docs`` (doc_id, text, source).
 
     Returns the measures, ``base_failed`` (too few words or too much repetition),
-    ``left_percent`` (characters outside boilerplate lines) and ``kept``. Copies
+    ``left_percent`` (characters outside boilerplate lines), ``kept``, and
+    ``clean_text``, the text without its boilerplate lines. Copies
     of a text count as one document of their host, so copying a document doesn't
     make its lines boilerplate. Rows without source share one host. Rows that
     repeat an id are judged alike if their texts are the same.
     """
     measured = staged(text_measures(docs), "text-measures")
-    lines = measured.select("host", "content", F.explode("lines").alias("l")) \
-        .select("host", "content", "l.line", "l.chars")
+    lines = measured.select("host", "content", F.posexplode("lines").alias("place", "l")) \
+        .select("host", "content", "place", "l.line", "l.chars").where("line is not null")
     common = lines.select("host", "line", "content").distinct().groupBy("host", "line") \
         .agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents) \
         .select(F.col("host").alias("at"), F.col("line").alias("common"))
     common = staged(common, "boilerplate-lines")
     removed = lines.join(common, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("common"))) \
-        .groupBy("host", "content").agg(F.sum("chars").alias("all_removed"), F.count("*").alias("hits"))
-    copies = measured.select("host", "content").groupBy("host", "content").agg(F.count("*").alias("copies"))
-    removed = removed.join(copies.withColumnRenamed("host", "h").withColumnRenamed("content", "c"),
-                           F.col("host").eqNullSafe(F.col("h")) & (F.col("content") == F.col("c"))) \
-        .select(F.col("host").alias("at"), F.col("content").alias("of"),
-                (F.col("all_removed") / F.col("copies")).alias("removed"))
-    total = F.aggregate("lines", F.lit(0), lambda n, line: n + line["chars"])
-    judged = measured.withColumn("total", total).drop("lines") \
+        .groupBy("host", "content").agg(F.collect_set(F.struct("place", "chars")).alias("removed")) \
+        .select(F.col("host").alias("at"), F.col("content").alias("of"), "removed")
+    total = F.aggregate("lines", F.lit(0), lambda n, line: n + F.when(line["line"].isNull(), 0).otherwise(line["chars"]))
+    judged = measured.withColumn("total", total).drop("doc_id", "lines").dropDuplicates(["host", "content"]) \
         .join(removed, F.col("host").eqNullSafe(F.col("at")) & (F.col("content") == F.col("of")), "left")
-    left = F.when(F.col("total") == 0, 100.0) \
-        .otherwise(100.0 - 100.0 * F.coalesce("removed", F.lit(0.0)) / F.col("total"))
+    gone = F.aggregate("removed", F.lit(0), lambda n, line: n + line["chars"])
+    left = F.when(F.col("total") == 0, 100.0).otherwise(100.0 - 100.0 * F.coalesce(gone, F.lit(0)) / F.col("total"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), left.alias("left_percent")) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("left_percent") >= MIN_LEFT_PERCENT))
+    clean = F.when(F.col("removed").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("removed.place")))
+    # Texts are read again here, so that they are not written along with their measures.
+    return docs.select("doc_id", "text", "source") \
+        .join(judged, F.col("source").eqNullSafe(F.col("host"))
+              & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("content"))) \
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                failed.alias("base_failed"), left.alias("left_percent"), clean.alias("clean_text")) \
+        .withColumn("kept", ~F.col("base_failed") & (F.col("left_percent") >= MIN_LEFT_PERCENT)) \
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                "base_failed", "left_percent", "kept", "clean_text")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

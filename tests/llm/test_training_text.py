@@ -173,6 +173,20 @@ def test_lines_shared_by_many_documents_are_boilerplate(spark):
     assert line_quality.judge_quality(docs, 40).where("kept").count() == 31
 
 
+def test_boilerplate_lines_are_removed_from_texts(spark):
+    rows = [(i, f"All  rights reserved\n\n{prose(i, 30)}\nall rights reserved \n{prose(i + 50, 5)}\nHome", "site") for i in range(9)]
+    rows += [(20, rows[0][1], "site"), (21, rows[0][1], None), (22, None, "site"), (23, "Home\nhome", "site"), (24, "", "site")]
+    got = line_quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), 5).collect()
+    want = {i: f"\n{prose(i, 30)}\n{prose(i + 50, 5)}" for i in range(9)}
+    want |= {20: want[0], 21: rows[0][1], 22: None, 23: "", 24: ""}
+    assert len(got) == len(rows) and {r.doc_id: r.clean_text for r in got} == want
+    assert {r.doc_id for r in got if r.kept} == {*range(9), 20, 21}
+    for r in got:
+        lines = [len(line) for line in (dict((i, t) for i, t, _ in rows)[r.doc_id] or "").split("\n")]
+        left = [len(line) for line in (r.clean_text or "").split("\n")]
+        assert abs(r.left_percent - (100 * sum(left) / sum(lines) if sum(lines) else 100)) < 1e-9
+
+
 def test_url_rules_and_classifier(spark):
     pages = ["http://a.example.com/en/x", "https://WWW.example.com/en/", "http://b.net/es/1?q", "http://free-casino.org/bets",
              "http://news.org/articles/4", None, "no address"]
