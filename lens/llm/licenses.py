@@ -5,7 +5,10 @@ template's distinct words. Words are ordered from rare to frequent over the whol
 corpus. A matching line then has one of its own rarest words among the template's
 rarest ones (prefix filter), enough words (length filter), and enough words left
 after the first common one (positional filter); only such pairs are compared.
-A line keeps the labels of the templates it contains best. Stated phrases are found as well. Everything is DataFrame expressions.
+A line keeps the labels of the templates it contains best. Notices that are wrapped
+over several lines are found in runs of words, a little longer than the template,
+that may cross line ends. Stated phrases are found as well. Everything is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 from lens.llm.common import let, read_table, staged
 
 MIN_CONTAINED = 0.85
+#: A notice in running text may have so many words more than its template.
+EXTRA_WORDS = 8
 
 #: Phrases that state a licence, as consecutive words.
 PHRASES = {
@@ -70,8 +75,69 @@ def _places(words: Column, phrase: str) -> Column:
     return F.when(F.size(words) >= len(parts), F.filter(starts, here)).otherwise(F.array().cast("array<int>"))
 
 
-def read_texts(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], least: int) -> DataFrame:
-    """For each row: its number of words, the places of each phrase, and its lines' template words.
+def _needed(text: str, contained: float) -> int:
+    """How many distinct words of a template a notice must have."""
+    return math.ceil(contained * len(set(text.split())) - 1e-9)
+
+
+def notices(words: Column, templates, contained: float) -> Column:
+    """(label, score) of each run of words that contains a template, wherever lines end.
+
+    Of runs that share more than half of their words, the best one counts, so
+    that a cut-off notice isn't taken for a similar licence.
+    """
+    step = max((len(text.split()) for _, text in templates), default=0) + EXTRA_WORDS
+    known = F.array(*[F.struct(F.lit(label).alias("label"), _strings(sorted(set(text.split()))).alias("words"),
+                               F.lit(len(text.split()) + EXTRA_WORDS).alias("length"),
+                               F.lit(_needed(text, contained)).alias("need")) for label, text in templates])
+    vocabulary = _strings(sorted({w for _, text in templates for w in text.split()}))
+
+    def possible(part: Column, among: Column) -> Column:
+        return let(F.array_intersect(vocabulary, part), lambda own: F.filter(
+            among, lambda t: F.size(F.array_intersect(t["words"], own)) >= t["need"]))
+
+    def runs(part: Column, template: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(part) - 1),
+                          lambda k: F.array_contains(template["words"], F.get(part, k)))
+
+        def run(k: Column) -> Column:
+            here = F.slice(part, k + 1, template["length"])
+            return let(F.array_intersect(template["words"], here), lambda shared: F.struct(
+                k.alias("start"),
+                (k + F.array_max(F.transform(shared, lambda w: F.array_position(here, w)))).alias("end"),
+                F.size(shared).alias("shared"), (F.size(shared) / F.size(template["words"])).alias("score"),
+                template["label"].alias("label")))
+
+        return F.filter(F.transform(starts, run), lambda r: r["shared"] >= template["need"])
+
+    def best(found: Column, first: Column) -> Column:
+        """The best runs that start within a step from ``first`` on."""
+        def beaten(r: Column) -> Column:
+            return F.exists(found, lambda o: (o["score"] > r["score"]) & (
+                2 * (F.least(o["end"], r["end"]) - F.greatest(o["start"], r["start"])) > r["end"] - r["start"]))
+        return F.filter(found, lambda r: (r["start"] >= first) & (r["start"] < first + step) & ~beaten(r))
+
+    def near(at: Column, among: Column) -> Column:
+        # Runs from a step before to a step after can overlap those that start here.
+        before = F.least(at, F.lit(step))
+        part = F.slice(words, at - before + 1, before + 3 * step)
+        found = let(part, lambda p: F.flatten(F.transform(possible(p, among), lambda t: runs(p, t))))
+        return let(found, lambda f: best(f, before))
+
+    def every(among: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1, F.lit(step)),
+                          lambda at: F.size(possible(F.slice(words, at + 1, 2 * step), among)) > 0)
+        return F.when(F.size(among) > 0, F.array_distinct(F.transform(
+            F.flatten(F.transform(starts, lambda at: near(at, among))),
+            lambda r: F.struct(r["label"].alias("label"), r["score"].alias("score")))))
+
+    none = F.array().cast("array<struct<label:string,score:double>>")
+    return F.coalesce(F.when(F.size(words) > 0, let(possible(words, known), every)), none)
+
+
+def read_texts(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], least: int,
+               templates=TEMPLATES, contained: float = MIN_CONTAINED) -> DataFrame:
+    """For each row: its number of words, the places of each phrase, its notices, and its lines' template words.
 
     Lines with fewer than ``least`` template words cannot match and are left out.
     """
@@ -82,12 +148,13 @@ def read_texts(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str],
             F.when(F.arrays_overlap(words, F.array(F.lit(rare))), _places(words, phrase))
             .otherwise(F.array().cast("array<int>"))
             for phrase in phrases for rare in [max(phrase.split(), key=len)]])
-        return F.struct(F.size(words).cast("long").alias("n_words"), every.alias("places"))
+        return F.struct(F.size(words).cast("long").alias("n_words"), every.alias("places"),
+                        notices(words, templates, contained).alias("notices"))
 
     lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(_strings(vocabulary), _words(line)))
     return docs.select("doc_id", F.xxhash64("text").alias("content"), let(_words(text), found).alias("w"),
                        F.filter(lines, lambda line: F.size(line) >= least).alias("lines")) \
-        .select("doc_id", "content", "w.n_words", "w.places", "lines")
+        .select("doc_id", "content", "w.n_words", "w.places", "w.notices", "lines")
 
 
 def matching_templates(read: DataFrame, templates=TEMPLATES, contained: float = MIN_CONTAINED) -> DataFrame:
@@ -131,8 +198,8 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     """
     phrases = PHRASES if phrases is None else phrases
     vocabulary = sorted({w for _, text in templates for w in text.split()})
-    least = min(math.ceil(contained * len(set(text.split())) - 1e-9) for _, text in templates)
-    read = staged(read_texts(docs, phrases, vocabulary, least), "licence-words")
+    least = min(_needed(text, contained) for _, text in templates)
+    read = staged(read_texts(docs, phrases, vocabulary, least, templates, contained), "licence-words")
     matched = matching_templates(read, templates, contained).groupBy("doc_id", "content") \
         .agg(F.collect_set("label").alias("matched"), F.max("score").alias("best")) \
         .select(F.col("doc_id").alias("id"), F.col("content").alias("of"), "matched", "best")
@@ -148,8 +215,9 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templa
         .select("doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
                 F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
                 joined(stated).alias("base_labels"),
-                joined(F.concat(stated, F.coalesce("matched", none))).alias("labels"),
-                F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"))
+                joined(F.concat(stated, F.coalesce("matched", none), F.col("notices.label"))).alias("labels"),
+                F.when(F.size(starts) > 0, 1.0).otherwise(
+                    F.greatest(F.coalesce("best", F.lit(0.0)), F.array_max("notices.score"))).alias("score"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,21 @@ def test_licences_of_lines_and_phrases(spark, no_docs):
     assert licenses.scan_licences(no_docs).count() == 0
 
 
+def test_licence_notices_may_be_wrapped(spark):
+    filler = prose(7, 70)
+    texts = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided",
+        "isc": " * Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+        "gpl-3": "licensed under the GNU General\nPublic License version\n3",
+        "": "Redistribution and use in source\n" + filler + "\nand binary forms, with or without modification, are permitted",
+    }
+    rows = [(len(texts) * k + i, " ".join(filler.split()[:k]) + "\n" + text + "\n" + filler)
+            for k in (0, 9, 17, 24, 25, 33, 49) for i, text in enumerate(texts.values())]
+    got = licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {i: list(texts)[i % len(texts)] for i, _ in rows}
+
+
 def test_quality_measures_equal_brute_force(spark):
     rnd = random.Random(8)
     texts = [None, "", "\n\n", "a b\na b\n c", " ".join("abcdefgh" * 3), "x " * 40]
