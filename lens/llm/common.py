@@ -49,3 +49,23 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+class Steps:
+    """The successive states of an iterative job, written to shared storage; only the latest is kept.
+
+    The folder is new for each job, and nothing outside it is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark)}/lens/llm/{name}-{uuid.uuid4().hex}"
+        self.number = 0
+
+    def next(self, df: DataFrame) -> DataFrame:
+        """Write the next state, which may be made from the one before, and read it back."""
+        self.number += 1
+        df.write.parquet(f"{self.folder}/{self.number}")
+        old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.number - 1}")
+        old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{self.number}")
