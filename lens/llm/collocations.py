@@ -27,9 +27,9 @@ ABSORBED_PERCENT = 80
 PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 #: Words that a task puts into one automaton.
-SLICE_WORDS = 1 << 21
+SLICE_WORDS = 1 << 19
 #: About so many nodes meet in one range. Where ranges start is taken from about so many sampled texts.
-RANGE_NODES, RANGE_TEXTS = 6_000_000, 4000
+RANGE_NODES, RANGE_TEXTS = 3_000_000, 4000
 
 #: Signs and line ends that part phrases become full stops, tabs spaces.
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b".......... ")
@@ -49,32 +49,44 @@ def tokens(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().translate(_PIECES).replace(b".", b" . ").split() + [_BREAK]
 
 
-def count_runs(texts: list[tuple[str, list[bytes]]], longest: int = LONGEST) -> CountAutomaton:
-    """Counts of all runs of up to ``longest`` words in texts given as (language, tokens)."""
-    numbers = _Numbers({_BREAK: 0})
-    labels = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for _, words in texts]
-    first = np.repeat([numbers[lang.encode()] for lang, _ in texts], [len(part) for part in labels])
-    words = sorted(numbers)
-    order = np.empty(len(words), np.int64)
-    order[[numbers[word] for word in words]] = np.arange(len(words))
-    labels = np.concatenate(labels)
-    places = np.arange(len(labels))
-    ends = np.minimum.accumulate(np.where(labels == 0, places, len(labels))[::-1])[::-1]
-    return CountAutomaton.of_runs(words, order[first], order[labels], ends - places, longest)
+class Runs:
+    """Texts kept as numbered words until their runs are counted."""
+
+    def __init__(self):
+        self.numbers = _Numbers({_BREAK: 0})
+        self.labels: list[np.ndarray] = []
+        self.langs: list[int] = []
+        self.size = 0
+
+    def add(self, lang: str, text: str) -> None:
+        words = tokens(text)
+        self.labels.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        self.langs.append(self.numbers[lang.encode()])
+        self.size += len(words)
+
+    def count(self, longest: int = LONGEST) -> CountAutomaton:
+        """The counts of all runs of up to ``longest`` words, by language."""
+        first = np.repeat(self.langs, [len(part) for part in self.labels])
+        words = sorted(self.numbers)
+        order = np.empty(len(words), np.int64)
+        order[[self.numbers[word] for word in words]] = np.arange(len(words))
+        labels = np.concatenate(self.labels)
+        places = np.arange(len(labels))
+        ends = np.minimum.accumulate(np.where(labels == 0, places, len(labels))[::-1])[::-1]
+        return CountAutomaton.of_runs(words, order[first], order[labels], ends - places, longest)
 
 
 def _slices(batches):
-    """Runs of texts with a bounded number of words, as (language, tokens)."""
-    held, size = [], 0
+    """The texts of all batches, with a bounded number of words at a time."""
+    held = Runs()
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             if text:
-                held.append((lang, tokens(text)))
-                size += len(held[-1][1])
-                if size >= SLICE_WORDS:
+                held.add(lang, text)
+                if held.size >= SLICE_WORDS:
                     yield held
-                    held, size = [], 0
-    if held:
+                    held = Runs()
+    if held.size:
         yield held
 
 
@@ -84,7 +96,7 @@ def range_bounds(docs: DataFrame, range_nodes: int = RANGE_NODES) -> list[Path]:
 
     def pick(batches):
         for texts in _slices(batches):
-            found = count_runs(texts)
+            found = texts.count()
             for depth, (nodes, _, _) in enumerate(found.levels):
                 some = np.arange(0, len(nodes), 499)
                 if len(some):
@@ -177,7 +189,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, per_language: int =
 
     def shards(batches):
         for texts in _slices(batches):
-            for number, part in count_runs(texts).cut(bounds):
+            for number, part in texts.count().cut(bounds):
                 yield pd.DataFrame({"range": [number], "counts": [part.pack()]})
 
     def unite(held: pd.DataFrame) -> pd.DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within this block, queries that run hand Python workers at most ``rows`` rows at a time.
+
+    This bounds a worker's memory where rows hold long texts.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def lasting_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """The shared folder where a job keeps what it knows about ``data_dir`` between runs."""
     tag = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.llm.common import read_table, staged
+from lens.llm.common import read_table, rows_at_once, staged
 from lens.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -30,6 +30,8 @@ BAND_ROWS = 5
 #: At the least linked similarity all bands may differ once in so many pairs.
 PAIRS_PER_MISS = 2_000_000
 SLICE_SHINGLES = 1 << 17
+#: Documents, and pairs of documents, that a worker takes at a time.
+DOCUMENTS_AT_ONCE, PAIRS_AT_ONCE = 1000, 250
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,6 +124,7 @@ def _sketches(bands: int) -> Callable:
                     sets, ids, size = [], [], 0
             if ids:
                 yield _sketch(ids, sets, bands)
+        _CODES.clear()  # the worker may go on to other tasks
 
     return sketched
 
@@ -161,6 +164,7 @@ def _compared(min_percent: int) -> Callable:
                 keys = np.concatenate((new, gone))[:int(spare) + 2].view(np.int64)
                 rows.append((pivot, node, linked, len(b), differing, min(len(keys), int(differing - overlap) + 2), keys))
             yield pd.DataFrame(rows, columns=["pivot", "node", "linked", "size", "differing", "n_index", "keys"])
+        _CODES.clear()
 
     return compared
 
@@ -190,7 +194,8 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, min_percent: int = MIN_PE
     candidates = company.select(F.col("node").alias("doc_id")).hint("merge")
     texts = staged(docs.join(candidates, "doc_id", "left_semi"), "candidate-texts")
     compared = "pivot long, node long, linked boolean, size int, differing int, n_index int, keys array<long>"
-    first = staged(_with_texts(pairs, texts).mapInPandas(_compared(min_percent), compared), "pivot-comparisons")
+    with rows_at_once(docs.sparkSession, PAIRS_AT_ONCE):
+        first = staged(_with_texts(pairs, texts).mapInPandas(_compared(min_percent), compared), "pivot-comparisons")
 
     keys = first.select("pivot", "node", "linked", "size", "differing", "n_index",
                         F.posexplode("keys").alias("place", "key"))
@@ -205,7 +210,8 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, min_percent: int = MIN_PE
         .where(left + 1e-6 >= needed)
     second = met.select(F.least("one.node", "other.node").alias("pivot"),
                         F.greatest("one.node", "other.node").alias("node")).distinct()
-    again = _with_texts(second, texts).mapInPandas(_compared(min_percent), compared)
+    with rows_at_once(docs.sparkSession, PAIRS_AT_ONCE):
+        again = staged(_with_texts(second, texts).mapInPandas(_compared(min_percent), compared), "member-comparisons")
     return first.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b")) \
         .union(again.where("linked").select("pivot", "node"))
 
@@ -221,8 +227,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     without id is kept unless a document with an id has the same set.
     """
     docs = docs.select("doc_id", "text")
-    sketches = staged(docs.mapInPandas(
-        _sketches(band_count(min_percent)), "doc_id long, n_shingles long, set_key binary, buckets array<long>"), "sketches")
+    with rows_at_once(docs.sparkSession, DOCUMENTS_AT_ONCE):
+        sketches = staged(docs.mapInPandas(
+            _sketches(band_count(min_percent)), "doc_id long, n_shingles long, set_key binary, buckets array<long>"), "sketches")
     nodes = sketches.where("set_key is not null and doc_id is not null").groupBy("set_key") \
         .agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets"))
     found = components(confirmed_links(docs, nodes, min_percent))

@@ -205,6 +205,11 @@ class PieceTransducer:
             ids = (known.get(word) or new[word] for word in words)
         return np.fromiter(chain.from_iterable(ids), np.int32)
 
+    def forget(self) -> None:
+        """Free the memory of words and pairs met so far."""
+        self.known.clear()
+        self.apart.cache_clear()
+
     def decode(self, ids) -> str:
         """The text of ids; bytes that are no valid UTF-8 become replacement characters."""
         text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
@@ -245,6 +250,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                         pa.array([0 if i is None else len(i) for i in ids], pa.int32()),
                         pa.array(decoded, pa.string())], ["doc_id", "ids", "n_ids", "decoded"])
                     ids, decoded, size = [], [], 0
+        machine.forget()  # the worker may go on to other tasks
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

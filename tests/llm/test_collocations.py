@@ -61,8 +61,11 @@ def test_no_phrases(spark):
 
 
 def test_cut_and_united_automata_hold_the_same_counts():
-    texts = [(lang or "und", collocations.tokens(text)) for lang, text in made_up_texts(8, 40) if text]
-    whole = collocations.count_runs(texts)
+    texts, some = collocations.Runs(), collocations.Runs()
+    for i, (lang, text) in enumerate(made_up_texts(8, 40)):
+        for runs in (texts, some)[:1 + i % 2]:
+            runs.add(lang or "und", text or "")
+    whole = texts.count()
     counts = whole.counts()
     rnd = random.Random(1)
     for n in (0, 1, 5, 60):
@@ -70,7 +73,7 @@ def test_cut_and_united_automata_hold_the_same_counts():
         parts = [CountAutomaton.unpack(part.pack()) for _, part in whole.cut(bounds)]
         assert CountAutomaton.union(parts).counts() == counts
         assert sum(len(part.counts()) for part in parts) == len(counts)
-        others = dict(collocations.count_runs(texts[::2]).cut(bounds))
+        others = dict(some.count().cut(bounds))
         for number, part in whole.cut(bounds):
             if number in others:
                 assert set(others[number].counts()) <= set(part.counts())
