@@ -59,6 +59,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df``, whatever signs their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -103,8 +103,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit centroids from rows with a text and a language.
 
-    A hash of the text picks about ``per_language`` rows of each language, which
-    bounds what one task and the driver hold. Rows without text or language are
+    A hash of the text picks about ``per_language`` rows of each language, and
+    copies of a picked text count once, which bounds what one task and the
+    driver hold. Rows without text or language are
     ignored. Without any labelled row the model knows no language.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
@@ -112,7 +113,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     chosen = staged(known.join(F.broadcast(sizes), "lang")
                     .where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
                            * F.col("n") < per_language)
-                    .select("lang", "text"), "language-sample")
+                    .select("lang", "text").distinct(), "language-sample")
 
     def seen(batches):
         total, rows = np.zeros(DIMENSIONS), 0
@@ -209,7 +210,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised, with their columns unchanged."""
+    """The documents whose language is recognised, with their columns unchanged.
+
+    Null texts and texts without a letter are in no language, so they go too.
+    """
     found = free_name(docs, "found")
     return docs.withColumn(found, language_of(fit_on_documents(docs), F.col("text"))) \
         .where(~F.col(found)["rejected"]).drop(found)

@@ -9,7 +9,7 @@ sums each domain's tokens over all documents, and a step needs only those sums.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,36 +19,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.llm.common import WORD_GAP, free_name, read_table, staged
+from lens.llm.common import WORD_GAP, all_columns, free_name, read_table, staged
 
 #: Shares of the mix's tokens by domain; domains left out get none.
 TARGETS = {"good": 0.85, "poor": 0.15, "toxic": 0.0}
 WORD_BUCKETS = 1 << 14
 #: About so many labelled documents are used for fitting the classifier.
 SAMPLE = 20_000
-#: The fit ends when a step closes less than this share of the total gap.
-STEPS, LEAST_GAIN = 30, 0.01
-#: Below this rate a document is left out.
-LEAST_RATE = 0.1
+#: The fit ends after so many steps, or when so many in a row did not bring the totals nearer to the targets.
+STEPS, IDLE_STEPS = 30, 3
 
 
 @dataclass
 class Mix:
-    """How to get a document's rate from its domain probabilities: start at 1, apply the steps in turn."""
+    """A document's rate as a function of its domain probabilities."""
     domains: list[str]
-    steps: list[list[float]] = field(default_factory=list)
+    pull: list[float]  # how much each domain's share moves the rate away from 1
     gap: float = float("inf")
 
     def rate(self, shares: Column) -> Column:
-        """The rate for an array of domain probabilities."""
-        def move(rate: Column, step: Column) -> Column:
-            along = F.aggregate(F.zip_with(shares, step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
-            return F.greatest(F.lit(0.0), rate + along)
-
-        if not self.steps:
-            return F.lit(1.0)
-        steps = F.array(*[F.array(*map(F.lit, step)) for step in self.steps])
-        return F.aggregate(steps, F.lit(1.0), move)
+        """The rate for an array of domain probabilities: 0 or at least 1, so a document is dropped or stays whole."""
+        pulled = F.aggregate(F.zip_with(shares, F.array(*map(F.lit, self.pull)), lambda p, w: p * w), F.lit(1.0), lambda a, b: a + b)
+        return F.when(pulled < 0.5, 0.0).otherwise(F.greatest(F.lit(1.0), pulled))
 
 
 def words(text: Column) -> Column:
@@ -90,10 +82,12 @@ def fit_mix(shares: DataFrame, domains: list[str], targets: dict[str, float]) ->
     """Fit rates to ``targets``, the wanted share of tokens by domain.
 
     The mix is as large as it must be for no wanted domain to shrink, so wanted
-    documents are repeated rather than dropped. Steps are scaled by the domains'
-    common second moments, so few are needed.
+    documents are repeated rather than dropped. Rates are projected onto 0 and
+    the numbers from 1 on, and each step follows the gap that the projected
+    rates leave. Steps are scaled by the domains' common second moments, so few
+    are needed. The best of all steps is returned.
     """
-    mix, n = Mix(domains), len(domains)
+    mix, n = Mix(domains, [0.0] * len(domains)), len(domains)
     wanted = np.array([targets.get(d, 0.0) for d in domains])
     tokens = F.col("n_tokens").cast("double")
 
@@ -109,12 +103,16 @@ def fit_mix(shares: DataFrame, domains: list[str], targets: dict[str, float]) ->
     wanted /= wanted.sum()
     goal = wanted * max(now[wanted > 0] / wanted[wanted > 0])
     scale = np.linalg.pinv(moments + np.eye(n) * 1e-9 * np.trace(moments))
+    pull, idle = np.zeros(n), 0
     for _ in range(STEPS):
-        before, mix.gap = mix.gap, float(np.abs(goal - now).sum() / goal.sum())
-        if mix.gap > (1 - LEAST_GAIN) * before:
+        gap = float(np.abs(goal - now).sum() / goal.sum())
+        idle = 0 if gap < 0.99 * mix.gap else idle + 1
+        if gap < mix.gap:
+            mix = Mix(domains, pull.tolist(), gap)
+        if idle == IDLE_STEPS:
             break
-        mix.steps.append((scale @ (goal - now)).tolist())
-        now = np.array(shares.agg(*totals(mix.rate(F.col("shares")))).first())
+        pull = pull + scale @ (goal - now)
+        now = np.array(shares.agg(*totals(Mix(domains, pull.tolist()).rate(F.col("shares")))).first())
     return mix
 
 
@@ -130,8 +128,7 @@ def mix_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | No
 
     Returns doc_id, n_tokens, a map of domain probabilities, rate, and copies:
     how often the document is taken, which is the rate rounded up or down by a
-    hash of its id so that totals hold on average, but at least once unless the
-    rate is below LEAST_RATE. Null and empty texts have no tokens. Without
+    hash of its id so that totals hold on average. Null and empty texts have no tokens. Without
     labels of two domains every rate is 1.
     """
     model = fit_domains(labelled_domains(docs, labels))
@@ -142,8 +139,7 @@ def mix_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | No
     return shares.withColumn("rate", mix.rate(F.col("shares"))) \
         .select("doc_id", "n_tokens",
                 F.map_from_arrays(F.array(*map(F.lit, domains)), "shares").alias("domains"), "rate",
-                F.when(F.col("rate") < LEAST_RATE, 0)
-                .otherwise(F.greatest(F.lit(1), F.floor(F.col("rate") + luck))).cast("int").alias("copies"))
+                F.floor(F.col("rate") + luck).cast("int").alias("copies"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +156,4 @@ def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     taken = mix_rates(docs, labels).groupBy(F.col("doc_id").alias(mixed)).agg(F.max("copies").alias(copies))
     times = F.coalesce(F.col(copies), F.lit(1))
     return docs.join(taken, F.col("doc_id") == F.col(mixed), "left") \
-        .withColumn(copies, F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
+        .withColumn(copies, F.explode(F.array_repeat(F.lit(1), times))).select(*all_columns(docs))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.llm.common import read_table, rows_at_once, staged
+from lens.llm.common import all_columns, read_table, rows_at_once, staged
 from lens.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -252,4 +252,4 @@ def keep_one_per_group(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataF
     """
     kept = near_duplicates(docs, min_percent).where("kept and doc_id is not null").select("doc_id").distinct()
     return docs.where("doc_id is not null").join(kept, "doc_id", "left_semi") \
-        .dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null")).select(*docs.columns)
+        .dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null")).select(*all_columns(docs))

@@ -16,14 +16,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.llm.common import free_name, lasting_path, read_table
+from lens.llm.common import all_columns, free_name, lasting_path, read_table
+
+#: A private key up to its end mark; without one, the header lines and long base64 lines that follow the start.
+PRIVATE_KEY = (r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+               r"(?:(?:[^-]|-(?!----))*-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+               r"|(?:\s+(?:Proc-Type|DEK-Info):[^\n]*)*(?:\s+[A-Za-z0-9+/]{20,}={0,2}(?!\S))*)")
 
 #: Kind of secret, its pattern, the group whose length counts, the least length.
 RULES = (
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )?PRIVATE KEY-----)?", 0, 1),
+    ("private_key", PRIVATE_KEY, 0, 1),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1),
     ("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
 )
@@ -53,7 +58,10 @@ def content_address(text: Column) -> Column:
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """The findings under the current rules, one row per content; empty before the first run."""
+    """The findings under the current rules, one row per content; empty before the first run.
+
+    Runs at the same time may each have added a content.
+    """
     schema = f"blob binary, rules string, spans {SPANS}"
     try:
         rows = spark.read.schema(schema).parquet(ledger)
@@ -61,7 +69,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         rows = spark.createDataFrame([], schema)
-    return rows.where(F.col("rules") == RULES_VERSION).select("blob", "spans")
+    return rows.where(F.col("rules") == RULES_VERSION).dropDuplicates(["blob"]).select("blob", "spans")
 
 
 def scan_unseen(versions: DataFrame, ledger: str, key: str, text: str = "text") -> DataFrame:
@@ -130,10 +138,10 @@ def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     hit = F.col(spans).isNotNull()
     joined = docs.withColumn(blob, content_address(F.col("text"))).join(found, blob, "left")
     # Only texts with secrets go through the Python function.
-    safe = joined.where(~hit).select(*docs.columns)
+    safe = joined.where(~hit).select(*all_columns(docs))
     cleaned = joined.where(hit).withColumn("text", masked("text", spans)) \
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return safe.unionByName(cleaned.select(*docs.columns))
+    return safe.unionByName(cleaned.select(*all_columns(docs)))
 
 
 def mask(text: str, spans: list[tuple[int, int]]) -> str:

@@ -63,12 +63,13 @@ def _own(row, scores: np.ndarray) -> np.ndarray:
 def search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The k highest inner products of each query with all other vectors.
 
-    ``vectors`` has (id long, values array<long>), where ids are unique; rows
-    with a null take no part, and vectors of different lengths don't meet. If an
-    id is repeated, none of its rows is a candidate for it. Returns query_id,
+    ``vectors`` has (id long, values array<long>); rows with a null take no
+    part, and vectors of different lengths don't meet. Rows that repeat an id
+    count once, as the least of their vectors. Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller id. Queries with
     fewer than k candidates get all of them.
     """
+    vectors = vectors.select("id", "values").dropna().groupBy("id").agg(F.min("values").alias("values"))
     candidates = packed(vectors)
     queries = packed(vectors.where(is_query))
     spark = vectors.sparkSession

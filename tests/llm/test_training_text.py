@@ -119,6 +119,8 @@ def test_top_k_equals_brute_force(spark):
         best = sorted((-int(np.dot(v, w)) * 4096, j) for j, w in rows[:200] if j != i)[:7]
         want += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(best)]
     assert sorted(map(tuple, got)) == want
+    again = top_k.search(scaled.union(scaled.where("id < 60")), F.col("id") % 20 == 0, 7).collect()
+    assert sorted(map(tuple, again)) == want
     assert top_k.search(scaled.limit(0), F.col("id") % 20 == 0, 7).count() == 0
 
 
@@ -228,6 +230,32 @@ def test_secrets_are_scanned_once_and_masked(spark, odd_docs, tmp_path):
     assert masked.where("text like '%hunter22%'").count() == 0
 
 
+def test_private_keys_are_found_whole():
+    # Made-up key material.
+    lines = "\n".join(["MIIEpQ" + "Ab3/" * 14] * 3)
+    head = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    whole = f"{head}{lines}\nab==\n-----END RSA PRIVATE KEY-----"
+    for text in (f"see {whole} and more", f"{whole}\n{whole}"):
+        spans = [(a, b) for a, k, b in secrets.find_secrets(text) if secrets.KINDS[k] == "private_key"]
+        assert secrets.mask(text, spans) == text.replace(whole, secrets.MASK)
+    cut = f"{head}{lines}\nThen ordinary prose follows, with commas."
+    spans = [(a, b) for a, k, b in secrets.find_secrets(cut) if secrets.KINDS[k] == "private_key"]
+    assert secrets.mask(cut, spans) == secrets.MASK + "\nThen ordinary prose follows, with commas."
+
+
+def test_masking_with_a_content_twice_in_the_ledger_and_odd_names(spark, tmp_path):
+    # A made-up credential.
+    docs = spark.createDataFrame([(1, "password = hunter22 x", 0, "a"), (2, "plain", 0, "b")],
+                                 "doc_id long, text string, n_chars long, `a.b` string")
+    ledger = str(tmp_path / "ledger")
+    secrets.scan_unseen(docs, ledger, "doc_id").count()
+    spark.read.parquet(ledger).write.parquet(str(tmp_path / "copy"))
+    spark.read.parquet(str(tmp_path / "copy")).write.mode("append").parquet(ledger)
+    masked = secrets.mask_secrets(docs, ledger)
+    assert sorted((r.doc_id, r.text) for r in masked.collect()) == [(1, "[secret] x"), (2, "plain")]
+    assert near_duplicates.keep_one_per_group(docs).columns == docs.columns == masked.columns
+
+
 def test_html_layout():
     page = ("<title>t</title><p>a<p hidden>b<p>c &amp; d<br>e<table><tr><td>x<td>yy<tr><td>zzz<td>w</table>"
             "<ol start=3><li>i<li>j</ol><div style='display: none'>no</div><pre> k\n  l</pre>")
@@ -259,6 +287,10 @@ def test_mix_meets_targets_and_drops_unwanted(spark, no_docs):
     assert all((r.copies == 0) == (r.doc_id % 5 == 0) for r in got)
     total = {d: sum(r.rate * r.n_tokens * r.domains[d] for r in got) for d in ("good", "poor")}
     assert abs(total["good"] / sum(total.values()) - 0.5) < 0.05
+    # Copies, not only rates, meet the targets, and no wanted document is dropped or cut.
+    total = {d: sum(r.copies * r.n_tokens * r.domains[d] for r in got) for d in ("good", "poor")}
+    assert abs(total["good"] / sum(total.values()) - 0.5) < 0.05
+    assert all(r.rate == 0 or r.rate >= 1 for r in got)
     assert mixing.mix_rates(no_docs, labels).count() == 0
 
 
