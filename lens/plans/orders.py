@@ -106,3 +106,24 @@ def installments_table(payments: DataFrame) -> DataFrame:
 def payment_installments_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, orders and value per payment type and instalment count."""
     return installments_table(Sources(spark, data_dir).order_payments)
+
+
+def unbalanced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order whose payments differ from the price and freight of its lines, if only by one cent.
+
+    Both sides are summed per order and joined in full, so orders without lines
+    or without payments are found too.
+    """
+    src = Sources(spark, data_dir)
+    lines = src.table("order_items", ("order_id",), ("price", "freight_value")).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_count"), F.sum(F.col("price") + F.col("freight_value")).alias("charged"))
+    payments = src.table("order_payments", ("order_id",), ("payment_value",)).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("payment_value").alias("paid"))
+    none = F.lit(0)
+    both = lines.join(payments, "order_id", "full").select(
+        "order_id", F.coalesce("item_count", none).alias("item_count"),
+        F.coalesce("payment_count", none).alias("payment_count"),
+        F.coalesce("charged", none).cast("decimal(23,2)").alias("charged"),
+        F.coalesce("paid", none).cast("decimal(22,2)").alias("paid"))
+    return both.where("charged <> paid") \
+        .withColumn("difference", (F.col("paid") - F.col("charged")).cast("decimal(24,2)"))
