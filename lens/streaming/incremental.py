@@ -33,7 +33,7 @@ from lens.session import work_path
 from lens.sources.tables import ROW_KEYS, SCHEMAS, Sources, parse_dates
 
 
-def _run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None],
+def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None],
                 checkpoint: str) -> None:
     """Run ``stream`` to the end of the available input through ``sink``."""
     query = (stream.writeStream.foreachBatch(sink)
@@ -95,9 +95,9 @@ def monthly_revenue_stream(spark: SparkSession, source_dir: str, orders: DataFra
                          F.lit(0).cast("bigint").alias("items"), "orders"))
         delta.write.mode("overwrite").parquet(f"{out_dir}/orders/batch_id={batch_id}")
 
-    _run_stream(items.dropDuplicates(list(ROW_KEYS["order_items"])), line_sink,
+    run_stream(items.dropDuplicates(list(ROW_KEYS["order_items"])), line_sink,
                 f"{checkpoint_dir}/lines")
-    _run_stream(items.select("order_id").dropDuplicates(["order_id"]), order_sink,
+    run_stream(items.select("order_id").dropDuplicates(["order_id"]), order_sink,
                 f"{checkpoint_dir}/orders")
     return monthly_result(spark, out_dir)
 
@@ -139,7 +139,7 @@ def review_scores_stream(spark: SparkSession, source_dir: str, out_dir: str,
             F.count_if(F.col("review_score") <= 2).alias("low_scores"))
         delta.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    _run_stream(distinct, sink, checkpoint_dir)
+    run_stream(distinct, sink, checkpoint_dir)
     return daily_scores_result(spark, out_dir)
 
 
@@ -199,7 +199,7 @@ def enrich_lines_stream(spark: SparkSession, source_dir: str, src: Sources, tabl
         enrich_batch(batch, src).write.mode("overwrite").parquet(
             f"{table_dir}/batch_id={batch_id}")
 
-    _run_stream(distinct, sink, checkpoint_dir)
+    run_stream(distinct, sink, checkpoint_dir)
     return spark.read.parquet(table_dir).select(*INCREMENTAL_LINE_COLUMNS)
 
 
@@ -230,7 +230,7 @@ def order_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
         rows = parse_dates(batch.dropDuplicates(["order_id"]), "shop_orders")
         rows.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
 
-    _run_stream(orders, sink, checkpoint_dir)
+    run_stream(orders, sink, checkpoint_dir)
     return read_order_store(spark, store_dir)
 
 
