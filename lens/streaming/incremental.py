@@ -13,8 +13,9 @@ Common design:
   its batch id with ``overwrite``. If the query restarts, Spark replays the
   unfinished batch with the same id and the same rows, which rewrites the
   same folder: no loss, no double counting.
-* Results that are sums (monthly revenue, daily review scores) are kept as
-  small per-batch delta tables and read back as the sum of all deltas.
+* Tables with one row per key (monthly revenue, the order store) are merged in
+  place, see ``keyed_store``. Daily review scores are kept as small per-batch
+  delta tables and read back as the sum of all deltas.
 
 Outputs and checkpoints are folders under the shared checkpoint folder.
 """
@@ -31,6 +32,7 @@ from lens.functions.columns import whole_days, year_month
 from lens.plans.enrich import category_lookup
 from lens.session import work_path
 from lens.sources.tables import ROW_KEYS, SCHEMAS, Sources, parse_dates
+from lens.streaming.keyed_store import KeyedStore, add_up, replace_rows
 
 
 def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None],
@@ -63,7 +65,13 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # --- monthly revenue -------------------------------------------------------------------
 
-LINE_DELTA = "month string, revenue decimal(23,2), items bigint, orders bigint"
+LINE_TOTALS = {"revenue": "decimal(23,2)", "items": "bigint"}
+ORDER_TOTALS = {"orders": "bigint"}
+
+
+def _monthly_store(spark: SparkSession, path: str, totals: dict[str, str]) -> KeyedStore:
+    columns = ", ".join(f"{name} {kind}" for name, kind in totals.items())
+    return KeyedStore(spark, path, "month", f"month string, {columns}", buckets=1)
 
 
 def monthly_revenue_stream(spark: SparkSession, source_dir: str, orders: DataFrame,
@@ -71,52 +79,48 @@ def monthly_revenue_stream(spark: SparkSession, source_dir: str, orders: DataFra
                            files_per_batch: int | None = None) -> DataFrame:
     """Keep monthly revenue, distinct orders and distinct lines current.
 
-    Two streaming queries share the item source: distinct lines give the
-    revenue and line deltas per purchase month; distinct order ids give the
-    order deltas (an order counts once, in the batch where its first line
-    arrives). ``orders`` is read whole and joined to each micro-batch.
+    Two streaming queries share the item source: distinct lines add to the
+    revenue and lines of their purchase month; distinct order ids add to its
+    orders (an order counts once, in the batch where its first line arrives).
+    Both tables hold one row per month, updated in place. ``orders`` is read
+    whole and joined to each micro-batch.
     """
     purchase = orders.select("order_id", year_month("order_purchase_timestamp").alias("month"))
     items = read_batches(spark, source_dir, "order_items", files_per_batch)
+    lines_store = _monthly_store(spark, f"{out_dir}/lines", LINE_TOTALS)
+    orders_store = _monthly_store(spark, f"{out_dir}/orders", ORDER_TOTALS)
+
+    def by_month(batch: DataFrame):
+        return batch.join(purchase, "order_id").filter(F.col("month").isNotNull()).groupBy("month")
 
     def line_sink(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.join(purchase, "order_id").filter(F.col("month").isNotNull())
-                 .groupBy("month").agg(
-                     F.sum(F.col("price") + F.col("freight_value")).cast("decimal(23,2)")
-                     .alias("revenue"),
-                     F.count(F.lit(1)).alias("items"))
-                 .withColumn("orders", F.lit(0).cast("bigint")))
-        delta.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
+        lines_store.merge(by_month(batch).agg(
+            F.sum(F.col("price") + F.col("freight_value")).cast("decimal(23,2)").alias("revenue"),
+            F.count(F.lit(1)).alias("items")), batch_id, add_up("month", LINE_TOTALS))
 
     def order_sink(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.join(purchase, "order_id").filter(F.col("month").isNotNull())
-                 .groupBy("month").agg(F.count(F.lit(1)).alias("orders"))
-                 .select("month", F.lit(0).cast("decimal(23,2)").alias("revenue"),
-                         F.lit(0).cast("bigint").alias("items"), "orders"))
-        delta.write.mode("overwrite").parquet(f"{out_dir}/orders/batch_id={batch_id}")
+        orders_store.merge(by_month(batch).agg(F.count(F.lit(1)).alias("orders")), batch_id, add_up("month", ORDER_TOTALS))
 
     run_stream(items.dropDuplicates(list(ROW_KEYS["order_items"])), line_sink,
-                f"{checkpoint_dir}/lines")
+               f"{checkpoint_dir}/lines")
     run_stream(items.select("order_id").dropDuplicates(["order_id"]), order_sink,
-                f"{checkpoint_dir}/orders")
+               f"{checkpoint_dir}/orders")
     return monthly_result(spark, out_dir)
 
 
 def monthly_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = _read_parts(spark, f"{out_dir}/lines", LINE_DELTA).unionByName(
-        _read_parts(spark, f"{out_dir}/orders", LINE_DELTA))
-    return deltas.groupBy("month").agg(
-        F.sum("revenue").cast("decimal(23,2)").alias("revenue"),
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("items").cast("bigint").alias("items"))
+    """The current row of each month."""
+    lines = _monthly_store(spark, f"{out_dir}/lines", LINE_TOTALS).read()
+    return lines.join(_monthly_store(spark, f"{out_dir}/orders", ORDER_TOTALS).read(), "month") \
+        .select("month", "revenue", "orders", "items")
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, source_dir: str) -> DataFrame:
     """Monthly revenue kept current from item batches arriving in ``source_dir``."""
     src = Sources(spark, data_dir)
     out = work_path(spark, "stream_monthly_revenue", source_dir)
-    return monthly_revenue_stream(spark, source_dir, src.shop_orders, f"{out}/result",
-                                  f"{out}/checkpoint")
+    return monthly_revenue_stream(spark, source_dir, src.shop_orders, f"{out}/months",
+                                  f"{out}/months_checkpoint")
 
 
 # --- daily review scores ---------------------------------------------------------------
@@ -214,37 +218,29 @@ def incremental_enrich_lines(spark: SparkSession, data_dir: str, source_dir: str
 ORDER_COLUMNS = tuple(f.name for f in SCHEMAS["shop_orders"].fields)
 
 
+def order_store(spark: SparkSession, store_dir: str) -> KeyedStore:
+    """The store of orders, keyed by order_id, with dates parsed."""
+    fields = parse_dates(spark.createDataFrame([], SCHEMAS["shop_orders"]), "shop_orders").schema.fields
+    return KeyedStore(spark, store_dir, "order_id", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields))
+
+
 def order_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
                        checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Upsert each batch of order rows into a store keyed by order_id.
+    """Merge each batch of order rows into a store keyed by order_id.
 
-    Each batch writes only its own rows (dates parsed) into the folder of its
-    batch id, so a batch costs what it holds, not what the store holds, and a
-    replayed batch rewrites the same folder with the same rows. The store is
-    read as the row of the latest batch per order_id: a known id is replaced,
-    a new id inserted.
+    A new id is inserted, a known id replaces its stored row, and the store
+    holds one row per id after every batch.
     """
-    orders = read_batches(spark, source_dir, "shop_orders", files_per_batch)
+    store = order_store(spark, store_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = parse_dates(batch.dropDuplicates(["order_id"]), "shop_orders")
-        rows.write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}")
-
-    run_stream(orders, sink, checkpoint_dir)
-    return read_order_store(spark, store_dir)
-
+        store.merge(rows, batch_id, replace_rows("order_id"))
 
-def read_order_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current store: per order_id, the row written by the latest batch."""
-    schema = parse_dates(spark.createDataFrame([], SCHEMAS["shop_orders"]), "shop_orders").schema
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    parts = _read_parts(spark, store_dir, ddl + ", batch_id bigint")
-    latest = parts.groupBy("order_id").agg(
-        F.max_by(F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"]), "batch_id").alias("r"))
-    return latest.select("order_id", "r.*")
+    run_stream(read_batches(spark, source_dir, "shop_orders", files_per_batch), sink, checkpoint_dir)
+    return store.read().select(*ORDER_COLUMNS)
 
 
 def refresh_order_store(spark: SparkSession, source_dir: str) -> DataFrame:
     out = work_path(spark, "refresh_order_store", source_dir)
-    return order_store_stream(spark, source_dir, f"{out}/store_batches",
-                              f"{out}/store_batches_checkpoint")
+    return order_store_stream(spark, source_dir, f"{out}/store", f"{out}/store_checkpoint")
