@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from lens.plans.cleaning import cleaned
+from lens.plans.cleaning_actions import table_actions
 from lens.sources.tables import SCHEMAS, Sources
 
 
@@ -73,3 +74,34 @@ def test_reviews(spark, folder):
     assert rows["r3"].review_length == 3 and not rows["r3"].has_comment
     assert rows["r4"].review_comment_message == ""
     assert rows["r5"].review_comment_message == "nan but more"
+
+
+def test_actions_say_what_was_done_and_with_which_value(spark, folder):
+    src = Sources(spark, folder)
+    assert table_actions(src, "products") == [
+        "Filled missing values in 'product_name_lenght' with median (25.00)",
+        "Filled missing values in 'product_photos_qty' with 0",
+        "Filled missing values in 'product_weight_g' with median (600.00)",
+        "Fixed column name: 'product_name_lenght' → 'product_name_length'",
+        "Fixed column name: 'product_description_lenght' → 'product_description_length'",
+        "Removed 1 products with invalid dimensions"]
+    assert table_actions(src, "shop_orders") == [
+        "Dropped column 'order_approved_at' (100.0% missing)",
+        "Dropped column 'order_delivered_carrier_date' (100.0% missing)",
+        "Filled missing values in 'order_delivered_customer_date' with mode ('2017-01-05 00:00:00')",
+        "Removed 2 orders with invalid dates"]
+    assert table_actions(src, "order_reviews") == [
+        "Dropped column 'review_comment_title' (100.0% missing)",
+        "Added review length analysis using 'review_comment_message'"]
+
+
+def test_actions_without_comments_and_with_repeated_rows(spark, tmp_path):
+    # Made-up reviews: one row twice, and no comment at all.
+    rows = [("r1", "o1", 5, "t", None, "2017-01-06 00:00:00", "2017-01-07 10:00:00")] * 2
+    spark.createDataFrame(rows, SCHEMAS["order_reviews"]).write.parquet(str(tmp_path / "order_reviews.parquet"))
+    src = Sources(spark, str(tmp_path))
+    assert table_actions(src, "order_reviews") == [
+        "Removed 1 duplicate rows", "Dropped column 'review_comment_message' (100.0% missing)",
+        "No review comment column found - added placeholder fields"]
+    row = cleaned(src, "order_reviews").first()
+    assert (row.review_length, row.has_comment) == (0, False)
