@@ -1,4 +1,4 @@
-"""Top-k and one-row aggregate helpers."""
+"""Top-k, global numbering and one-row aggregate helpers."""
 
 from __future__ import annotations
 
@@ -29,6 +29,28 @@ def top_k(df: DataFrame, k: int, order_by: Sequence[Column], rank_col: str = "ra
     return ranked.select(rank_col, *df.columns)
 
 
+def in_ranges(df: DataFrame, by: str, part: str = "part") -> DataFrame:
+    """Spread rows over tasks by ranges of ``by``, with the number of each row's range.
+
+    Write the result before numbering it, so that every row keeps its range.
+    """
+    return df.repartitionByRange(by).withColumn(part, F.spark_partition_id())
+
+
+def numbered(ranged: DataFrame, by: str, number: str, part: str = "part") -> DataFrame:
+    """Number all rows from 0 in the order of ``by``, which must be unique, given their ranges.
+
+    Each range is numbered by itself and starts where those before it end, so
+    no task sees all rows; only the ranges' sizes come together.
+    """
+    sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(part, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(part).orderBy(by)) - 1
+    return (ranged.withColumn(number, place).join(F.broadcast(starts), part)
+            .withColumn(number, F.col("start") + F.col(number)).drop(part, "start"))
+
+
 def with_scalars(left: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``left``.
 
