@@ -25,16 +25,18 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 
-#: Made-up URLs of kinds to block: gambling, adult, pills, loans, fakes and stolen software.
+#: Made-up URLs of kinds to block: gambling, adult, pills, loans, fakes, stolen software and trackers.
 BLOCKED = """
 casino-royal.example/slots best-casino.example/bonus online-casino.example/en/12 win-casino.example/play
-free-bets.example/today sport-bets.example/odds bet-now.example/live poker-win.example/tables
+bets-today.example/today sport-bets.example/odds bet-now.example/live poker-win.example/tables
 lucky-slots.example/spin jackpot-win.example/en/77 big-win.example/claim bingo-free.example/join
 adult-chat.example/live xxx-videos.example/new hot-singles.example/near sex-cams.example/en/5
-cheap-pills.example/order buy-pills.example/online diet-pills.example/offer viagra-shop.example/buy
+sleeping-pills.example/order buy-pills.example/online diet-pills.example/offer viagra-shop.example/buy
 fast-loans.example/apply payday-loans.example/now free-credit.example/en/9 easy-cash.example/win
 replica-watches.example/shop fake-bags.example/sale free-download.example/crack keygen-files.example/serial
 torrent-free.example/movies free-prizes.example/claim click-win.example/now spam-offers.example/deal
+adserver.example/pixel web-tracker.example/en/31 tracking-ads.example/count popup-ads.example/fr/8
+banner-ads.example/show clicktrack.example/go m.ads-network.example/en/60 www.mail-tracker.example/open
 """
 #: Made-up URLs of kinds to keep.
 ALLOWED = """
@@ -46,6 +48,9 @@ blog.thomas.example/en/900 www.northern.example/fr/10 static.theory.example/es/3
 radio.example/program health.example/topics/sleep law.example/cases/1999 art.example/gallery/2
 open.example/source/readme wiki.example/en/water notes.example/en/4021.html maps.example/region/5
 m.station.example/en/14 theatre.example/plays/8 music.example/scores/6 letters.example/en/63
+velmora.example/en/12 www.tarquin.example/en/7 blog.ostrava.example/en/88 m.lindqvist.example/fr/3
+harrowby.example/de/41 www.menton.example/en/15 blog.sorrel.example/en/230 pendragon.example/en/9.html
+anderson.example/en/71 www.whitehorn.example/es/6 m.thornhill.example/en/52 blog.northrop.example/en/18
 """
 
 FEATURES = 1 << 12
