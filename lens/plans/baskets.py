@@ -1,15 +1,16 @@
-"""Products bought together: pairs of products within orders, and their lift over chance."""
+"""Products bought together: pairs of products within orders, their lift over chance, and recommendations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lens.operators.ranking import with_scalars
+from lens.operators.ranking import top_k, with_scalars
 from lens.sources.tables import Sources
 
 #: Baskets with more products are dealt over several tasks, in parts of about this size.
 PART_PRODUCTS = 200
+RECOMMENDATIONS = 10
 
 
 def basket_pairs(baskets: DataFrame, part_products: int = PART_PRODUCTS) -> DataFrame:
@@ -48,3 +49,42 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     lift = F.col("orders").cast("double") * F.col("n_baskets") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return with_scalars(counted, all_baskets).select(
         "product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def recommended(baskets: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """Up to ``k`` products for each person, by how often they share baskets with the person's own products.
+
+    ``baskets`` has distinct (order_id, product_id) and ``owned`` distinct (person,
+    product_id) rows. Most persons own a single product, and all owners of
+    only that product get the same list, so it is made once for them all.
+    """
+    bought = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = basket_pairs(baskets).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    both_ways = pairs.select("orders", F.inline(F.array(
+        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other")),
+        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other")))))
+    shares = both_ways.join(bought, "product_id").select("product_id", "other", (F.col("orders") / F.col("n")).alias("share"))
+
+    sizes = owned.groupBy("person").agg(F.count(F.lit(1)).alias("n"), F.min("product_id").alias("only"))
+    taste = F.when(F.col("n") == 1, F.concat(F.lit("product "), "only")).otherwise(F.concat(F.lit("person "), "person"))
+    persons = sizes.select("person", taste.alias("taste"), "n", "only")
+    single = persons.where("n = 1").select("taste", F.col("only").alias("product_id")).distinct()
+    several = persons.where("n > 1").join(owned, "person").select("taste", "product_id")
+    tastes = single.unionByName(several)
+
+    scored = (tastes.join(shares, "product_id").groupBy("taste", F.col("other").alias("product_id"))
+              .agg(F.round(F.sum("share"), 12).alias("score")).where("score > 0")
+              .join(tastes, ["taste", "product_id"], "left_anti"))
+    best = top_k(scored, k, [F.desc("score"), F.asc("product_id")], partition_by=("taste",))
+    return persons.select("person", "taste").join(best, "taste").select("person", "rank", "product_id", "score")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every person that others bought together with what the person has."""
+    src = Sources(spark, data_dir)
+    items = src.raw("order_items").select("order_id", "product_id").where("product_id is not null")
+    baskets = items.repartition("order_id").distinct()
+    owned = (baskets.join(src.table("shop_orders", columns=("customer_id",)), "order_id")
+             .join(src.customers.select("customer_id", F.col("customer_unique_id").alias("person")), "customer_id")
+             .where("person is not null").select("person", "product_id").distinct())
+    return recommended(baskets, owned, RECOMMENDATIONS).withColumnRenamed("person", "customer_unique_id")

@@ -5,7 +5,6 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from compare import diff_rows
@@ -73,8 +72,12 @@ def test_review_models_are_saved_and_load(spark, tiny):
                             .alias("s")).collect()
     assert all(abs(r["s"] - 1.0) < 1e-6 for r in weights)
     LocalLDAModel.load(text.path("topic_model"))
-    vocab = CountVectorizerModel.load(text.path("topic_vocabulary")).vocabulary
-    assert vocab == [r["term"] for r in text.vocabulary().orderBy("term_index").collect()]
+    saved = spark.read.parquet(text.path("reports/topic_vocabulary")).orderBy("term_index").collect()
+    vocab = [r["term"] for r in saved]
+    assert vocab == sorted(vocab) and [r["term_index"] for r in saved] == list(range(len(vocab)))
+    vectors = {(r.review_id, r.order_id): r.features for r in text.term_vectors().collect()}
+    for r in text.terms().collect():
+        assert list(vectors[r.review_id, r.order_id].toArray()) == [r.terms.count(term) for term in vocab]
     text.sentiment()
     PipelineModel.load(text.path("sentiment_model"))
 

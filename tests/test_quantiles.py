@@ -5,12 +5,14 @@ import lens.operators.quantiles as Q
 from lens.operators.quantiles import exact_quantiles
 
 
-def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark, monkeypatch):
+@pytest.mark.parametrize("accuracy", [100, 10000])
+def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark, monkeypatch, accuracy):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.normal(size=3000), np.full(1500, 2.5), rng.integers(0, 4, 1500)])
     rows = [(float(v),) for v in vals] + [(None,)] * 50
     df = spark.createDataFrame(rows, "x double")
-    monkeypatch.setattr(Q, "BRACKET_TARGET", 50)  # tight brackets exercise the second pass
+    monkeypatch.setattr(Q, "BRACKET_TARGET", 20)  # with coarse sketches, spans are split several times
+    monkeypatch.setattr(Q, "ACCURACY", accuracy)
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.93, 0.95, 1.0]
     got = exact_quantiles(df, ["x"], probs)["x"]
     for q in probs:
