@@ -1,13 +1,13 @@
-"""Licence notices, found by an exact set-similarity join of text lines with templates.
-
-A line matches a template when it contains at least MIN_CONTAINED of the
-template's distinct words. Words are ordered from rare to frequent over the whole
-corpus. A matching line then has one of its own rarest words among the template's
-rarest ones (prefix filter), enough words (length filter), and enough words left
-after the first common one (positional filter); only such pairs are compared.
-A line keeps the labels of the templates it contains best. Notices that are wrapped
-over several lines are found in runs of words, a little longer than the template,
-that may cross line ends. Stated phrases are found as well. Everything is
+"""Licence notices, found by an exact set-similarity join of text blocks with templates.
+
+A notice is a run of words, a little longer than its template at most, that
+contains at least MIN_CONTAINED of the template's distinct words. Texts are cut into
+overlapping blocks that ignore line ends, so that every run lies whole in a
+block, and all blocks are joined with the templates. Words are ordered from rare
+to frequent over the whole corpus. A block with a notice then has one of the
+template's rarest words (prefix filter), enough words (length filter), and
+enough words left after the first common one (positional filter); only such pairs
+are searched for runs. Stated phrases are found as well. Everything is
 DataFrame expressions.
 """
 
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from lens.llm.common import let, read_table, staged
 
 MIN_CONTAINED = 0.85
-#: A notice in running text may have so many words more than its template.
-EXTRA_WORDS = 8
 
 #: Phrases that state a licence, as consecutive words.
 PHRASES = {
@@ -46,6 +44,20 @@ TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("bsd", "under the bsd license"),
+    ("isc", "under the isc license"),
+    ("apache-2", "spdx license identifier apache 2 0"),
+    ("bsd", "spdx license identifier bsd clause"),
+    ("cc-by", "spdx license identifier cc by 4 0"),
+    ("cc-by-nc", "spdx license identifier cc by nc 4 0"),
+    ("cc-by-sa", "spdx license identifier cc by sa 4 0"),
+    ("gpl-2", "spdx license identifier gpl 2 0"),
+    ("gpl-3", "spdx license identifier gpl 3 0"),
+    ("isc", "spdx license identifier isc"),
+    ("lgpl-3", "spdx license identifier lgpl 3 0"),
+    ("mit", "spdx license identifier mit"),
+    ("mpl-2", "spdx license identifier mpl 2 0"),
+    ("unlicense", "spdx license identifier unlicense"),
 )
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -80,67 +92,40 @@ def _needed(text: str, contained: float) -> int:
     return math.ceil(contained * len(set(text.split())) - 1e-9)
 
 
-def notices(words: Column, templates, contained: float) -> Column:
-    """(label, score) of each run of words that contains a template, wherever lines end.
+def _longest(text: str) -> int:
+    """How many words a notice may take: half as many again as its template."""
+    n = len(text.split())
+    return n + max(2, n // 2)
 
-    Of runs that share more than half of their words, the best one counts, so
-    that a cut-off notice isn't taken for a similar licence.
+
+def blocks(words: Column, templates, contained: float) -> Column:
+    """Overlapping blocks of a text, with words that no template has left empty.
+
+    With ``step`` as the length of the longest notice, the block of each step has
+    the words of the step, and a step before and after. So it holds every notice
+    that starts within the step, and all others that overlap those. Blocks with
+    too few template words for any notice are left out.
     """
-    step = max((len(text.split()) for _, text in templates), default=0) + EXTRA_WORDS
-    known = F.array(*[F.struct(F.lit(label).alias("label"), _strings(sorted(set(text.split()))).alias("words"),
-                               F.lit(len(text.split()) + EXTRA_WORDS).alias("length"),
-                               F.lit(_needed(text, contained)).alias("need")) for label, text in templates])
-    vocabulary = _strings(sorted({w for _, text in templates for w in text.split()}))
-
-    def possible(part: Column, among: Column) -> Column:
-        return let(F.array_intersect(vocabulary, part), lambda own: F.filter(
-            among, lambda t: F.size(F.array_intersect(t["words"], own)) >= t["need"]))
-
-    def runs(part: Column, template: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(part) - 1),
-                          lambda k: F.array_contains(template["words"], F.get(part, k)))
-
-        def run(k: Column) -> Column:
-            here = F.slice(part, k + 1, template["length"])
-            return let(F.array_intersect(template["words"], here), lambda shared: F.struct(
-                k.alias("start"),
-                (k + F.array_max(F.transform(shared, lambda w: F.array_position(here, w)))).alias("end"),
-                F.size(shared).alias("shared"), (F.size(shared) / F.size(template["words"])).alias("score"),
-                template["label"].alias("label")))
-
-        return F.filter(F.transform(starts, run), lambda r: r["shared"] >= template["need"])
-
-    def best(found: Column, first: Column) -> Column:
-        """The best runs that start within a step from ``first`` on."""
-        def beaten(r: Column) -> Column:
-            return F.exists(found, lambda o: (o["score"] > r["score"]) & (
-                2 * (F.least(o["end"], r["end"]) - F.greatest(o["start"], r["start"])) > r["end"] - r["start"]))
-        return F.filter(found, lambda r: (r["start"] >= first) & (r["start"] < first + step) & ~beaten(r))
-
-    def near(at: Column, among: Column) -> Column:
-        # Runs from a step before to a step after can overlap those that start here.
-        before = F.least(at, F.lit(step))
-        part = F.slice(words, at - before + 1, before + 3 * step)
-        found = let(part, lambda p: F.flatten(F.transform(possible(p, among), lambda t: runs(p, t))))
-        return let(found, lambda f: best(f, before))
+    step = max(_longest(text) for _, text in templates)
+    known = sorted({w for _, text in templates for w in text.split()})
+    least = min(_needed(text, contained) for _, text in templates)
 
-    def every(among: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1, F.lit(step)),
-                          lambda at: F.size(possible(F.slice(words, at + 1, 2 * step), among)) > 0)
-        return F.when(F.size(among) > 0, F.array_distinct(F.transform(
-            F.flatten(F.transform(starts, lambda at: near(at, among))),
-            lambda r: F.struct(r["label"].alias("label"), r["score"].alias("score")))))
+    def block(at: Column) -> Column:
+        before = F.least(at, F.lit(step))
+        return F.struct(before.alias("before"), F.slice(words, at - before + 1, before + 2 * step).alias("words"))
 
-    none = F.array().cast("array<struct<label:string,score:double>>")
-    return F.coalesce(F.when(F.size(words) > 0, let(possible(words, known), every)), none)
+    def enough(part: Column) -> Column:
+        return F.size(F.array_intersect(_strings(known), part)) >= least
 
+    cut = F.filter(F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(step)), block), lambda b: enough(b["words"]))
+    marked = F.transform(cut, lambda b: F.struct(b["before"].alias("before"), F.transform(
+        b["words"], lambda w: F.when(w.isin(known), w).otherwise("")).alias("words")))
+    return F.coalesce(F.when((F.size(words) > 0) & enough(words), marked),
+                      F.array().cast("array<struct<before:int,words:array<string>>>"))
 
-def read_texts(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], least: int,
-               templates=TEMPLATES, contained: float = MIN_CONTAINED) -> DataFrame:
-    """For each row: its number of words, the places of each phrase, its notices, and its lines' template words.
 
-    Lines with fewer than ``least`` template words cannot match and are left out.
-    """
+def read_texts(docs: DataFrame, phrases: dict[str, str], templates=TEMPLATES, contained: float = MIN_CONTAINED) -> DataFrame:
+    """For each row: its number of words, the places of each phrase, and its blocks."""
     text = F.translate(F.coalesce(F.col("text"), F.lit("")), UPPER, UPPER.lower())
 
     def found(words: Column) -> Column:
@@ -149,42 +134,73 @@ def read_texts(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str],
             .otherwise(F.array().cast("array<int>"))
             for phrase in phrases for rare in [max(phrase.split(), key=len)]])
         return F.struct(F.size(words).cast("long").alias("n_words"), every.alias("places"),
-                        notices(words, templates, contained).alias("notices"))
+                        blocks(words, templates, contained).alias("blocks"))
+
+    return docs.select("doc_id", F.xxhash64("text").alias("content"), let(_words(text), found).alias("w")) \
+        .select("doc_id", "content", "w.*")
 
-    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(_strings(vocabulary), _words(line)))
-    return docs.select("doc_id", F.xxhash64("text").alias("content"), let(_words(text), found).alias("w"),
-                       F.filter(lines, lambda line: F.size(line) >= least).alias("lines")) \
-        .select("doc_id", "content", "w.n_words", "w.places", "w.notices", "lines")
+
+def _runs(words: Column, template: Column) -> Column:
+    """The notices of a template in a block: where each starts and ends, its label and its share of the template."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda k: F.array_contains(template["words"], F.get(words, k)))
+
+    def run(k: Column) -> Column:
+        here = F.slice(words, k + 1, template["longest"])
+        return let(F.array_intersect(template["words"], here), lambda shared: F.struct(
+            k.alias("start"), (k + F.array_max(F.transform(shared, lambda w: F.array_position(here, w)))).alias("end"),
+            F.size(shared).alias("shared"), (F.size(shared) / F.size(template["words"])).alias("score"),
+            template["label"].alias("label")))
+
+    return F.filter(F.transform(starts, run), lambda r: r["shared"] >= template["need"])
 
 
 def matching_templates(read: DataFrame, templates=TEMPLATES, contained: float = MIN_CONTAINED) -> DataFrame:
-    """(doc_id, content, label, score) for each line and template that match, from ``read_texts``."""
-    lines = read.select("doc_id", "content", F.posexplode("lines").alias("number", "line"))
+    """(doc_id, content, label, score, is_best) for every notice in the blocks of ``read_texts``.
+
+    Similar licences share most words, so one text can meet several templates. A
+    notice is not the best if another one that covers more than half of it contains
+    a larger share of its own template.
+    """
+    cut = read.select("doc_id", "content", F.posexplode("blocks").alias("number", "b")) \
+        .select("doc_id", "content", "number", "b.before", "b.words")
     # One row for each word of the templates, whatever the size of the corpus.
-    counts = {r["word"]: r["count"] for r in lines.select(F.explode("line").alias("word")).groupBy("word").count().collect()}
-    sets = [(label, sorted(set(text.split()), key=lambda w: (counts.get(w, 0), w))) for label, text in templates]
-    order = sorted({w for _, words in sets for w in words}, key=lambda w: (counts.get(w, 0), w))
-    prefixes = []
-    for label, words in sets:
-        need = math.ceil(contained * len(words) - 1e-9)
+    counts = {r["word"]: r["count"] for r in cut.select(F.explode(F.array_distinct("words")).alias("word"))
+              .groupBy("word").count().collect()}
+
+    def by_rarity(words) -> list[str]:
+        return sorted(set(words), key=lambda w: (counts.get(w, 0), w))
+
+    order = by_rarity(w for _, text in templates for w in text.split())
+    rarest, index = set(), []
+    for label, text in templates:
+        words, need = by_rarity(text.split()), _needed(text, contained)
+        template = F.struct(F.lit(label).alias("label"), _strings(words).alias("words"), F.lit(need).alias("need"),
+                            F.lit(_longest(text)).alias("longest"))
         for place, word in enumerate(words[:len(words) - need + 1]):
-            prefixes.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(place).alias("place"),
-                                     F.lit(need).alias("need"), _strings(words).alias("template")))
-    rare = [w for w in order if any(w in words[:len(words) - math.ceil(contained * len(words) - 1e-9) + 1]
-                                    for _, words in sets)]
-    index = read.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
-    sized = lines.select("doc_id", "content", "number", F.array_intersect(_strings(order), "line").alias("line")) \
-        .withColumn("word", F.explode(F.array_intersect(_strings(rare), F.col("line")))) \
-        .withColumn("at", F.array_position("line", F.col("word")) - 1)
-    left = F.least(F.size("line") - F.col("at"), F.size("template") - F.col("place"))
-    shared = F.size(F.array_intersect("line", "template"))
-    found = sized.join(F.broadcast(index), "word") \
-        .where((F.size("line") >= F.col("need")) & (left >= F.col("need"))) \
-        .where(shared >= F.col("need")) \
-        .groupBy("doc_id", "content", "number") \
-        .agg(F.collect_set(F.struct((shared / F.size("template")).alias("score"), "label")).alias("found"))
-    best = F.array_max("found")["score"]
-    return found.select("doc_id", "content", F.inline(F.filter("found", lambda f: f["score"] == best)))
+            rarest.add(word)
+            index.append(F.struct(F.lit(word).alias("word"), F.lit(place).alias("place"), template.alias("template")))
+    prefixes = read.sparkSession.range(1).select(F.inline(F.array(*index)))
+
+    need, size = F.col("template.need"), F.size("template.words")
+    left = F.least(F.size("ordered") - F.array_position("ordered", F.col("word")) + 1, size - F.col("place"))
+    shared = F.array_intersect("template.words", "ordered")
+    pairs = cut.withColumn("ordered", F.array_intersect(_strings(order), "words")) \
+        .withColumn("word", F.explode(F.array_intersect(_strings(by_rarity(rarest)), "ordered"))) \
+        .join(F.broadcast(prefixes), "word") \
+        .where((F.size("ordered") >= need) & (left >= need)) \
+        .where((F.size(shared) >= need) & (F.get(shared, F.lit(0)) == F.col("word")))
+    # A block has at most one notice for each of its words and each template.
+    found = pairs.withColumn("runs", _runs(F.col("words"), F.col("template"))).where(F.size("runs") > 0) \
+        .groupBy("doc_id", "content", "number", "before").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    step = max(_longest(text) for _, text in templates)
+
+    def beaten(r: Column) -> Column:
+        return F.exists("runs", lambda o: (o["score"] > r["score"]) & (
+            2 * (F.least(o["end"], r["end"]) - F.greatest(o["start"], r["start"])) > r["end"] - r["start"]))
+
+    own = F.filter("runs", lambda r: (r["start"] >= F.col("before")) & (r["start"] < F.col("before") + step))
+    return found.select("doc_id", "content", F.inline(F.transform(own, lambda r: F.struct(
+        r["label"].alias("label"), r["score"].alias("score"), (~beaten(r)).alias("is_best")))))
 
 
 def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templates=TEMPLATES,
@@ -192,17 +208,17 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     """The licences that each row of ``docs`` (doc_id, text) states.
 
     Returns the number of words and of phrases, the first and last word where a
-    phrase starts (null without one), the phrases' labels, all labels, and the
-    best share of a template or phrase that was found. A null text counts as
-    empty. Rows that repeat an id and a text get the same result each.
+    phrase starts (null without one), the phrases' labels, all labels, the
+    best share of a template or phrase that was found, and the labels of all templates
+    that some notice meets, even if it fits a similar licence better. A null text
+    counts as empty. Rows that repeat an id and a text get the same result each.
     """
     phrases = PHRASES if phrases is None else phrases
-    vocabulary = sorted({w for _, text in templates for w in text.split()})
-    least = min(_needed(text, contained) for _, text in templates)
-    read = staged(read_texts(docs, phrases, vocabulary, least, templates, contained), "licence-words")
+    read = staged(read_texts(docs, phrases, templates, contained), "licence-words")
     matched = matching_templates(read, templates, contained).groupBy("doc_id", "content") \
-        .agg(F.collect_set("label").alias("matched"), F.max("score").alias("best")) \
-        .select(F.col("doc_id").alias("id"), F.col("content").alias("of"), "matched", "best")
+        .agg(F.collect_set(F.when(F.col("is_best"), F.col("label"))).alias("matched"), F.collect_set("label").alias("similar"),
+             F.max("score").alias("best")) \
+        .select(F.col("doc_id").alias("id"), F.col("content").alias("of"), "matched", "similar", "best")
     starts = F.flatten("places")
     stated = F.array_compact(F.array(*[F.when(F.size(F.col("places")[k]) > 0, label)
                                        for k, label in enumerate(phrases.values())]))
@@ -211,13 +227,13 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    return read.drop("lines").join(matched, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("content").eqNullSafe(F.col("of")), "left") \
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("content").eqNullSafe(F.col("of"))
+    return read.drop("blocks").join(matched, same, "left") \
         .select("doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
                 F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
-                joined(stated).alias("base_labels"),
-                joined(F.concat(stated, F.coalesce("matched", none), F.col("notices.label"))).alias("labels"),
-                F.when(F.size(starts) > 0, 1.0).otherwise(
-                    F.greatest(F.coalesce("best", F.lit(0.0)), F.array_max("notices.score"))).alias("score"))
+                joined(stated).alias("base_labels"), joined(F.concat(stated, F.coalesce("matched", none))).alias("labels"),
+                F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
+                joined(F.coalesce("similar", none)).alias("similar_labels"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,49 @@ def test_licence_notices_may_be_wrapped(spark):
     assert {r.doc_id: r.labels for r in got} == {i: list(texts)[i % len(texts)] for i, _ in rows}
 
 
+def brute_notices(text: str) -> tuple[set, set]:
+    """Labels of all notices, and of those that no better one covers by more than half."""
+    words, runs = re.findall("[a-z0-9]+", text.lower()), []
+    for label, template in licenses.TEMPLATES:
+        wanted = set(template.split())
+        longest = len(template.split()) + max(2, len(template.split()) // 2)
+        for k in range(len(words)):
+            run = words[k:k + longest]
+            shared = wanted & set(run)
+            if words[k] in wanted and 100 * len(shared) >= 85 * len(wanted):
+                runs.append((k, k + 1 + max(run.index(w) for w in shared), len(shared) / len(wanted), label))
+    best = [r for r in runs if not any(
+        o[2] > r[2] and 2 * (min(o[1], r[1]) - max(o[0], r[0])) > r[1] - r[0] for o in runs)]
+    return {r[3] for r in runs}, {r[3] for r in best}
+
+
+def test_licence_notices_equal_brute_force(spark):
+    rnd = random.Random(12)
+    common = sorted({w for _, text in licenses.TEMPLATES for w in text.split()})
+    texts = []
+    for _ in range(150):  # made-up texts of notices with words left out, put in or swapped
+        words = []
+        for _ in range(rnd.randrange(1, 6)):
+            notice = rnd.choice(licenses.TEMPLATES)[1].split()
+            for _ in range(rnd.randrange(4)):
+                notice[rnd.randrange(len(notice))] = rnd.choice(common + ["x", "y z", "q\n"])
+            words += notice + rnd.choices(common + WORDS, k=rnd.randrange(40))
+        texts.append(" ".join(words))
+    got = licenses.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), phrases={
+        "no such phrase": "none"}).collect()
+    for row in got:
+        similar, best = brute_notices(texts[row.doc_id])
+        assert (row.similar_labels, row.labels) == (",".join(sorted(similar)), ",".join(sorted(best))), texts[row.doc_id]
+
+
+def test_licence_words_must_stand_close_together(spark):
+    far = "He licensed songs under a name that the people at MIT had never seen on a license"
+    texts = {far: "", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3", "Distributed under the BSD 3-Clause License": "bsd",
+             "# SPDX-License-Identifier: BSD-2-Clause": "bsd", "// SPDX-License-Identifier: MIT\nint main": "mit"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licences(rows).collect()} == dict(enumerate(texts.values()))
+
+
 def test_quality_measures_equal_brute_force(spark):
     rnd = random.Random(8)
     texts = [None, "", "\n\n", "a b\na b\n c", " ".join("abcdefgh" * 3), "x " * 40]
