@@ -2,15 +2,17 @@
 
 A page is read into a tree: end tags that authors may leave out are implied, and
 unclosed elements end with their parent. Elements that are never shown, or are
-hidden by an attribute or style, are left out. All other text is kept: blocks
-start on new lines, paragraphs are set apart, list items have their mark, and
-the cells of a table are aligned in columns.
+hidden by an attribute, a style or a rule of the page's own style sheets, are left
+out. All other text is kept: blocks start on new lines, paragraphs are set
+apart, list items have their mark, and the cells of a table are aligned in
+columns, also where cells span several columns or rows.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import pandas as pd
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from lens.llm.common import read_table
 
 TOKEN = re.compile(r"""(?xs) <!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z) |
-    <(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)> | [^<]+ | <""")
-ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+    <(/?)([a-zA-Z][^\s/<>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z) | [^<]+ | <""")
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -46,31 +48,70 @@ IMPLIED_ENDS = {
 IMPLIED_ENDS = {tag: (set(ends.split()), set(scope.split())) for tag, (ends, scope) in IMPLIED_ENDS.items()}
 #: These also end an open paragraph.
 ENDS_PARAGRAPH = BLOCKS - {"body", "html"}
-HIDDEN_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+NOT_DISPLAYED = re.compile(r"(?i)(?<![\w-])display\s*:\s*none")
+VISIBILITY = re.compile(r"(?i)(?<![\w-])visibility\s*:\s*(hidden|collapse|visible)")
+STYLE_SHEET = re.compile(r"(?is)<style([^>]*)>(.*?)(?:</style|\Z)")
+#: Comments, and rules that only hold for some media or devices.
+NOT_ALWAYS = re.compile(r"(?s)/\*.*?(?:\*/|\Z)|@[^{};]*(?:;|\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})")
+RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+#: An element's name, classes and id, without any relation to other elements.
+SELECTOR = re.compile(r"([a-zA-Z][\w-]*|\*)?((?:[.#][\w-]+)*)")
 PRE_SPACE = "\x00"
-#: Tables in more tables than this are laid out as plain blocks.
-DEEPEST_TABLE = 20
+#: Columns are padded up to this width; in wider ones the spaces would outgrow the text.
+WIDEST_COLUMN = 1000
+#: The most columns and rows that a cell may span, as HTML defines it.
+MOST_SPANNED = {"colspan": 1000, "rowspan": 65534}
+
+
+def style_rules(page: str) -> list[tuple[str, set[str], str]]:
+    """Rules of the page's style sheets that hide or show elements: element name, classes and id, and what they say.
+
+    Only selectors of a single element are read; others don't apply here.
+    """
+    rules = []
+    for attributes, sheet in STYLE_SHEET.findall(page):
+        if re.search(r"(?i)media\s*=\s*[\"']?\s*(?!all|screen)\w", attributes):
+            continue
+        for selectors, style in RULE.findall(NOT_ALWAYS.sub(" ", sheet)):
+            if NOT_DISPLAYED.search(style) or VISIBILITY.search(style):
+                for selector in selectors.split(","):
+                    if (match := SELECTOR.fullmatch(selector.strip())) and match[0]:
+                        rules.append(((match[1] or "*").lower(), set(re.findall(r"[.#][\w-]+", match[2])), style))
+    return rules
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "visible", "start", "colspan", "rowspan", "children", "lines")
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.children = tag, []
-        self.hidden, self.start = tag in UNSHOWN, 1
+    def __init__(self, tag: str, attributes: str = "", visible: bool = True, rules=()):
+        self.tag, self.children, self.lines = tag, [], []
+        self.hidden, self.visible, self.start = tag in UNSHOWN, visible, 1
+        self.colspan = self.rowspan = 1
+        styles, names = [], set()
         if attributes.strip(" /"):
             for name, value in ATTRIBUTE.findall(attributes):
                 name, value = name.lower(), value.strip("\"'")
-                if name == "hidden" or name == "style" and HIDDEN_STYLE.search(value) \
-                        or name == "type" and tag == "input" and value.lower() == "hidden":
+                if name == "hidden" or name == "type" and tag == "input" and value.lower() == "hidden":
                     self.hidden = True
-                elif name == "start" and value.isdecimal():
-                    self.start = int(value[:9])
+                elif name == "style":
+                    styles.append(value)
+                elif name == "class":
+                    names.update("." + part for part in value.split())
+                elif name == "id":
+                    names.add("#" + value)
+                elif name == "start" and re.fullmatch(r"-?[0-9]{1,18}", value):
+                    self.start = int(value)
+                elif name in MOST_SPANNED and re.fullmatch("[0-9]{1,9}", value):
+                    setattr(self, name, min(max(int(value), 1), MOST_SPANNED[name]))
+        for style in [style for of, wanted, style in rules if of in ("*", tag) and wanted <= names] + styles:
+            self.hidden |= bool(NOT_DISPLAYED.search(style))
+            if match := VISIBILITY.search(style):
+                self.visible = match[1].lower() == "visible"
 
 
 def parse(page: str) -> Node:
     """The tree of a page; any text is accepted."""
-    root = Node("html")
+    root, rules = Node("html"), style_rules(page)
     stack, at = [root], 0
     opened: Counter[str] = Counter()  # tags on the stack, so that deep pages are only searched for what is there
 
@@ -85,12 +126,13 @@ def parse(page: str) -> Node:
     while match := TOKEN.match(page, at):
         at = match.end()
         closing, tag, attributes = match.groups()
-        if tag is None:
+        if tag is None or match[0][-1] != ">":  # what looks like a tag but never ends is text
             if not match[0].startswith(("<!", "<?")):
                 text = html.unescape(match[0])
                 if text.strip(" \t\n\r\f"):
                     end_head()
-                stack[-1].children.append(text)
+                if stack[-1].visible:
+                    stack[-1].children.append(text)
             continue
         tag = tag.lower()
         if closing:
@@ -113,11 +155,12 @@ def parse(page: str) -> Node:
                 break
         if tag == "html":
             continue
-        node = Node(tag, attributes)
+        node = Node(tag, attributes, stack[-1].visible, rules)
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(f"(?i)</{tag}[^>]*>").search(page, at)
-            node.children.append(html.unescape(page[at:end.start() if end else len(page)]))
+            if node.visible:
+                node.children.append(html.unescape(page[at:end.start() if end else len(page)]))
             at = end.end() if end else len(page)
         elif tag not in VOID:
             stack.append(node)
@@ -176,25 +219,56 @@ def _wrapped(text: str) -> Node:
     return node
 
 
-def _table(table: Node, depth: int) -> list[str]:
-    cells = [[_layout(cell, depth) for cell in row] for row in _rows(table)]
-    widths: list[int] = []
-    for row in cells:
-        for column, cell in enumerate(row if len(row) > 1 else ()):
-            widths += [0] * (column + 1 - len(widths))
-            widths[column] = max([widths[column], *map(len, cell)])
+def _table(table: Node) -> list[str]:
+    """The lines of a table whose inner tables have theirs."""
+    rows, taken = [], {}  # columns that cells of earlier rows still take, with the number of rows left
+    for row in _rows(table):
+        column, placed = 0, []
+        for cell in row:
+            while taken.get(column, 0):
+                column += 1
+            placed.append((column, column + cell.colspan, _layout(cell)))
+            for spanned in range(column, column + cell.colspan) if cell.rowspan > 1 else ():
+                taken[spanned] = cell.rowspan
+            column += cell.colspan
+        taken = {spanned: left - 1 for spanned, left in taken.items() if left > 1}
+        rows.append(placed)
+    # A cell alone in its row, from the first column on, pushes nothing aside.
+    aligned = [cell for row in rows if len(row) > 1 or row and row[0][0] for cell in row]
+    begins = sorted({column for column, _, _ in aligned})
+    offsets = dict.fromkeys(begins, 0)
+    ending: dict[int, list[tuple[int, int]]] = {}
+    for column, end, lines in aligned:
+        after = bisect_left(begins, end)
+        if after < len(begins):
+            ending.setdefault(begins[after], []).append((column, min(max(map(len, lines), default=0), WIDEST_COLUMN)))
+    for before, column in zip(begins, begins[1:]):
+        offsets[column] = max([offsets[before], *(offsets[begun] + width + 2 for begun, width in ending.get(column, ()))])
     lines = []
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            parts = [(cell[k] if k < len(cell) else "") for cell in row]
-            # Very wide columns are not padded, which would only add spaces.
-            lines.append("  ".join(part.ljust(min(width, 80)) for part, width in zip(parts, widths)).rstrip()
-                         if len(parts) > 1 else "".join(parts))
+    for row in rows:
+        for k in range(max((len(cell) for _, _, cell in row), default=0)):
+            line = ""
+            for column, _, cell in row:
+                if k < len(cell) and cell[k]:
+                    line = (line + "  " if line else "").ljust(offsets.get(column, 0)) + cell[k]
+            lines.append(line)
     return lines
 
 
-def _layout(top: Node, depth: int = 0) -> list[str]:
-    """The lines of a node's content, which lies in ``depth`` tables."""
+def _lay_out_tables(root: Node) -> None:
+    """Give every shown table its lines, inner tables first, however deep they lie."""
+    tables, work = [], [root]
+    while work:
+        node = work.pop()
+        if node.tag == "table":
+            tables.append(node)
+        work += [child for child in node.children if isinstance(child, Node) and not child.hidden]
+    for table in reversed(tables):
+        table.lines = _table(table)
+
+
+def _layout(top: Node) -> list[str]:
+    """The lines of a node's content; tables in it have theirs."""
     out = _Lines()
     work = [iter([*top.children])]
     ends: list[Node | None] = [None]
@@ -221,10 +295,10 @@ def _layout(top: Node, depth: int = 0) -> list[str]:
             continue
         elif node.tag == "br":
             out.end_line()
-        elif node.tag == "table" and depth < DEEPEST_TABLE:
+        elif node.tag == "table":
             out.end_line()
             out.gap = True
-            out.block(_table(node, depth + 1))
+            out.block(node.lines)
             out.gap = True
         else:
             if node.tag in BLOCKS:
@@ -234,10 +308,10 @@ def _layout(top: Node, depth: int = 0) -> list[str]:
             if node.tag in ("ul", "ol", "menu"):
                 number = node.start
                 for child in node.children:
-                    if isinstance(child, Node) and child.tag == "li":
+                    if isinstance(child, Node) and child.tag == "li" and not child.hidden and child.visible:
                         child.children.insert(0, f"{number}. " if node.tag == "ol" else "- ")
                         number += 1
-            elif node.tag in ("td", "th"):
+            elif node.tag in ("td", "th", "option"):
                 out.words.append(" ")
             work.append(iter(node.children))
             ends.append(node)
@@ -247,7 +321,9 @@ def _layout(top: Node, depth: int = 0) -> list[str]:
 
 def render(page: str) -> str:
     """The visible text of a page."""
-    return "\n".join(_layout(parse(page)))
+    root = parse(page)
+    _lay_out_tables(root)
+    return "\n".join(_layout(root))
 
 
 def visible_text(page: Column) -> Column:
