@@ -9,6 +9,8 @@ No pass returns more than about k bins or rows of a query for each block.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from lens.llm.common import read_table, staged
 
 BLOCK = 1024
+#: Pairs of blocks that one task compares in a pass, at most on average.
+PAIRS_PER_CELL = 4096
 BINS = 512
 _BLOCK_TYPE = "block long, ids array<long>, width int, matrix binary, largest double"
 
@@ -60,6 +64,19 @@ def _own(row, scores: np.ndarray) -> np.ndarray:
     return np.equal.outer(np.asarray(row.q_ids), np.asarray(row.ids))
 
 
+def grid(n_queries: int, n_blocks: int, tasks: int) -> tuple[int, int]:
+    """Rows and columns of the grid on which blocks meet.
+
+    Query blocks are dealt over the rows and candidate blocks over the columns, and each
+    cell compares those of its row and column. So a query block is copied once
+    for each column and a candidate block once for each row, which is least when
+    rows and columns are as many to one another as the blocks they hold.
+    """
+    cells = max(tasks, math.ceil(n_queries * n_blocks / PAIRS_PER_CELL))
+    rows = min(n_queries, max(1, round(math.sqrt(cells * n_queries / n_blocks))))
+    return rows, math.ceil(cells / rows)
+
+
 def search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The k highest inner products of each query with all other vectors.
 
@@ -74,13 +91,11 @@ def search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     queries = packed(vectors.where(is_query))
     spark = vectors.sparkSession
     out = "query_id long, rank int, vec_id long, score long"
-    largest = candidates.agg(F.max("largest")).first()[0]
-    parts = queries.count()
-    if not parts:
+    largest, n_blocks = candidates.agg(F.max("largest"), F.count(F.lit(1))).first()
+    n_queries = queries.count()
+    if not n_queries:
         return spark.createDataFrame([], out)
-    # Query blocks are dealt into as many parts as there are, and each candidate block goes to every part.
-    # Copies of the query blocks spread the pairs of a part over the cluster.
-    salts = 4 * spark.sparkContext.defaultParallelism
+    parts, salts = grid(n_queries, n_blocks, 4 * spark.sparkContext.defaultParallelism)
     queries = queries.select(F.pmod(F.xxhash64("block"), F.lit(parts)).alias("part"), F.col("block").alias("q_block"),
                              F.col("ids").alias("q_ids"), "width", F.col("matrix").alias("q_matrix"),
                              F.col("largest").alias("q_largest"))

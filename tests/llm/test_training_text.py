@@ -108,7 +108,10 @@ def test_components_of_a_long_chain(spark):
     assert len(got) == 301 and {r.component for r in got} == {0}
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block, pairs", [(1024, 4096), (7, 3)])
+def test_top_k_equals_brute_force(spark, monkeypatch, block, pairs):
+    monkeypatch.setattr(top_k, "BLOCK", block)
+    monkeypatch.setattr(top_k, "PAIRS_PER_CELL", pairs)
     rnd = np.random.default_rng(3)
     rows = [(i, rnd.integers(-3, 4, 6).astype(float).tolist()) for i in range(200)] + [(900, None), (901, [1.0, None, 2.0, 3.0, 4.0, 5.0])]
     vectors = spark.createDataFrame(rows, "id long, v array<double>")
@@ -124,6 +127,13 @@ def test_top_k_equals_brute_force(spark):
     assert top_k.search(scaled.limit(0), F.col("id") % 20 == 0, 7).count() == 0
 
 
+def test_grid_copies_blocks_rarely():
+    for n_queries, n_blocks, tasks in ((1, 1, 8), (3, 50, 32), (50_000, 1_000_000, 16_000)):
+        rows, columns = top_k.grid(n_queries, n_blocks, tasks)
+        assert rows <= n_queries and rows * columns >= max(tasks, n_queries * n_blocks / top_k.PAIRS_PER_CELL)
+    assert rows * n_blocks < n_queries * n_blocks / 50
+
+
 def test_sentence_pieces_equal_the_library():
     library = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.DEFAULT_MODEL)
