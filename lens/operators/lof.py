@@ -6,135 +6,167 @@ No row pairs are enumerated. The steps are:
    group becomes one row); a vector with weight w has w - 1 copies of itself
    at distance 0 among its neighbours. LOF only depends on the vector, so the
    result per row is exact.
-2. Pivots are drawn by hash order (one per ``cell_size`` vectors, so dense
-   regions get more pivots) and each vector joins the cell of its nearest
-   pivot (Voronoi partitioning; pivots are broadcast).
-3. Inside each cell a first k-NN pass gives every member r candidate
-   neighbours and an upper bound u(r) of its k-distance.
-4. Every point of another cell c lies beyond the bisector hyperplane between
-   r's pivot and p_c, at distance h(r, c) = (d(r, p_c)² − d(r, p_own)²) /
-   (2·d(p_own, p_c)) or more. Only when h(r, c) < u(r) can cell c hold a
-   closer point, so only then does r visit cell c (the query travels, the
-   data stays). Most vectors lie well inside their cell and visit nothing.
-5. Visitors of a busy cell are split into buckets of about one cell's size,
-   so no group grows beyond two cells' worth of vectors. Candidates from home
-   and visited cells are merged per vector with a window ordered by distance
-   (weights summed up to k), which is exact.
-6. k-distance, reach distance, local reachability density and the factor
-   are joins and aggregates over the (vector, neighbour) rows.
+2. Space is cut into regions of about ``cell_size`` vectors at medians of a
+   bounded sample. The sample only balances the regions.
+3. Each region is one group. There a vector's k nearest neighbours within the
+   region give an upper bound of its k-distance. Small boxes of near vectors
+   keep this search far from comparing all pairs.
+4. A vector visits another region only where the box around that region's
+   vectors is nearer than its bound, and brings back only the neighbours
+   within the bound. Most vectors visit few regions or none.
+5. Each region merges what its vectors brought back with their neighbours at
+   home. Neighbours are kept as one row per vector and region they lie in, so
+   their k-distances and densities are looked up region by region, and only
+   sums return to the vector.
 
 Definitions: reach(a, b) = max(k_dist(b), d(a, b)); lrd(a) = 1 / (mean reach
 over a's k neighbours + 1e-10); lof(a) = mean lrd of a's neighbours / lrd(a).
-Ties at the k-th distance are broken arbitrarily.
+Ties at the k-th distance are broken arbitrarily. Vectors with missing or
+infinite values have no neighbours and get the factor 1.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lens.sources.sinks import spread, write_parquet
 
-#: Distance matrix entries one task holds at a time (members × candidates).
-BLOCK_ENTRIES = 1 << 22
-PIVOT_CHUNK = 4096
+#: Most vectors of a region, which one task holds at a time.
+REGION_VECTORS = 100_000
+#: Vectors per box within a region.
+BOX_VECTORS = 256
+#: Vectors of the sample that places the cuts, per region and in all.
+SAMPLE_PER_REGION, SAMPLE_VECTORS = 500, 50_000
 
 
-def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    out = np.empty((len(x), len(pivots)))
-    for s in range(0, len(pivots), PIVOT_CHUNK):
-        p = pivots[s:s + PIVOT_CHUNK]
-        d2 = (x * x).sum(1)[:, None] - 2 * x @ p.T + (p * p).sum(1)[None, :]
-        out[:, s:s + PIVOT_CHUNK] = np.sqrt(np.maximum(d2, 0.0))
-    return out
+def _cuts(x: np.ndarray, size: int, leaves: Iterator[int]):
+    """Halve the vectors until at most ``size`` are left: (dimension, value, lower part, upper part) or a number."""
+    if len(x) > size:
+        middle = np.median(x, axis=0)
+        dim = int(np.argmax(np.abs(x - middle).mean(axis=0)))
+        column = x[:, dim]
+        value = np.partition(column, len(x) // 2)[len(x) // 2]
+        if value == column.min() and value < column.max():
+            value = column[column > value].min()
+        low = column < value
+        if low.any():
+            return dim, value, _cuts(x[low], size, leaves), _cuts(x[~low], size, leaves)
+    return next(leaves)
 
 
-def _row_chunks(n_rows: int, n_pivots: int):
-    """Row slices whose distance block to all pivots stays within BLOCK_ENTRIES."""
-    step = max(1, BLOCK_ENTRIES // max(n_pivots, 1))
-    for s in range(0, n_rows, step):
-        yield slice(s, min(n_rows, s + step))
+def _places(x: np.ndarray, cuts) -> np.ndarray:
+    """The number of the part that each vector falls in."""
+    out = np.empty(len(x), dtype=np.int32)
+    todo = [(cuts, np.arange(len(x)))]
+    while todo:
+        part, rows = todo.pop()
+        if isinstance(part, int):
+            out[rows] = part
+        else:
+            dim, value, lower, upper = part
+            low = x[rows, dim] < value
+            todo += [(lower, rows[low]), (upper, rows[~low])]
+    return out
 
 
-def _nearest_pivot(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    out = np.empty(len(x), dtype=np.int32)
-    for rows in _row_chunks(len(x), len(pivots)):
-        out[rows] = np.argmin(_pivot_distances(x[rows], pivots), axis=1)
+def _box_gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Squared distances between each box (or point, where low is high) and each of the other boxes."""
+    out = np.zeros((len(low), len(lows)))
+    for j in range(low.shape[1]):
+        gap = np.maximum(lows[:, j] - high[:, j, None], low[:, j, None] - highs[:, j])
+        out += np.square(np.maximum(gap, 0.0))
     return out
 
 
-def _visit_targets(x: np.ndarray, own: np.ndarray, u: np.ndarray, pivots: np.ndarray):
-    """(row, cell) pairs where the bisector bound lets cell hold a nearer point than u."""
-    rows_out, cells_out = [], []
-    for c0 in np.unique(own):
-        idx = np.flatnonzero(own == c0)
-        gap = _pivot_distances(pivots[c0:c0 + 1], pivots)[0]
-        gap[c0] = np.inf
-        for part in _row_chunks(len(idx), len(pivots)):
-            r = idx[part]
-            d = _pivot_distances(x[r], pivots)
-            own_d = d[:, c0]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                h = (d * d - (own_d * own_d)[:, None]) / (2.0 * gap[None, :])
-            go = h < u[r][:, None]
-            go[:, c0] = False
-            a, b = np.nonzero(go)
-            rows_out.append(r[a])
-            cells_out.append(b)
-    if not rows_out:
-        return np.array([], dtype=np.int64), np.array([], dtype=np.int32)
-    return np.concatenate(rows_out), np.concatenate(cells_out).astype(np.int32)
-
-
-def _knn(members: pd.DataFrame, cands: pd.DataFrame, k: int):
-    """For each member: (vid, nb_vid, dist, weight) rows of its k nearest (weighted).
-
-    A vector of weight w has w - 1 copies of itself at distance 0; the other
-    candidates are taken nearest first until the weights add up to k (the last
-    one partly). Vectorised per chunk of members.
-    """
-    mx = np.array(members["z"].tolist(), dtype=float)
-    cx = np.array(cands["z"].tolist(), dtype=float)
-    m_vid = members["vid"].to_numpy().astype(np.int64)
-    m_w = members["w"].to_numpy().astype(np.int64)
-    c_vid = cands["vid"].to_numpy().astype(np.int64)
-    c_w = cands["w"].to_numpy().astype(np.int64)
-    c_sq = (cx * cx).sum(1)
-    parts = []
-    chunk = max(1, BLOCK_ENTRIES // max(len(cx), 1))
-    for s in range(0, len(mx), chunk):
-        a, vid, w = mx[s:s + chunk], m_vid[s:s + chunk], m_w[s:s + chunk]
-        d = np.sqrt(np.maximum((a * a).sum(1)[:, None] - 2 * a @ cx.T + c_sq[None, :], 0.0))
-        d[vid[:, None] == c_vid[None, :]] = np.inf
-        own = np.minimum(w - 1, k)
-        m = min(k, d.shape[1])
-        idx = np.argpartition(d, m - 1, axis=1)[:, :m] if m < d.shape[1] else \
-            np.tile(np.arange(d.shape[1]), (len(a), 1))
-        rows = np.arange(len(a))[:, None]
-        order = np.argsort(d[rows, idx], axis=1, kind="stable")
-        idx = idx[rows, order]
-        dist = d[rows, idx]
-        wt = np.where(np.isfinite(dist), c_w[idx], 0)
-        need = (k - own)[:, None]
-        before = np.cumsum(wt, axis=1) - wt
-        take = np.clip(need - before, 0, wt)
-        keep = take > 0
-        parts.append(pd.DataFrame({"vid": np.repeat(vid, keep.sum(1)), "nb": c_vid[idx][keep],
-                                   "dist": dist[keep], "wt": take[keep]}))
-        self_rows = own > 0
-        parts.append(pd.DataFrame({"vid": vid[self_rows], "nb": vid[self_rows],
-                                   "dist": np.zeros(self_rows.sum()), "wt": own[self_rows]}))
-    if not parts:
-        return pd.DataFrame({"vid": np.array([], np.int64), "nb": np.array([], np.int64),
-                             "dist": np.array([], float), "wt": np.array([], np.int64)})
-    return pd.concat(parts, ignore_index=True)
-
-
-NEIGHBOUR_SCHEMA = "vid long, nb long, dist double, wt long"
+def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * a).sum(1)[:, None] + (b * b).sum(1) - 2.0 * (a @ b.T)
+
+
+class _Region:
+    """The vectors of one region, sorted into boxes."""
+
+    def __init__(self, x: np.ndarray, box_vectors: int = BOX_VECTORS):
+        self.cuts = _cuts(x, box_vectors, iter(range(len(x) + 1)))
+        box = _places(x, self.cuts)
+        self.order = np.argsort(box, kind="stable")
+        self.x = x[self.order]
+        self.starts = np.flatnonzero(np.diff(box[self.order], prepend=-1))
+        self.ends = np.append(self.starts[1:], len(x))
+        self.low = np.minimum.reduceat(self.x, self.starts, axis=0)
+        self.high = np.maximum.reduceat(self.x, self.starts, axis=0)
+
+    def bounds(self, k: int, boxes: int = 8) -> np.ndarray:
+        """An upper bound of each vector's distance to its k-th other vector, from the boxes around it."""
+        out = np.full(len(self.x), np.inf)
+        centres = (self.low + self.high) / 2
+        for s, e in zip(self.starts, self.ends):
+            own = self.x[s:e]
+            apart = _squared(own.mean(axis=0)[None, :], centres)[0]
+            near = np.argsort(apart)[:boxes]
+            around = np.concatenate([own, *[self.x[self.starts[b]:self.ends[b]] for b in near if self.starts[b] != s]])
+            if len(around) > k:
+                found = np.partition(_squared(own, around), k, axis=1)[:, k]
+                slack = 1e-12 * np.square(around).sum(1).max()
+                out[s:e] = np.sqrt(np.maximum(found, 0.0) + slack)
+        result = np.empty_like(out)
+        result[self.order] = out
+        return result
+
+    def within(self, q: np.ndarray, bound: np.ndarray):
+        """(row of q, row of the region, distance) of all pairs no further apart than the former's bound."""
+        place = _places(q, self.cuts)
+        order = np.argsort(place, kind="stable")
+        starts = np.flatnonzero(np.diff(place[order], prepend=-1))
+        for group in np.split(order, starts[1:]) if len(q) else ():
+            for s in range(0, len(group), 2 * BOX_VECTORS):
+                yield self._group_within(group[s:s + 2 * BOX_VECTORS], q, bound)
+
+    def _group_within(self, rows: np.ndarray, q: np.ndarray, bound: np.ndarray):
+        a, limit = q[rows], np.square(bound[rows]) * (1 + 1e-9)
+        around = _box_gaps(a.min(axis=0)[None, :], a.max(axis=0)[None, :], self.low, self.high)[0]
+        boxes = np.flatnonzero(around <= limit.max())
+        reached = _box_gaps(a, a, self.low[boxes], self.high[boxes]) <= limit[:, None]
+        from_rows, to_rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in np.flatnonzero(reached.any(axis=0)):
+            some = np.flatnonzero(reached[:, i])
+            s, e = self.starts[boxes[i]], self.ends[boxes[i]]
+            b = self.x[s:e]
+            slack = 1e-12 * (np.square(a[some]).sum(1) + np.square(b).sum(1).max())
+            r, c = np.nonzero(_squared(a[some], b) <= (limit[some] + slack)[:, None])
+            from_rows.append(some[r])
+            to_rows.append(c + s)
+        r, c = np.concatenate(from_rows), np.concatenate(to_rows)
+        distance = np.sqrt(np.square(a[r] - self.x[c]).sum(axis=1))
+        keep = distance <= bound[rows][r] * (1 + 1e-9)
+        return rows[r[keep]], self.order[c[keep]], distance[keep]
+
+
+def _nearest(k: int, row: np.ndarray, distance: np.ndarray, weight: np.ndarray):
+    """Positions of each row's nearest neighbours, in order, and how much of their weights makes up ``k``."""
+    order = np.lexsort((distance, row))
+    order = order[weight[order] > 0]
+    r, w = row[order], weight[order]
+    before = np.cumsum(w) - w
+    first = np.flatnonzero(np.diff(r, prepend=-1))
+    before -= np.repeat(before[first], np.diff(np.append(first, len(r))))
+    take = np.clip(k - before, 0, w)
+    return order[take > 0], take[take > 0]
+
+
+def _matrix(table: pa.Table, column: str = "z") -> np.ndarray:
+    values = pa.concat_arrays(table[column].chunks)
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def _home_pairs(region: _Region, x: np.ndarray, bound: np.ndarray, w: np.ndarray):
+    """Neighbours within the region; a vector's own copies are neighbours too, itself is not."""
+    for row, other, distance in region.within(x, bound):
+        yield row, other, distance, w[other] - (row == other)
 
 
 def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int = 20,
@@ -143,98 +175,133 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
 
     ``work_dir`` is a folder under the shared checkpoint folder where the
     weighted vectors and the neighbour table are staged. ``cell_size`` (vectors
-    per pivot) defaults to max(2048, √n): assigning n vectors to n / cell
-    pivots and searching each cell then both cost about n·√n distances.
+    per region) defaults to a few regions per core, at most REGION_VECTORS.
     """
     spark: SparkSession = df.sparkSession
-    vec_path, nb_path = f"{work_dir}/vectors", f"{work_dir}/neighbours"
-    vectors = (df.groupBy(F.col(vec_col).alias("z")).agg(F.count(F.lit(1)).alias("w"))
-               .withColumn("vid", F.monotonically_increasing_id()))
-    write_parquet(vectors, vec_path)
-    vectors = spread(spark.read.parquet(vec_path))
+
+    def staged(name: str, part: DataFrame) -> DataFrame:
+        write_parquet(part, f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
+    finite = F.forall(vec_col, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
+    vectors = spread(staged("vectors", df.where(finite).groupBy(F.col(vec_col).alias("z"))
+                            .agg(F.count(F.lit(1)).alias("w")).withColumn("vid", F.monotonically_increasing_id())))
     n_vec = vectors.count()
     if cell_size is None:
-        cell_size = max(2048, math.isqrt(n_vec))
-    n_piv = max(1, math.ceil(n_vec / cell_size))
-    pivots = np.array(
-        [r["z"] for r in vectors.orderBy(F.xxhash64("vid", F.lit(seed)), "vid")
-         .limit(n_piv).select("z").collect()], dtype=float)
-    bc_piv = spark.sparkContext.broadcast(pivots)
-
-    def assign(batches):
-        piv = bc_piv.value
-        for pdf in batches:
-            x = np.array(pdf["z"].tolist(), dtype=float)
-            yield pdf.assign(cell=_nearest_pivot(x, piv))
-
-    schema_cells = "z array<double>, w long, vid long, cell int"
-    write_parquet(vectors.select("z", "w", "vid").mapInPandas(assign, schema_cells),
-                  f"{work_dir}/cells")
-    cells = spark.read.parquet(f"{work_dir}/cells")
-
-    def home(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _knn(pdf, pdf, k)
-
-    home_path, visit_path = f"{work_dir}/home", f"{work_dir}/visits"
-    write_parquet(cells.groupBy("cell").applyInPandas(home, NEIGHBOUR_SCHEMA), home_path)
-    home_nb = spark.read.parquet(home_path)
-    bound = home_nb.groupBy("vid").agg(F.max("dist").alias("u"), F.sum("wt").alias("got"))
-    def visits(batches):
-        piv = bc_piv.value
-        for pdf in batches:
-            x = np.array(pdf["z"].tolist(), dtype=float)
-            own = pdf["cell"].to_numpy()
-            u = np.where(pdf["got"].to_numpy() < k, np.inf, pdf["u"].to_numpy())
-            r, target = _visit_targets(x, own, u, piv)
-            yield pd.DataFrame({"z": pdf["z"].iloc[r].to_numpy(), "w": pdf["w"].iloc[r].to_numpy(),
-                                "vid": pdf["vid"].iloc[r].to_numpy(), "cell": target})
-
-    with_bound = cells.join(bound, "vid", "left").fillna({"got": 0})
-    write_parquet(with_bound.select("z", "w", "vid", "cell", "u", "got").mapInPandas(
-        visits, schema_cells), f"{work_dir}/travellers")
-    travellers = spark.read.parquet(f"{work_dir}/travellers")
-    # A cell visited by many vectors gets its visitors split into buckets of
-    # about one cell's size; its members are copied to each bucket. The bucket
-    # table has at most one row per pivot.
-    per_cell = travellers.groupBy("cell").agg(F.count(F.lit(1)).alias("visitors")).collect()
-    buckets = spark.createDataFrame(
-        [(r["cell"], max(1, math.ceil(r["visitors"] / cell_size))) for r in per_cell],
-        "cell int, buckets int")
-    members = (cells.join(F.broadcast(buckets), "cell", "left")
-               .withColumn("bucket", F.explode(F.sequence(
-                   F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)))
-               .drop("buckets").withColumn("member", F.lit(True)))
-    visitors = (travellers.join(F.broadcast(buckets), "cell")
-                .withColumn("bucket", F.pmod(F.xxhash64("vid"), F.col("buckets")).cast("int"))
-                .drop("buckets").withColumn("member", F.lit(False)))
-    tagged = members.unionByName(visitors)
-
-    def visit(pdf: pd.DataFrame) -> pd.DataFrame:
-        members, queries = pdf[pdf["member"]], pdf[~pdf["member"]]
-        if queries.empty or members.empty:
-            return pd.DataFrame({"vid": [], "nb": [], "dist": [], "wt": []}).astype(
-                {"vid": np.int64, "nb": np.int64, "dist": float, "wt": np.int64})
-        return _knn(queries.assign(w=1), members, k)
-
-    write_parquet(tagged.groupBy("cell", "bucket").applyInPandas(visit, NEIGHBOUR_SCHEMA),
-                  visit_path)
-    candidates = home_nb.unionByName(spark.read.parquet(visit_path))
-    order = Window.partitionBy("vid").orderBy("dist", "nb")
-    before = F.sum("wt").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    take = F.least(F.col("wt"), F.greatest(F.lit(k) - F.coalesce(before, F.lit(0)), F.lit(0)))
-    merged = candidates.withColumn("wt", take).filter(F.col("wt") > 0)
-    write_parquet(merged, nb_path)
-    nbs = spark.read.parquet(nb_path)
-    kdist = nbs.groupBy("vid").agg(F.max("dist").alias("kdist"))
-    reach = nbs.join(kdist.withColumnRenamed("vid", "nb").withColumnRenamed("kdist", "nb_kdist"),
-                     "nb").withColumn("reach", F.greatest("nb_kdist", "dist"))
-    lrd = reach.groupBy("vid").agg(
-        (1.0 / (F.sum(F.col("reach") * F.col("wt")) / F.sum("wt") + 1e-10)).alias("lrd"))
-    nb_lrd = nbs.join(lrd.withColumnRenamed("vid", "nb").withColumnRenamed("lrd", "nb_lrd"), "nb")
-    mean_nb = nb_lrd.groupBy("vid").agg(
-        (F.sum(F.col("nb_lrd") * F.col("wt")) / F.sum("wt")).alias("mean_nb_lrd"))
-    factor = mean_nb.join(lrd, "vid").select(
-        "vid", (F.col("mean_nb_lrd") / F.col("lrd")).alias("lof_factor"))
-    by_vec = vectors.select("z", "vid").join(factor, "vid", "left")
+        cell_size = min(REGION_VECTORS, max(2048, n_vec // (3 * spark.sparkContext.defaultParallelism)))
+    wanted = min(SAMPLE_VECTORS, SAMPLE_PER_REGION * (n_vec // cell_size + 1))
+    share = min(1.0, wanted / max(n_vec, 1))
+    chosen = F.pmod(F.xxhash64("vid", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = np.array([r["z"] for r in vectors.where(chosen).select("z").collect()], dtype=float)
+    cuts = _cuts(sample, max(1, int(cell_size * share)), iter(range(len(sample) + 1)))
+
+    def place(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if len(table):
+                yield from table.append_column("region", pa.array(_places(_matrix(table), cuts))).to_batches()
+
+    placed = vectors.select("z", "w", "vid").mapInArrow(place, "z array<double>, w long, vid long, region int")
+    n_parts = max(1, n_vec // cell_size)
+
+    def bound(table: pa.Table) -> pa.Table:
+        x, w = _matrix(table), table["w"].to_numpy()
+        region, u, got = _Region(x), np.full(len(x), np.inf), np.zeros(len(x))
+        for row, _, distance, weight in _home_pairs(region, x, region.bounds(k), w):
+            at, take = _nearest(k, row, distance, weight)
+            u[row[at]] = distance[at]  # The farthest comes last.
+            np.add.at(got, row[at], take)
+        return table.append_column("u", pa.array(np.where(got < k, np.inf, u)))
+
+    members = staged("members", placed.repartition(n_parts, "region").groupBy("region").applyInArrow(
+        bound, "z array<double>, w long, vid long, region int, u double"))
+    dims = range(sample.shape[1] if len(sample) else 0)
+    boxes = members.groupBy("region").agg(*[F.min(F.col("z")[j]) for j in dims], *[F.max(F.col("z")[j]) for j in dims]).collect()
+    numbers = np.array([b[0] for b in boxes], dtype=np.int32)
+    corners = np.array([b[1:] for b in boxes], dtype=float).reshape(len(boxes), 2, -1)
+
+    def travel(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if len(table):
+                x, u = _matrix(table), table["u"].to_numpy()
+                reached = _box_gaps(x, x, corners[:, 0], corners[:, 1]) <= np.square(u)[:, None]
+                row, target = np.nonzero(reached & (table["region"].to_numpy()[:, None] != numbers))
+                yield from table.take(pa.array(row)).append_column("at", pa.array(numbers[target])).to_batches()
+
+    travellers = members.select("z", "vid", "region", "u").mapInArrow(
+        travel, "z array<double>, vid long, region int, u double, at int")
+
+    def visit(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        parts = []
+        if len(visitors) and len(hosts):
+            q, u, x = _matrix(visitors), visitors["u"].to_numpy(), _matrix(hosts)
+            ids, regions = visitors["vid"].to_numpy(), visitors["region"].to_numpy()
+            others, w, at = hosts["vid"].to_numpy(), hosts["w"].to_numpy(), hosts["region"][0].as_py()
+            for row, other, distance in _Region(x).within(q, u):
+                near, take = _nearest(k, row, distance, w[other])
+                row, other = row[near], other[near]
+                parts.append(pa.table({"region": regions[row], "vid": ids[row], "at": np.full(len(row), at, np.int32),
+                                       "nb": others[other], "dist": distance[near], "wt": take}))
+        return pa.concat_tables(parts) if parts else found_type.empty_table()
+
+    found_type = pa.schema([("region", pa.int32()), ("vid", pa.int64()), ("at", pa.int32()),
+                            ("nb", pa.int64()), ("dist", pa.float64()), ("wt", pa.int64())])
+    found = travellers.repartition(n_parts, "at").groupBy("at").cogroup(
+        members.select("z", "w", "vid", "region").repartition(n_parts, "region").groupBy("region")).applyInArrow(
+        visit, "region int, vid long, at int, nb long, dist double, wt long")
+
+    def merge(home: pa.Table, away: pa.Table) -> pa.Table:
+        home = home.sort_by("vid")
+        x, w, ids, here = _matrix(home), home["w"].to_numpy(), home["vid"].to_numpy(), home["region"][0].as_py()
+        pairs = [(row, ids[other], distance, weight, np.full(len(row), here, np.int32))
+                 for row, other, distance, weight in _home_pairs(_Region(x), x, home["u"].to_numpy(), w)]
+        pairs.append((np.searchsorted(ids, away["vid"].to_numpy()),
+                      *[away[c].to_numpy() for c in ("nb", "dist", "wt", "at")]))
+        row, nb, distance, weight, at = (np.concatenate(part) for part in zip(*pairs))
+        near, take = _nearest(k, row, distance, weight)
+        row, nb, distance, at = row[near], nb[near], distance[near], at[near]
+        farthest = np.zeros(len(ids))
+        np.maximum.at(farthest, row, distance)
+        # One row per vector and region of its neighbours, and always one for its own region.
+        key = row.astype(np.int64) << 32 | at
+        order = np.argsort(key, kind="stable")
+        keys = np.union1d(key, np.arange(len(ids), dtype=np.int64) << 32 | here)
+        offsets = pa.array(np.append(np.searchsorted(key[order], keys), len(key)).astype(np.int32))
+        lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values[order]))
+                 for name, values in (("nb", nb), ("dist", distance), ("wt", take.astype(np.int32)))}
+        owner = keys >> 32
+        return pa.table({"region": np.full(len(keys), here, np.int32), "vid": ids[owner], "kdist": farthest[owner],
+                         "at": (keys & 0xFFFFFFFF).astype(np.int32), **lists})
+
+    neighbours = staged("neighbours", members.repartition(n_parts, "region").groupBy("region").cogroup(
+        found.repartition(n_parts, "region").groupBy("region")).applyInArrow(
+        merge, "region int, vid long, kdist double, at int, nb array<long>, dist array<double>, wt array<int>"))
+
+    def sums(lists: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("vid")
+        nb, wt = (pa.concat_arrays(lists[c].chunks) for c in ("nb", "wt"))
+        row = np.repeat(np.arange(len(nb)), nb.value_lengths().to_numpy())
+        value = known["value"].to_numpy()[np.searchsorted(known["vid"].to_numpy(), nb.flatten().to_numpy())]
+        if "dist" in lists.column_names:
+            value = np.maximum(value, pa.concat_arrays(lists["dist"].chunks).flatten().to_numpy())
+        weight = wt.flatten().to_numpy()
+        return pa.table({"region": lists["region"], "vid": lists["vid"],
+                         "total": np.bincount(row, weights=value * weight, minlength=len(nb)),
+                         "n": np.bincount(row, weights=weight, minlength=len(nb))})
+
+    def mean_of_neighbours(lists: DataFrame, known: DataFrame) -> DataFrame:
+        """Mean of the neighbours' values (at least their distance, if given) per vector with neighbours."""
+        per_region = lists.where(F.size("nb") > 0).repartition(n_parts, "at").groupBy("at").cogroup(
+            known.repartition(n_parts, "region").groupBy("region")).applyInArrow(
+            sums, "region int, vid long, total double, n double")
+        return per_region.groupBy("region", "vid").agg((F.sum("total") / F.sum("n")).alias("mean"))
+
+    kdist = neighbours.where("at = region").select("region", "vid", F.col("kdist").alias("value"))
+    reach = mean_of_neighbours(neighbours.select("region", "vid", "at", "nb", "dist", "wt"), kdist)
+    density = staged("density", reach.select("region", "vid", (1.0 / (F.col("mean") + 1e-10)).alias("value")))
+    around = mean_of_neighbours(neighbours.select("region", "vid", "at", "nb", "wt"), density)
+    factor = around.join(density, ["region", "vid"]).select("vid", (F.col("mean") / F.col("value")).alias("lof_factor"))
+    by_vec = vectors.select("z", "vid").join(factor, "vid")
     return (df.select(id_col, F.col(vec_col).alias("z")).join(by_vec, "z", "left")
             .select(id_col, F.coalesce(F.col("lof_factor"), F.lit(1.0)).alias("lof_factor")))

@@ -48,6 +48,14 @@ def test_lof_equals_brute_force(spark, frame, points, tmp_path, cell_size):
     assert np.allclose(got["lof_factor"].to_numpy(), ref, rtol=1e-9, atol=1e-9)
 
 
+def test_lof_stages_little_more_than_the_neighbours(spark, tmp_path):
+    x = np.random.default_rng(4).normal(size=(12000, 7))
+    rows = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id long, z array<double>")
+    assert lof_factors(rows, "id", "z", str(tmp_path), k=20).count() == len(x)
+    staged = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert staged < 800 * len(x)
+
+
 def test_isolation_forest_scores_and_planted_rows(spark, frame, points):
     nodes, psi = fit_forest(frame, "id", "z", n_trees=100, sample_size=256)
     assert psi == 256 and nodes["tree"].nunique() == 100
