@@ -16,8 +16,8 @@ No row pairs are enumerated. The steps are:
    within the bound. Most vectors visit few regions or none.
 5. Each region merges what its vectors brought back with their neighbours at
    home. Neighbours are kept as one row per vector and region they lie in, so
-   their k-distances and densities are looked up region by region, and only
-   sums return to the vector.
+   their densities (and, unless they lie at home, their k-distances) are looked
+   up region by region, and only sums return to the vector.
 
 Definitions: reach(a, b) = max(k_dist(b), d(a, b)); lrd(a) = 1 / (mean reach
 over a's k neighbours + 1e-10); lof(a) = mean lrd of a's neighbours / lrd(a).
@@ -254,8 +254,10 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
     def merge(home: pa.Table, away: pa.Table) -> pa.Table:
         home = home.sort_by("vid")
         x, w, ids, here = _matrix(home), home["w"].to_numpy(), home["vid"].to_numpy(), home["region"][0].as_py()
-        pairs = [(row, ids[other], distance, weight, np.full(len(row), here, np.int32))
-                 for row, other, distance, weight in _home_pairs(_Region(x), x, home["u"].to_numpy(), w)]
+        pairs = []
+        for row, other, distance, weight in _home_pairs(_Region(x), x, home["u"].to_numpy(), w):
+            near, take = _nearest(k, row, distance, weight)
+            pairs.append((row[near], ids[other[near]], distance[near], take, np.full(len(near), here, np.int32)))
         pairs.append((np.searchsorted(ids, away["vid"].to_numpy()),
                       *[away[c].to_numpy() for c in ("nb", "dist", "wt", "at")]))
         row, nb, distance, weight, at = (np.concatenate(part) for part in zip(*pairs))
@@ -263,20 +265,27 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
         row, nb, distance, at = row[near], nb[near], distance[near], at[near]
         farthest = np.zeros(len(ids))
         np.maximum.at(farthest, row, distance)
+        # The region knows the k-distances of its own vectors; only neighbours elsewhere are looked up later.
+        own = at == here
+        reach = np.maximum(farthest[np.searchsorted(ids, nb[own])], distance[own])
+        total = np.bincount(row[own], weights=reach * take[own], minlength=len(ids))
+        n = np.bincount(row[own], weights=take[own], minlength=len(ids))
         # One row per vector and region of its neighbours, and always one for its own region.
         key = row.astype(np.int64) << 32 | at
         order = np.argsort(key, kind="stable")
         keys = np.union1d(key, np.arange(len(ids), dtype=np.int64) << 32 | here)
-        offsets = pa.array(np.append(np.searchsorted(key[order], keys), len(key)).astype(np.int32))
-        lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values[order]))
-                 for name, values in (("nb", nb), ("dist", distance), ("wt", take.astype(np.int32)))}
+        apart = order[~own[order]]
+        lists = {}
+        for name, values, rows in (("nb", nb, order), ("dist", distance, apart), ("wt", take.astype(np.int32), order)):
+            offsets = np.append(np.searchsorted(key[rows], keys), len(rows)).astype(np.int32)
+            lists[name] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[rows]))
         owner = keys >> 32
         return pa.table({"region": np.full(len(keys), here, np.int32), "vid": ids[owner], "kdist": farthest[owner],
-                         "at": (keys & 0xFFFFFFFF).astype(np.int32), **lists})
+                         "total": total[owner], "n": n[owner], "at": (keys & 0xFFFFFFFF).astype(np.int32), **lists})
 
     neighbours = staged("neighbours", members.repartition(n_parts, "region").groupBy("region").cogroup(
         found.repartition(n_parts, "region").groupBy("region")).applyInArrow(
-        merge, "region int, vid long, kdist double, at int, nb array<long>, dist array<double>, wt array<int>"))
+        merge, "region int, vid long, kdist double, total double, n double, at int, nb array<long>, dist array<double>, wt array<int>"))
 
     def sums(lists: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("vid")
@@ -290,17 +299,21 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
                          "total": np.bincount(row, weights=value * weight, minlength=len(nb)),
                          "n": np.bincount(row, weights=weight, minlength=len(nb))})
 
-    def mean_of_neighbours(lists: DataFrame, known: DataFrame) -> DataFrame:
-        """Mean of the neighbours' values (at least their distance, if given) per vector with neighbours."""
-        per_region = lists.where(F.size("nb") > 0).repartition(n_parts, "at").groupBy("at").cogroup(
+    def sums_of_neighbours(lists: DataFrame, known: DataFrame) -> DataFrame:
+        """Sums of the neighbours' values (at least their distance, if given) per vector and region of neighbours."""
+        return lists.where(F.size("nb") > 0).repartition(n_parts, "at").groupBy("at").cogroup(
             known.repartition(n_parts, "region").groupBy("region")).applyInArrow(
             sums, "region int, vid long, total double, n double")
-        return per_region.groupBy("region", "vid").agg((F.sum("total") / F.sum("n")).alias("mean"))
 
-    kdist = neighbours.where("at = region").select("region", "vid", F.col("kdist").alias("value"))
-    reach = mean_of_neighbours(neighbours.select("region", "vid", "at", "nb", "dist", "wt"), kdist)
+    def mean(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("region", "vid").agg((F.sum("total") / F.sum("n")).alias("mean"))
+
+    at_home = neighbours.where("at = region")
+    reach = mean(sums_of_neighbours(neighbours.where("at <> region").select("region", "vid", "at", "nb", "dist", "wt"),
+                                    at_home.select("region", "vid", F.col("kdist").alias("value")))
+                 .unionByName(at_home.where("n > 0").select("region", "vid", "total", "n")))
     density = staged("density", reach.select("region", "vid", (1.0 / (F.col("mean") + 1e-10)).alias("value")))
-    around = mean_of_neighbours(neighbours.select("region", "vid", "at", "nb", "wt"), density)
+    around = mean(sums_of_neighbours(neighbours.select("region", "vid", "at", "nb", "wt"), density))
     factor = around.join(density, ["region", "vid"]).select("vid", (F.col("mean") / F.col("value")).alias("lof_factor"))
     by_vec = vectors.select("z", "vid").join(factor, "vid")
     return (df.select(id_col, F.col(vec_col).alias("z")).join(by_vec, "z", "left")

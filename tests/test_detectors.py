@@ -56,6 +56,15 @@ def test_lof_stages_little_more_than_the_neighbours(spark, tmp_path):
     assert staged < 800 * len(x)
 
 
+def test_lof_keeps_no_distances_within_a_region(spark, tmp_path):
+    x = np.random.default_rng(6).normal(size=(3000, 3))
+    rows = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id long, z array<double>")
+    got = lof_factors(rows, "id", "z", str(tmp_path), k=20, cell_size=700).toPandas().sort_values("id")
+    assert np.allclose(got["lof_factor"], brute_lof(x, 20), rtol=1e-9)
+    lists = spark.read.parquet(str(tmp_path / "neighbours"))
+    assert lists.where("at = region and size(dist) > 0").count() == 0 < lists.where("size(dist) > 0").count()
+
+
 def test_isolation_forest_scores_and_planted_rows(spark, frame, points):
     nodes, psi = fit_forest(frame, "id", "z", n_trees=100, sample_size=256)
     assert psi == 256 and nodes["tree"].nunique() == 100
