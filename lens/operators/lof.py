@@ -287,7 +287,11 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
         found.repartition(n_parts, "region").groupBy("region")).applyInArrow(
         merge, "region int, vid long, kdist double, total double, n double, at int, nb array<long>, dist array<double>, wt array<int>"))
 
+    sums_type = pa.schema([("region", pa.int32()), ("vid", pa.int64()), ("total", pa.float64()), ("n", pa.float64())])
+
     def sums(lists: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(lists):
+            return sums_type.empty_table()
         known = known.sort_by("vid")
         nb, wt = (pa.concat_arrays(lists[c].chunks) for c in ("nb", "wt"))
         row = np.repeat(np.arange(len(nb)), nb.value_lengths().to_numpy())
