@@ -7,6 +7,7 @@ far-away rows and a block of exact duplicates.
 import numpy as np
 import pytest
 
+from lens.operators.blocks import BLOCK_VECTORS, block_sums, vector_blocks
 from lens.operators.iforest import fit_forest, score_forest
 from lens.operators.kmeans import assign_clusters, fit_best_kmeans
 from lens.operators.lof import lof_factors
@@ -92,3 +93,30 @@ def test_one_class_boundary_flags_the_planted_rows(spark, frame):
     share = got["svm_flag"].mean()
     assert 0.04 <= share <= 0.08
     assert (got.loc[[630, 631, 632], "svm_flag"] == 1).all()
+
+
+def test_kmeans_moves_the_centres_of_all_starts_in_the_same_passes(spark):
+    x = np.random.default_rng(5).normal(size=(4000, 3))
+    rows = spark.createDataFrame([(v.tolist(),) for v in x], "z array<double>").repartition(4)
+
+    def last_job():
+        spark.sparkContext.setJobGroup("counting", "")
+        spark.range(1).rdd.count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup("counting"))
+
+    before = last_job()
+    fit_best_kmeans(rows, "z", k=5, starts=6)
+    assert last_job() - before < 250  # One pass per start and iteration took 378.
+
+
+def test_kmeans_with_fewer_different_vectors_than_centres(spark):
+    rows = spark.createDataFrame([([float(i % 2), 1.0],) for i in range(50)], "z array<double>")
+    fit = fit_best_kmeans(rows, "z", k=5, starts=2)
+    assert {tuple(c) for c in fit.clusterCenters()} == {(0.0, 1.0), (1.0, 1.0)} and fit.cost == pytest.approx(0.0, abs=1e-9)
+
+
+def test_block_sums_cover_every_vector(spark):
+    n = BLOCK_VECTORS + 100
+    rows = spark.range(n).selectExpr("array(cast(id as double), 1D) as z").repartition(3)
+    assert block_sums(vector_blocks(rows, "z"), lambda x: x.sum(axis=0)).tolist() == [n * (n - 1) / 2, n]
+    assert len(block_sums(vector_blocks(rows.where("false"), "z"), lambda x: x.sum(axis=0))) == 0
