@@ -11,7 +11,7 @@ from lens.operators.blocks import BLOCK_VECTORS, block_sums, vector_blocks
 from lens.operators.iforest import fit_forest, score_forest
 from lens.operators.kmeans import assign_clusters, fit_best_kmeans
 from lens.operators.lof import lof_factors
-from lens.operators.ocsvm import one_class_scores
+from lens.operators.ocsvm import _cos, one_class_scores
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +120,10 @@ def test_block_sums_cover_every_vector(spark):
     rows = spark.range(n).selectExpr("array(cast(id as double), 1D) as z").repartition(3)
     assert block_sums(vector_blocks(rows, "z"), lambda x: x.sum(axis=0)).tolist() == [n * (n - 1) / 2, n]
     assert len(block_sums(vector_blocks(rows.where("false"), "z"), lambda x: x.sum(axis=0))) == 0
+
+
+
+
+def test_cosine_of_whole_arrays():
+    angle = np.linspace(-500.0, 500.0, 10001)
+    assert np.abs(_cos(angle) - np.cos(angle)).max() < 1e-12
