@@ -11,7 +11,7 @@ scanned twice (sampling, scoring):
    (random feature among non-constant ones, uniform threshold within the node
    range, depth limit ⌈log2 ψ⌉).
 3. The node tables (trees × ≤ 2ψ nodes) are collected and broadcast, and
-   ``mapInPandas`` computes path lengths for Arrow batches of rows with NumPy.
+   ``mapInArrow`` computes path lengths for Arrow batches of rows with NumPy.
 
 Score = 2^(-E[h] / c(ψ)), higher means more anomalous.
 """
@@ -22,9 +22,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lens.operators.blocks import BLOCK_VECTORS, matrix
+
 EULER = 0.5772156649015329
 NODE_SCHEMA = ("tree int, node int, feature int, threshold double, left int, right int, "
                "size int")
@@ -96,11 +99,20 @@ def fit_forest(df: DataFrame, id_col: str, vec_col: str, n_trees: int = 100,
 
 
 def _forest_arrays(nodes: pd.DataFrame):
+    """Per tree: feature, threshold, both children, path length at each leaf, and depth.
+
+    Leaves lead to themselves, so that all rows take the same number of steps.
+    """
     nodes = nodes.sort_values(["tree", "node"])
     trees = []
     for _, g in nodes.groupby("tree"):
-        trees.append(tuple(g[c].to_numpy() for c in
-                           ("feature", "threshold", "left", "right", "size")))
+        feature, threshold, left, right, size = (g[c].to_numpy() for c in ("feature", "threshold", "left", "right", "size"))
+        leaf, depth = feature < 0, np.zeros(len(g))
+        for node in np.flatnonzero(~leaf):  # Parents come before their children.
+            depth[[left[node], right[node]]] = depth[node] + 1
+        own = np.arange(len(g))
+        children = np.stack([np.where(leaf, own, right), np.where(leaf, own, left)], axis=1).ravel()
+        trees.append((np.where(leaf, 0, feature), threshold, children, depth + avg_path_length(size), int(depth.max())))
     return trees
 
 
@@ -112,27 +124,22 @@ def score_forest(df: DataFrame, id_col: str, vec_col: str, nodes: pd.DataFrame,
     c_psi = float(avg_path_length([psi])[0])
     id_type = df.schema[id_col].dataType.simpleString()
 
+    def mean_path(x: np.ndarray) -> np.ndarray:
+        total, values, first = np.zeros(len(x)), x.ravel(), np.arange(len(x)) * x.shape[1]
+        for feature, threshold, children, length, depth in bc.value:
+            node = np.zeros(len(x), dtype=np.int64)
+            for _ in range(depth):
+                node = children[2 * node + (values[first + feature[node]] < threshold[node])]
+            total += length[node]
+        return total / max(len(bc.value), 1)
+
     def score(batches):
-        trees = bc.value
-        for pdf in batches:
-            x = np.array(pdf[vec_col].tolist(), dtype=float)
-            total = np.zeros(len(x))
-            rows = np.arange(len(x))
-            for feat, thr, left, right, size in trees:
-                node = np.zeros(len(x), dtype=np.int64)
-                depth = np.zeros(len(x))
-                active = feat[node] >= 0
-                while active.any():
-                    a = rows[active]
-                    nd = node[a]
-                    go_left = x[a, feat[nd]] < thr[nd]
-                    node[a] = np.where(go_left, left[nd], right[nd])
-                    depth[a] += 1
-                    active = feat[node] >= 0
-                total += depth + avg_path_length(size[node])
-            mean_h = total / max(len(trees), 1)
-            s = np.power(2.0, -mean_h / c_psi) if c_psi > 0 else np.full(len(x), 0.5)
-            yield pd.DataFrame({id_col: pdf[id_col], score_col: s})
-
-    return df.select(id_col, vec_col).mapInPandas(
+        for batch in batches:
+            x = matrix(batch.column(1))
+            if len(x):
+                mean_h = np.concatenate([mean_path(x[s:s + BLOCK_VECTORS]) for s in range(0, len(x), BLOCK_VECTORS)])
+                s = np.power(2.0, -mean_h / c_psi) if c_psi > 0 else np.full(len(x), 0.5)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(s)], names=[id_col, score_col])
+
+    return df.select(id_col, vec_col).mapInArrow(
         score, f"{id_col} {id_type}, {score_col} double")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lens.operators.blocks import BLOCK_VECTORS, block_sums, vector_blocks
-from lens.operators.iforest import fit_forest, score_forest
+from lens.operators.iforest import avg_path_length, fit_forest, score_forest
 from lens.operators.kmeans import assign_clusters, fit_best_kmeans
 from lens.operators.lof import lof_factors
 from lens.operators.ocsvm import _cos, one_class_scores
@@ -122,6 +122,20 @@ def test_block_sums_cover_every_vector(spark):
     assert len(block_sums(vector_blocks(rows.where("false"), "z"), lambda x: x.sum(axis=0))) == 0
 
 
+def test_forest_scores_follow_the_paths_through_the_trees(spark, frame, points):
+    nodes, psi = fit_forest(frame, "id", "z", n_trees=5, sample_size=64)
+    got = score_forest(frame, "id", "z", nodes, psi).toPandas().set_index("id")["iforest_score"]
+    trees = [tree.set_index("node") for _, tree in nodes.groupby("tree")]
+    for i in (0, 17, 632):
+        length = 0.0
+        for tree in trees:
+            node, depth = tree.loc[0], 0
+            while node["feature"] >= 0:
+                left = points[i][int(node["feature"])] < node["threshold"]
+                node, depth = tree.loc[int(node["left"] if left else node["right"])], depth + 1
+            length += depth + float(avg_path_length([node["size"]])[0])
+        assert got[i] == pytest.approx(2 ** (-length / 5 / float(avg_path_length([psi])[0])), rel=1e-12)
+
 
 
 def test_cosine_of_whole_arrays():
