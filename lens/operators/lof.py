@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +88,22 @@ def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * a).sum(1)[:, None] + (b * b).sum(1) - 2.0 * (a @ b.T)
 
 
+def _rough(a: np.ndarray, b: np.ndarray, starts: np.ndarray, limit: np.ndarray):
+    """Two single-precision matrices whose product has the squared distances, and limits that no pair within ``limit`` exceeds.
+
+    ``starts`` are the first rows of the boxes of b; there is one limit per row of a and box.
+    """
+    centre = a.mean(axis=0)
+    a, b = a - centre, b - centre
+    scale = max(np.abs(a).max(), np.abs(b).max()) or 1.0
+    a, b = a / scale, b / scale
+    a2, b2 = np.square(a).sum(axis=1), np.square(b).sum(axis=1)
+    left = np.column_stack([-2.0 * a, a2, np.ones(len(a))]).astype(np.float32)
+    right = np.vstack([b.T, np.ones(len(b)), b2]).astype(np.float32)
+    error = 4 * (a.shape[1] + 4) * np.finfo(np.float32).eps * (a2[:, None] + np.maximum.reduceat(b2, starts))
+    return left, right, ((limit / scale / scale)[:, None] + error).astype(np.float32)
+
+
 class _Region:
     """The vectors of one region, sorted into boxes."""
 
@@ -131,16 +148,21 @@ class _Region:
         around = _box_gaps(a.min(axis=0)[None, :], a.max(axis=0)[None, :], self.low, self.high)[0]
         boxes = np.flatnonzero(around <= limit.max())
         reached = _box_gaps(a, a, self.low[boxes], self.high[boxes]) <= limit[:, None]
-        from_rows, to_rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for i in np.flatnonzero(reached.any(axis=0)):
+        used = reached.any(axis=0)
+        boxes, reached = boxes[used], reached[:, used]
+        if not len(boxes):
+            return rows[:0], self.order[:0], limit[:0]
+        sizes = self.ends[boxes] - self.starts[boxes]
+        ends = np.cumsum(sizes)
+        near = np.arange(ends[-1]) + np.repeat(self.starts[boxes] - ends + sizes, sizes)
+        left, right, limits = _rough(a, self.x[near], ends - sizes, limit)
+        from_rows, to_rows = [], []
+        for i, (size, e) in enumerate(zip(sizes, ends)):
             some = np.flatnonzero(reached[:, i])
-            s, e = self.starts[boxes[i]], self.ends[boxes[i]]
-            b = self.x[s:e]
-            slack = 1e-12 * (np.square(a[some]).sum(1) + np.square(b).sum(1).max())
-            r, c = np.nonzero(_squared(a[some], b) <= (limit[some] + slack)[:, None])
+            r, c = np.divmod(np.flatnonzero(left[some] @ right[:, e - size:e] <= limits[some, i, None]), size)
             from_rows.append(some[r])
-            to_rows.append(c + s)
-        r, c = np.concatenate(from_rows), np.concatenate(to_rows)
+            to_rows.append(c + (e - size))
+        r, c = np.concatenate(from_rows), near[np.concatenate(to_rows)]
         distance = np.sqrt(np.square(a[r] - self.x[c]).sum(axis=1))
         keep = distance <= bound[rows][r] * (1 + 1e-9)
         return rows[r[keep]], self.order[c[keep]], distance[keep]
@@ -185,13 +207,13 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
 
     finite = F.forall(vec_col, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
     vectors = spread(staged("vectors", df.where(finite).groupBy(F.col(vec_col).alias("z"))
-                            .agg(F.count(F.lit(1)).alias("w")).withColumn("vid", F.monotonically_increasing_id())))
+                            .agg(F.count(F.lit(1)).alias("w"))))
     n_vec = vectors.count()
     if cell_size is None:
         cell_size = min(REGION_VECTORS, max(2048, n_vec // (3 * spark.sparkContext.defaultParallelism)))
     wanted = min(SAMPLE_VECTORS, SAMPLE_PER_REGION * (n_vec // cell_size + 1))
     share = min(1.0, wanted / max(n_vec, 1))
-    chosen = F.pmod(F.xxhash64("vid", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
+    chosen = F.pmod(F.xxhash64("z", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = np.array([r["z"] for r in vectors.where(chosen).select("z").collect()], dtype=float)
     cuts = _cuts(sample, max(1, int(cell_size * share)), iter(range(len(sample) + 1)))
 
@@ -201,7 +223,7 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
             if len(table):
                 yield from table.append_column("region", pa.array(_places(_matrix(table), cuts))).to_batches()
 
-    placed = vectors.select("z", "w", "vid").mapInArrow(place, "z array<double>, w long, vid long, region int")
+    placed = vectors.mapInArrow(place, "z array<double>, w long, region int")
     n_parts = max(1, n_vec // cell_size)
 
     def bound(table: pa.Table) -> pa.Table:
@@ -211,10 +233,11 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
             at, take = _nearest(k, row, distance, weight)
             u[row[at]] = distance[at]  # The farthest comes last.
             np.add.at(got, row[at], take)
-        return table.append_column("u", pa.array(np.where(got < k, np.inf, u)))
+        # Within its region, a vector is known by its position.
+        return table.append_column("pos", pa.array(np.arange(len(x), dtype=np.int32))).append_column("u", pa.array(np.where(got < k, np.inf, u)))
 
     members = staged("members", placed.repartition(n_parts, "region").groupBy("region").applyInArrow(
-        bound, "z array<double>, w long, vid long, region int, u double"))
+        bound, "z array<double>, w long, region int, pos int, u double"))
     dims = range(sample.shape[1] if len(sample) else 0)
     boxes = members.groupBy("region").agg(*[F.min(F.col("z")[j]) for j in dims], *[F.max(F.col("z")[j]) for j in dims]).collect()
     numbers = np.array([b[0] for b in boxes], dtype=np.int32)
@@ -229,77 +252,77 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
                 row, target = np.nonzero(reached & (table["region"].to_numpy()[:, None] != numbers))
                 yield from table.take(pa.array(row)).append_column("at", pa.array(numbers[target])).to_batches()
 
-    travellers = members.select("z", "vid", "region", "u").mapInArrow(
-        travel, "z array<double>, vid long, region int, u double, at int")
+    travellers = members.select("z", "region", "pos", "u").mapInArrow(
+        travel, "z array<double>, region int, pos int, u double, at int")
 
     def visit(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         parts = []
         if len(visitors) and len(hosts):
             q, u, x = _matrix(visitors), visitors["u"].to_numpy(), _matrix(hosts)
-            ids, regions = visitors["vid"].to_numpy(), visitors["region"].to_numpy()
-            others, w, at = hosts["vid"].to_numpy(), hosts["w"].to_numpy(), hosts["region"][0].as_py()
+            ids, regions = visitors["pos"].to_numpy(), visitors["region"].to_numpy()
+            others, w, at = hosts["pos"].to_numpy(), hosts["w"].to_numpy(), hosts["region"][0].as_py()
             for row, other, distance in _Region(x).within(q, u):
                 near, take = _nearest(k, row, distance, w[other])
                 row, other = row[near], other[near]
-                parts.append(pa.table({"region": regions[row], "vid": ids[row], "at": np.full(len(row), at, np.int32),
+                parts.append(pa.table({"region": regions[row], "pos": ids[row], "at": np.full(len(row), at, np.int32),
                                        "nb": others[other], "dist": distance[near], "wt": take}))
         return pa.concat_tables(parts) if parts else found_type.empty_table()
 
-    found_type = pa.schema([("region", pa.int32()), ("vid", pa.int64()), ("at", pa.int32()),
-                            ("nb", pa.int64()), ("dist", pa.float64()), ("wt", pa.int64())])
+    found_type = pa.schema([("region", pa.int32()), ("pos", pa.int32()), ("at", pa.int32()),
+                            ("nb", pa.int32()), ("dist", pa.float64()), ("wt", pa.int64())])
     found = travellers.repartition(n_parts, "at").groupBy("at").cogroup(
-        members.select("z", "w", "vid", "region").repartition(n_parts, "region").groupBy("region")).applyInArrow(
-        visit, "region int, vid long, at int, nb long, dist double, wt long")
+        members.select("z", "w", "region", "pos").repartition(n_parts, "region").groupBy("region")).applyInArrow(
+        visit, "region int, pos int, at int, nb int, dist double, wt long")
 
     def merge(home: pa.Table, away: pa.Table) -> pa.Table:
-        home = home.sort_by("vid")
-        x, w, ids, here = _matrix(home), home["w"].to_numpy(), home["vid"].to_numpy(), home["region"][0].as_py()
+        home = home.sort_by("pos")
+        x, w, here = _matrix(home), home["w"].to_numpy(), home["region"][0].as_py()
         pairs = []
         for row, other, distance, weight in _home_pairs(_Region(x), x, home["u"].to_numpy(), w):
             near, take = _nearest(k, row, distance, weight)
-            pairs.append((row[near], ids[other[near]], distance[near], take, np.full(len(near), here, np.int32)))
-        pairs.append((np.searchsorted(ids, away["vid"].to_numpy()),
-                      *[away[c].to_numpy() for c in ("nb", "dist", "wt", "at")]))
+            pairs.append((row[near], other[near].astype(np.int32), distance[near], take, np.full(len(near), here, np.int32)))
+        pairs.append(tuple(away[c].to_numpy() for c in ("pos", "nb", "dist", "wt", "at")))
         row, nb, distance, weight, at = (np.concatenate(part) for part in zip(*pairs))
         near, take = _nearest(k, row, distance, weight)
         row, nb, distance, at = row[near], nb[near], distance[near], at[near]
-        farthest = np.zeros(len(ids))
+        farthest = np.zeros(len(x))
         np.maximum.at(farthest, row, distance)
         # The region knows the k-distances of its own vectors; only neighbours elsewhere are looked up later.
         own = at == here
-        reach = np.maximum(farthest[np.searchsorted(ids, nb[own])], distance[own])
-        total = np.bincount(row[own], weights=reach * take[own], minlength=len(ids))
-        n = np.bincount(row[own], weights=take[own], minlength=len(ids))
+        reach = np.maximum(farthest[nb[own]], distance[own])
+        total = np.bincount(row[own], weights=reach * take[own], minlength=len(x))
+        n = np.bincount(row[own], weights=take[own], minlength=len(x))
         # One row per vector and region of its neighbours, and always one for its own region.
         key = row.astype(np.int64) << 32 | at
         order = np.argsort(key, kind="stable")
-        keys = np.union1d(key, np.arange(len(ids), dtype=np.int64) << 32 | here)
+        keys = np.union1d(key, np.arange(len(x), dtype=np.int64) << 32 | here)
         apart = order[~own[order]]
         lists = {}
         for name, values, rows in (("nb", nb, order), ("dist", distance, apart), ("wt", take.astype(np.int32), order)):
             offsets = np.append(np.searchsorted(key[rows], keys), len(rows)).astype(np.int32)
             lists[name] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[rows]))
         owner = keys >> 32
-        return pa.table({"region": np.full(len(keys), here, np.int32), "vid": ids[owner], "kdist": farthest[owner],
+        return pa.table({"region": np.full(len(keys), here, np.int32), "pos": owner.astype(np.int32), "kdist": farthest[owner],
                          "total": total[owner], "n": n[owner], "at": (keys & 0xFFFFFFFF).astype(np.int32), **lists})
 
     neighbours = staged("neighbours", members.repartition(n_parts, "region").groupBy("region").cogroup(
         found.repartition(n_parts, "region").groupBy("region")).applyInArrow(
-        merge, "region int, vid long, kdist double, total double, n double, at int, nb array<long>, dist array<double>, wt array<int>"))
+        merge, "region int, pos int, kdist double, total double, n double, at int, nb array<int>, dist array<double>, wt array<int>"))
 
-    sums_type = pa.schema([("region", pa.int32()), ("vid", pa.int64()), ("total", pa.float64()), ("n", pa.float64())])
+    sums_type = pa.schema([("region", pa.int32()), ("pos", pa.int32()), ("total", pa.float64()), ("n", pa.float64())])
 
     def sums(lists: pa.Table, known: pa.Table) -> pa.Table:
         if not len(lists):
             return sums_type.empty_table()
-        known = known.sort_by("vid")
+        values = np.zeros(pc.max(known["pos"]).as_py() + 1)
+        values[known["pos"].to_numpy()] = known["value"].to_numpy()
         nb, wt = (pa.concat_arrays(lists[c].chunks) for c in ("nb", "wt"))
         row = np.repeat(np.arange(len(nb)), nb.value_lengths().to_numpy())
-        value = known["value"].to_numpy()[np.searchsorted(known["vid"].to_numpy(), nb.flatten().to_numpy())]
+        value = values[nb.flatten().to_numpy()]
         if "dist" in lists.column_names:
             value = np.maximum(value, pa.concat_arrays(lists["dist"].chunks).flatten().to_numpy())
         weight = wt.flatten().to_numpy()
-        return pa.table({"region": lists["region"], "vid": lists["vid"],
+        return pa.table({"region": lists["region"], "pos": lists["pos"],
                          "total": np.bincount(row, weights=value * weight, minlength=len(nb)),
                          "n": np.bincount(row, weights=weight, minlength=len(nb))})
 
@@ -307,18 +330,18 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
         """Sums of the neighbours' values (at least their distance, if given) per vector and region of neighbours."""
         return lists.where(F.size("nb") > 0).repartition(n_parts, "at").groupBy("at").cogroup(
             known.repartition(n_parts, "region").groupBy("region")).applyInArrow(
-            sums, "region int, vid long, total double, n double")
+            sums, "region int, pos int, total double, n double")
 
     def mean(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("region", "vid").agg((F.sum("total") / F.sum("n")).alias("mean"))
+        return parts.groupBy("region", "pos").agg((F.sum("total") / F.sum("n")).alias("mean"))
 
     at_home = neighbours.where("at = region")
-    reach = mean(sums_of_neighbours(neighbours.where("at <> region").select("region", "vid", "at", "nb", "dist", "wt"),
-                                    at_home.select("region", "vid", F.col("kdist").alias("value")))
-                 .unionByName(at_home.where("n > 0").select("region", "vid", "total", "n")))
-    density = staged("density", reach.select("region", "vid", (1.0 / (F.col("mean") + 1e-10)).alias("value")))
-    around = mean(sums_of_neighbours(neighbours.select("region", "vid", "at", "nb", "wt"), density))
-    factor = around.join(density, ["region", "vid"]).select("vid", (F.col("mean") / F.col("value")).alias("lof_factor"))
-    by_vec = vectors.select("z", "vid").join(factor, "vid")
+    reach = mean(sums_of_neighbours(neighbours.where("at <> region").select("region", "pos", "at", "nb", "dist", "wt"),
+                                    at_home.select("region", "pos", F.col("kdist").alias("value")))
+                 .unionByName(at_home.where("n > 0").select("region", "pos", "total", "n")))
+    density = staged("density", reach.select("region", "pos", (1.0 / (F.col("mean") + 1e-10)).alias("value")))
+    around = mean(sums_of_neighbours(neighbours.select("region", "pos", "at", "nb", "wt"), density))
+    factor = around.join(density, ["region", "pos"]).select("region", "pos", (F.col("mean") / F.col("value")).alias("lof_factor"))
+    by_vec = members.select("z", "region", "pos").join(factor, ["region", "pos"]).select("z", "lof_factor")
     return (df.select(id_col, F.col(vec_col).alias("z")).join(by_vec, "z", "left")
             .select(id_col, F.coalesce(F.col("lof_factor"), F.lit(1.0)).alias("lof_factor")))

@@ -141,3 +141,20 @@ def test_forest_scores_follow_the_paths_through_the_trees(spark, frame, points):
 def test_cosine_of_whole_arrays():
     angle = np.linspace(-500.0, 500.0, 10001)
     assert np.abs(_cos(angle) - np.cos(angle)).max() < 1e-12
+
+
+def test_lof_of_clusters_with_very_different_scales(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(size=(400, 3)), 1e6 + 1e-2 * rng.normal(size=(400, 3)), 1e25 * (50 + rng.normal(size=(60, 3)))])
+    rows = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id long, z array<double>")
+    got = lof_factors(rows, "id", "z", str(tmp_path), k=20, cell_size=300).toPandas().sort_values("id")
+    assert np.allclose(got["lof_factor"], brute_lof(x, 20), rtol=1e-6)
+
+
+def test_lof_names_neighbours_by_their_place_in_a_region(spark, tmp_path):
+    x = np.random.default_rng(6).normal(size=(3000, 3))
+    rows = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id long, z array<double>")
+    assert lof_factors(rows, "id", "z", str(tmp_path), k=20, cell_size=700).count() == len(x)
+    places = spark.read.parquet(str(tmp_path / "neighbours")).selectExpr("explode(nb) as place")
+    largest = spark.read.parquet(str(tmp_path / "members")).groupBy("region").count().selectExpr("max(count)").first()[0]
+    assert places.selectExpr("max(place)").first()[0] < largest < len(x)
