@@ -270,8 +270,9 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
 
     found_type = pa.schema([("region", pa.int32()), ("pos", pa.int32()), ("at", pa.int32()),
                             ("nb", pa.int32()), ("dist", pa.float64()), ("wt", pa.int64())])
-    found = travellers.repartition(n_parts, "at").groupBy("at").cogroup(
-        members.select("z", "w", "region", "pos").repartition(n_parts, "region").groupBy("region")).applyInArrow(
+    # The visits and the merge below take the same columns, so that Spark reads and shuffles the members once for both.
+    by_region = members.repartition(n_parts, "region").groupBy("region")
+    found = travellers.repartition(n_parts, "at").groupBy("at").cogroup(by_region).applyInArrow(
         visit, "region int, pos int, at int, nb int, dist double, wt long")
 
     def merge(home: pa.Table, away: pa.Table) -> pa.Table:
@@ -305,43 +306,51 @@ def lof_factors(df: DataFrame, id_col: str, vec_col: str, work_dir: str, k: int
         return pa.table({"region": np.full(len(keys), here, np.int32), "pos": owner.astype(np.int32), "kdist": farthest[owner],
                          "total": total[owner], "n": n[owner], "at": (keys & 0xFFFFFFFF).astype(np.int32), **lists})
 
-    neighbours = staged("neighbours", members.repartition(n_parts, "region").groupBy("region").cogroup(
+    neighbours = staged("neighbours", by_region.cogroup(
         found.repartition(n_parts, "region").groupBy("region")).applyInArrow(
         merge, "region int, pos int, kdist double, total double, n double, at int, nb array<int>, dist array<double>, wt array<int>"))
 
-    sums_type = pa.schema([("region", pa.int32()), ("pos", pa.int32()), ("total", pa.float64()), ("n", pa.float64())])
+    sums_type = pa.schema([("region", pa.int32()), ("pos", pa.int32()), ("total", pa.float64()), ("n", pa.float64()),
+                           ("own", pa.float64())])
 
     def sums(lists: pa.Table, known: pa.Table) -> pa.Table:
-        if not len(lists):
-            return sums_type.empty_table()
-        values = np.zeros(pc.max(known["pos"]).as_py() + 1)
-        values[known["pos"].to_numpy()] = known["value"].to_numpy()
-        nb, wt = (pa.concat_arrays(lists[c].chunks) for c in ("nb", "wt"))
-        row = np.repeat(np.arange(len(nb)), nb.value_lengths().to_numpy())
-        value = values[nb.flatten().to_numpy()]
-        if "dist" in lists.column_names:
-            value = np.maximum(value, pa.concat_arrays(lists["dist"].chunks).flatten().to_numpy())
-        weight = wt.flatten().to_numpy()
-        return pa.table({"region": lists["region"], "pos": lists["pos"],
-                         "total": np.bincount(row, weights=value * weight, minlength=len(nb)),
-                         "n": np.bincount(row, weights=weight, minlength=len(nb))})
-
-    def sums_of_neighbours(lists: DataFrame, known: DataFrame) -> DataFrame:
-        """Sums of the neighbours' values (at least their distance, if given) per vector and region of neighbours."""
-        return lists.where(F.size("nb") > 0).repartition(n_parts, "at").groupBy("at").cogroup(
+        parts = [sums_type.empty_table()]
+        if len(lists) and len(known):
+            values = np.zeros(pc.max(known["pos"]).as_py() + 1)
+            values[known["pos"].to_numpy()] = known["value"].to_numpy()
+            nb, wt = (pa.concat_arrays(lists[c].chunks) for c in ("nb", "wt"))
+            row = np.repeat(np.arange(len(nb)), nb.value_lengths().to_numpy())
+            value = values[nb.flatten().to_numpy()]
+            if "dist" in lists.column_names:
+                value = np.maximum(value, pa.concat_arrays(lists["dist"].chunks).flatten().to_numpy())
+            weight, away = wt.flatten().to_numpy(), pc.not_equal(lists["region"], lists["at"]).to_numpy()
+            own = values[np.where(away, 0, lists["pos"].to_numpy())]
+            parts.append(pa.table({"region": lists["region"], "pos": lists["pos"],
+                                   "total": np.bincount(row, weights=value * weight, minlength=len(nb)),
+                                   "n": np.bincount(row, weights=weight, minlength=len(nb)),
+                                   "own": pa.array(own, mask=away)}))
+        if "total" in known.column_names:
+            at_home = known.filter(pc.greater(known["n"], 0)).select(["region", "pos", "total", "n"])
+            parts.append(at_home.append_column("own", pa.nulls(len(at_home), pa.float64())))
+        return pa.concat_tables(parts)
+
+    def sums_of_neighbours(lists: DataFrame, known: DataFrame, *more: str) -> DataFrame:
+        """Sums of the neighbours' values (at least their distance, if given) per vector and region of neighbours.
+
+        Sums that ``known`` has already are added as rows. With "own" in ``more``, the row of a vector's own region has its own value.
+        """
+        columns = ["region", "pos", "total", "n", *more]
+        return lists.repartition(n_parts, "at").groupBy("at").cogroup(
             known.repartition(n_parts, "region").groupBy("region")).applyInArrow(
-            sums, "region int, pos int, total double, n double")
-
-    def mean(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("region", "pos").agg((F.sum("total") / F.sum("n")).alias("mean"))
-
-    at_home = neighbours.where("at = region")
-    reach = mean(sums_of_neighbours(neighbours.where("at <> region").select("region", "pos", "at", "nb", "dist", "wt"),
-                                    at_home.select("region", "pos", F.col("kdist").alias("value")))
-                 .unionByName(at_home.where("n > 0").select("region", "pos", "total", "n")))
-    density = staged("density", reach.select("region", "pos", (1.0 / (F.col("mean") + 1e-10)).alias("value")))
-    around = mean(sums_of_neighbours(neighbours.select("region", "pos", "at", "nb", "wt"), density))
-    factor = around.join(density, ["region", "pos"]).select("region", "pos", (F.col("mean") / F.col("value")).alias("lof_factor"))
+            lambda some, values: sums(some, values).select(columns),
+            ", ".join(f"{c} int" if c in ("region", "pos") else f"{c} double" for c in columns))
+
+    mean = F.sum("total") / F.sum("n")
+    reach = sums_of_neighbours(neighbours.where("at <> region").select("region", "pos", "at", "nb", "dist", "wt"),
+                               neighbours.where("at = region").select("region", "pos", F.col("kdist").alias("value"), "total", "n"))
+    density = staged("density", reach.groupBy("region", "pos").agg((1.0 / (mean + 1e-10)).alias("value")))
+    factor = sums_of_neighbours(neighbours.select("region", "pos", "at", "nb", "wt"), density, "own") \
+        .groupBy("region", "pos").agg((mean / F.max("own")).alias("lof_factor"))
     by_vec = members.select("z", "region", "pos").join(factor, ["region", "pos"]).select("z", "lof_factor")
     return (df.select(id_col, F.col(vec_col).alias("z")).join(by_vec, "z", "left")
             .select(id_col, F.coalesce(F.col("lof_factor"), F.lit(1.0)).alias("lof_factor")))

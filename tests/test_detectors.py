@@ -4,9 +4,13 @@ All vectors here are made up for the test: a Gaussian bulk with a few planted
 far-away rows and a block of exact duplicates.
 """
 
+import re
+
 import numpy as np
 import pytest
+from test_plans import plan_text
 
+from lens.operators import lof
 from lens.operators.blocks import BLOCK_VECTORS, block_sums, vector_blocks
 from lens.operators.iforest import avg_path_length, fit_forest, score_forest
 from lens.operators.kmeans import assign_clusters, fit_best_kmeans
@@ -66,6 +70,37 @@ def test_lof_keeps_no_distances_within_a_region(spark, tmp_path):
     assert lists.where("at = region and size(dist) > 0").count() == 0 < lists.where("size(dist) > 0").count()
 
 
+def test_lof_reads_members_and_neighbours_no_more_often_than_needed(spark, frame, tmp_path, monkeypatch):
+    scans, write = {}, lof.write_parquet
+
+    def noted(df, path):
+        text = plan_text(df)
+        scans[path.rsplit("/", 1)[1]] = len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)), "ReusedExchange" in text
+        write(df, path)
+
+    monkeypatch.setattr(lof, "write_parquet", noted)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else plans show reuse only after they have run
+    try:
+        factors = lof_factors(frame, "id", "z", str(tmp_path), cell_size=100)
+        text = plan_text(factors)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert scans["neighbours"] == (2, True)  # travelling vectors, and one read for both visits and merge
+    assert scans["density"][0] == 2  # neighbours elsewhere, and what each region knows
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 3  # members, neighbours, densities
+
+
+def test_lof_of_copies_and_rows_without_finite_vector(spark, tmp_path):
+    def factors(name, rows):
+        found = lof_factors(spark.createDataFrame(rows, "id long, z array<double>"), "id", "z", str(tmp_path / name), k=2)
+        return sorted(((r["id"], round(r["lof_factor"], 6)) for r in found.collect()), key=str)
+
+    assert factors("copies", [(1, [0.0, 1.0])] * 2) == [(1, 1.0)] * 2
+    assert factors("odd", [(1, None), (None, [0.0]), (2, [None]), (3, [float("inf")]), (4, [1.0])]) == [
+        (1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0), (None, 1.0)]
+
+
 def test_isolation_forest_scores_and_planted_rows(spark, frame, points):
     nodes, psi = fit_forest(frame, "id", "z", n_trees=100, sample_size=256)
     assert psi == 256 and nodes["tree"].nunique() == 100
