validate_extracts: check references on distinct ids, not on whole rows

Symptom: The job shuffled far more than it read, since whole rows moved again for each reference they were checked for.
Evidence: Over 0.10 GB of tables 439 MB were shuffled; an order line was shuffled once to remove repeats and up to three times more to find its order, product and seller.
Fix: The distinct ids that a referenced table lacks are found first and written. Whole rows are joined with those only; Spark broadcasts them by their size on disk while they are few, and otherwise shuffles as before.
Effect: at 1 GB of input CPU 828 -> 786 s, shuffle 4.14 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.28 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 440 -> 285 MB; at 6 GB of input CPU 3204 -> 2822 s, shuffle 28.11 -> 16.19 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 7.69 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 538 -> 473 MB; with hot keys, at 1 GB of input CPU 803 -> 793 s, shuffle 4.07 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.28 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 440 -> 285 MB.

@@ -1,14 +1,17 @@
 """Checks of the raw tables before other jobs use them: broken references and impossible values.
 
-Every table is read once. References are checked by joins with the other
-tables' ids, all failed checks of a row are listed with it, and one write puts
-good rows and quarantined rows into separate folders. The report counts what was
-written.
+References are checked on the distinct ids alone: those that the other table
+lacks are written first. Whole rows then only look for their ids among these. While
+they are few, rows are shuffled once, to remove repeats. All failed checks of a row are
+listed with it, and one write puts good rows and quarantined rows into separate
+folders. The report counts what was written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,20 +55,37 @@ def value_checks(table: str) -> dict[str, Column]:
     return checks
 
 
-def with_failures(src: Sources, table: str) -> DataFrame:
-    """The distinct rows of a raw table, each with the names of all checks that it fails (``failed_checks``)."""
+def broken_ids(spark: SparkSession, data_dir: str, other: str) -> DataFrame:
+    """The distinct ids that other tables refer to and ``other`` does not have (one column, named as there).
+
+    They are written and read back so that Spark knows their size, and broadcasts them only if they are few.
+    """
+    src = Sources(spark, data_dir)
+    used = [src.raw(table).select(column) for table, references in REFERENCES.items()
+            for _, column, holder in references if holder == other]
+    column = used[0].columns[0]
+    ids = reduce(DataFrame.union, used).where(F.col(column).isNotNull()).distinct()
+    path = work_path(spark, "validate_extracts", data_dir, f"broken_ids/{other}")
+    write_parquet(ids.join(src.raw(other).select(column).distinct(), column, "left_anti"), path)
+    return spark.read.schema(ids.schema).parquet(path)
+
+
+def with_failures(src: Sources, table: str, broken: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct rows of a raw table, each with the names of all checks that it fails (``failed_checks``).
+
+    ``broken`` has the ``broken_ids`` of every table that this one refers to.
+    """
     rows, checks = distinct_rows(src.raw(table), table), value_checks(table)
     for name, column, other in REFERENCES[table]:
-        known = src.raw(other).select(column).distinct().withColumn(f"{name}_found", F.lit(True))
-        rows = rows.join(known, column, "left")
-        checks[name] = F.col(column).isNotNull() & F.col(f"{name}_found").isNull()
+        rows = rows.join(broken[other].withColumn(f"{name}_fails", F.lit(True)), column, "left")
+        checks[name] = F.col(f"{name}_fails").isNotNull()
     failed = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in checks.items()]))
     return rows.select(*src.raw(table).columns, failed.alias("failed_checks"))
 
 
-def check_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def check_table(spark: SparkSession, data_dir: str, table: str, broken: Mapping[str, DataFrame]) -> DataFrame:
     """Split a table into good and quarantined rows below the job's folder, and count the failures."""
-    rows = with_failures(Sources(spark, data_dir), table)
+    rows = with_failures(Sources(spark, data_dir), table, broken)
     state = F.when(F.size("failed_checks") > 0, QUARANTINED).otherwise(GOOD)
     path = work_path(spark, "validate_extracts", data_dir, table)
     write_parquet(rows.withColumn("state", state), path, ("state",))
@@ -87,8 +107,10 @@ def read_checked(spark: SparkSession, data_dir: str, table: str, state: str = GO
 
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check six raw tables, separate their bad rows from the good ones, and count failures by check."""
+    others = list(dict.fromkeys(other for references in REFERENCES.values() for _, _, other in references))
     with ThreadPoolExecutor(max_workers=3) as pool:
-        reports = list(pool.map(lambda table: check_table(spark, data_dir, table), REFERENCES))
+        broken = dict(zip(others, pool.map(lambda other: broken_ids(spark, data_dir, other), others)))
+        reports = list(pool.map(lambda table: check_table(spark, data_dir, table, broken), REFERENCES))
     report = reports[0]
     for other in reports[1:]:
         report = report.unionByName(other)
