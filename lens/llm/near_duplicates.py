@@ -36,19 +36,6 @@ DOCUMENTS_AT_ONCE, PAIRS_AT_ONCE = 1000, 250
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordCodes(dict):
-    """64-bit codes of words; forgets all when it has grown large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 18:
-            self.clear()
-        code = self[word] = xxhash.xxh64_intdigest(word)
-        return code
-
-
-_CODES = _WordCodes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -61,14 +48,15 @@ def shingle_set(text: str | None) -> np.ndarray:
     A text of fewer than five words is one shingle; a text without words has none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     width = min(len(codes), SHINGLE_WORDS)
     if not width:
         return codes
     shingles = np.full(len(codes) - width + 1, width, np.uint64)
     for k in range(width):
         shingles = _mix(shingles * _ODD + codes[k:len(codes) - width + 1 + k])
-    return np.unique(shingles)
+    shingles.sort()
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]  # np.unique takes several times as long
 
 
 def band_count(min_percent: int) -> int:
@@ -124,7 +112,6 @@ def _sketches(bands: int) -> Callable:
                     sets, ids, size = [], [], 0
             if ids:
                 yield _sketch(ids, sets, bands)
-        _CODES.clear()  # the worker may go on to other tasks
 
     return sketched
 
@@ -164,7 +151,6 @@ def _compared(min_percent: int) -> Callable:
                 keys = np.concatenate((new, gone))[:int(spare) + 2].view(np.int64)
                 rows.append((pivot, node, linked, len(b), differing, min(len(keys), int(differing - overlap) + 2), keys))
             yield pd.DataFrame(rows, columns=["pivot", "node", "linked", "size", "differing", "n_index", "keys"])
-        _CODES.clear()
 
     return compared
 

@@ -6,6 +6,7 @@ All texts, URLs and credentials here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -90,6 +91,22 @@ def test_bands_miss_one_linked_pair_in_two_million():
         assert (1 - (percent / 100) ** 5) ** near_duplicates.band_count(percent) <= 5e-7
 
 
+def test_shingle_sets_are_sorted_and_keep_no_words():
+    for text in (None, "", " \n"):
+        assert near_duplicates.shingle_set(text).tolist() == []
+    assert near_duplicates.shingle_set("One two").tolist() == [14252552046382418053]
+    assert near_duplicates.shingle_set("a b c d e a b c d e a").tolist() == [
+        1794191926554338387, 2884201927558958013, 7653286219984263278, 11737495984766404652, 13440480706752635028]
+    assert near_duplicates.shingle_set("caf\u00e9 \ud800 x").tolist() == [16134956851991589346]
+    text = " ".join(f"word{i}" for i in range(20_000))
+    tracemalloc.start()
+    try:
+        assert len(near_duplicates.shingle_set(text)) == 19_996
+        assert tracemalloc.get_traced_memory()[0] < 100_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(odd_docs).collect()}
     assert [got[i].component_id for i in (0, 1, 2, 3)] == [0, 0, 0, 0]
